@@ -111,8 +111,10 @@ class Timelines:
 
         part = [self.key, _SLICE]
         totals = self.sliced.groupBy(*part).agg(fold.aggregate(value).alias("_total"))
-        # There are fewer parts than hot keys plus shuffle partitions, whatever the number of rows.
-        carried = F.broadcast(totals.select(*part, so_far(F.col("_total"), [self.key], [_SLICE]).alias("_carried")))
-        running = fold.combine(F.col("_carried"), so_far(value, part, self.order))
-        sliced = self.sliced.join(carried, part).withColumn(name, running).drop("_carried")
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        carried = totals.select(
+            F.struct(*part).alias("_part"), so_far(F.col("_total"), [self.key], [_SLICE]).alias("_carried")
+        )
+        # There are fewer parts than hot keys plus shuffle partitions. As structs, they also match on a null key.
+        with_carry = self.sliced.join(F.broadcast(carried), F.struct(*part) == F.col("_part"))
+        sliced = with_carry.withColumn(name, fold.combine(F.col("_carried"), so_far(value, part, self.order)))
+        return replace(self, ordinary=ordinary, sliced=sliced.drop("_part", "_carried"))

@@ -40,7 +40,7 @@ class LookupCopies:
         """The market's customers who signed up on these days or between them."""
         return self.table("customers", (F.col("market_id") == market_id) & F.col("signup_date").between(first, last))
 
-    def customers_by_email(self, email: Column | str) -> DataFrame:
+    def customers_by_email(self, email: str) -> DataFrame:
         return self.table("customers", F.col("email") == email)
 
     def subscriptions_current(self, as_of: date) -> DataFrame:
@@ -58,7 +58,7 @@ class LookupCopies:
     def activity_recent(self, since: date) -> DataFrame:
         return self.table("activity", _dated("activity_date", self._activity_grain, since))
 
-    def activity_by_customer(self, customer_id: Column | int, first: date, last: date) -> DataFrame:
+    def activity_by_customer(self, customer_id: int, first: date, last: date) -> DataFrame:
         dated = _dated("activity_date", self._activity_grain, first, last)
         return self.table("activity", (F.col("customer_id") == customer_id) & dated)
 
@@ -66,8 +66,8 @@ class LookupCopies:
 def usual_lookups(copies: LookupCopies, as_of: date, market_id: int) -> Mapping[str, DataFrame]:
     """One lookup of each kind, with the values that the reports would use at the cutoff, to try the copies out."""
     rules, closed, last_year = RiskRules(), last_closed_day(as_of), as_of.year - 1
-    newest_email = copies.table("customers").agg(F.max_by("email", "customer_id")).scalar()
-    oldest_listener = copies.table("activity").agg(F.min("customer_id")).scalar()
+    newest_email = copies.table("customers").agg(F.max_by("email", "customer_id")).first()[0]
+    oldest_listener = copies.table("activity").agg(F.min("customer_id")).first()[0]
     return {
         "customers_by_market": copies.customers_by_market(market_id, date(last_year, 1, 1), date(last_year, 12, 31)),
         "customers_by_email": copies.customers_by_email(newest_email),

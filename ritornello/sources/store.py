@@ -24,7 +24,8 @@ from ritornello.sources.files import escape_glob, find
 LOADED = "loaded"
 """The outcome of a row that passed every check."""
 
-_LOAD_FOLDER = re.compile(r"load=(?P<number>\d+)-(?P<kind>full|add)(?:-(?P<label>[\w.-]+))?")
+_LABEL = r"[\w.-]+"
+_LOAD_FOLDER = re.compile(rf"load=(?P<number>\d+)-(?P<kind>full|add)(?:-(?P<label>{_LABEL}))?")
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Load:
     def at(cls, path: str) -> "Load":
         name = _LOAD_FOLDER.fullmatch(path.rpartition("/")[2])
         if name is None:
-            raise ValueError(f"{path} is not named like a load; labels hold letters, digits, '_', '.' and '-'")
+            raise ValueError(f"{path} is not named like a load")
         return cls(path, int(name["number"]), name["kind"] == "full", name["label"])
 
 
@@ -116,10 +117,12 @@ class StoredTable:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if label is not None and not re.fullmatch(_LABEL, label):
+            raise ValueError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
         number = max((load.number for load in self._begun()), default=0) + 1
-        load = Load.at(f"{self.path}/load={number:08d}-{kind}" + (f"-{label}" if label else ""))
+        folder = f"{self.path}/load={number:08d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(load.path)
+        writer.partitionBy(*self.partition_by).parquet(folder)
 
 
 class CheckedTable:

@@ -1,7 +1,8 @@
 """Comparing Spark's results with plain SQL run by DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame
 _SQL_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
+def statement_of(query: Callable) -> str | None:
+    """The SQL that stands beside a ready-made query, if its result can be stated exactly."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each export in the folder."""
     connection = duckdb.connect()
@@ -29,6 +35,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ in their last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
