@@ -19,6 +19,11 @@ def month_diff(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def month_range(first: Column, last: Column) -> Column:
+    """The months from `first` through `last`. Stepping `sequence` by months would pass through the time zone."""
+    return F.transform(ascending(F.lit(0), month_diff(first, last)), lambda months: F.add_months(first, months))
+
+
 def ascending(first: Column, last: Column) -> Column:
     """The numbers or days from `first` through `last`, or null where `sequence` would count down."""
     return F.when(first <= last, F.sequence(first, last))

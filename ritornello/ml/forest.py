@@ -1,5 +1,7 @@
 """Training and applying the random forest."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.ml.features import FEATURES
+from ritornello.operators.joins import shuffle_partitions
 from ritornello.params import ForestSettings
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -16,14 +19,13 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def train_churn_model(
     examples: DataFrame, label: str, key: str, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel:
-    """Fit a forest on the `FEATURES` of all the examples; `key` is their unique id.
+    """Fit a forest on the examples' `FEATURES`; `key` is their unique id.
 
     The trees draw their rows per partition, so the examples are arranged by key: the same rows and the same number of
     shuffle partitions give the same model.
     """
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = (
-        examples.repartition(partitions, key)
+        examples.repartition(shuffle_partitions(examples.sparkSession), key)
         .sortWithinPartitions(key)
         .select(*FEATURES, F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES))
     )
@@ -37,7 +39,8 @@ def train_churn_model(
         maxDepth=settings.max_depth,
         seed=settings.seed,
         impurity="gini",
-        featureSubsetStrategy="sqrt",
+        featureSubsetStrategy=str(math.isqrt(len(FEATURES))),
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_features"), forest]).fit(arranged)
 

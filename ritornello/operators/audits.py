@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import or_zero, whole_quotient
-from ritornello.operators.joins import catalog, lookup_join, union_all
+from ritornello.operators.joins import catalog, lookup_join, over_all_cores, union_all
 from ritornello.operators.terms import effective_end, spells
 from ritornello.schema import BASE_TABLES
 from ritornello.sources.tables import Tables
@@ -131,7 +131,7 @@ def _started_within(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     starters = packed(later, "later").withColumn("day", F.col("later.start_date"))
     running = lookup_join(
-        packed(earlier, "earlier"),
+        over_all_cores(packed(earlier, "earlier"), "earlier"),
         starters.select("customer_id", "day").distinct(),
         ["customer_id"],
         where=(F.col("earlier.start_date") <= F.col("day")) & (F.col("day") < F.col("earlier.until")),

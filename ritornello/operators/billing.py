@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import ascending, last_closed_day, month_diff, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, share_of
-from ritornello.operators.joins import catalog, lookup_join, union_all
+from ritornello.operators.joins import catalog, lookup_join, over_all_cores, union_all
 from ritornello.operators.segments import segment_subscriptions
 from ritornello.operators.terms import effective_end
 from ritornello.params import BillingRules
@@ -42,7 +42,9 @@ def charges(priced: DataFrame, last_day: Column, rules: BillingRules = BillingRu
     last_monthly = F.when(F.add_months("start_date", months) <= last_day, months).otherwise(months - 1)
     plan = F.col("plan_id")
     last_charge = F.when(plan.isin(*rules.monthly_plans), last_monthly).when(plan.isin(*rules.annual_plans), 0)
-    return priced.withColumn("charge_no", F.explode(ascending(F.lit(0), last_charge))).select(
+    charge_no = F.explode(ascending(F.lit(0), last_charge))
+    numbered = over_all_cores(priced, "subscription_id").withColumn("charge_no", charge_no)
+    return numbered.select(
         "subscription_id",
         "charge_no",
         "customer_id",

@@ -2,7 +2,8 @@
 
 A customer is present in a month if a term of any status covers its first day, so a gap between two firsts is no loss.
 The reports' calendar is the months in which any subscription started: a month without a single start is taken for a
-month without data, and no loss is measured against it.
+month without data, and no loss is measured against it. A business small enough to have such months asks for
+`every_month`, from the first start to the last.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritornello.functions.dates import covers, month_label, month_of
+from ritornello.functions.dates import covers, month_diff, month_label, month_of, month_range
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, percent_text
 from ritornello.operators.ordering import last_per
 from ritornello.operators.payments import subscription_mrr
@@ -33,22 +34,23 @@ def observed_months(subscriptions: DataFrame) -> DataFrame:
 
 def active_at_month_start(t: Tables, segment: Segment = Segment()) -> DataFrame:
     """The customers present in each month."""
-    present = _presence(t, _terms(t, segment), segment)
+    present = _presence(t, _terms(t, segment), _calendar(t), segment)
     return present.select(month_label("month").alias("month"), "customer_id")
 
 
-def customer_churn(t: Tables, segment: Segment = Segment()) -> DataFrame:
+def customer_churn(t: Tables, segment: Segment = Segment(), every_month: bool = False) -> DataFrame:
     """Per month, the customers present and how many of them are gone a month later.
 
     Under a plan filter, switching to another plan is a loss. A month whose successor isn't in the calendar has no row.
     """
+    calendar = _calendar(t, every_month)
     months = (
-        _presence(t, _terms(t, segment), segment)
+        _presence(t, _terms(t, segment), calendar, segment)
         .groupBy("month")
         .agg(F.count("*").alias("opening_customers"), F.count_if("lost").alias("lost_customers"))
     )
     return (
-        months.where(_is_observed(t, F.add_months("month", 1)))
+        months.where(_has_successor(calendar, "month"))
         .withColumn("month", month_label("month"))
         .withColumn("churn_pct", percent_text(F.col("lost_customers"), F.col("opening_customers"), 2))
         .orderBy("month")
@@ -57,33 +59,37 @@ def customer_churn(t: Tables, segment: Segment = Segment()) -> DataFrame:
 
 def lost_customer_returns(t: Tables, segment: Segment = Segment()) -> DataFrame:
     """The customers behind each month's churn figure, the term they left, and the month they came back, if any."""
-    present = _presence(t, _terms(t, segment), segment)
-    return present.where(F.col("lost") & _is_observed(t, F.add_months("month", 1))).select(
+    calendar = _calendar(t)
+    present = _presence(t, _terms(t, segment), calendar, segment)
+    return present.where(F.col("lost") & _has_successor(calendar, "month")).select(
         "customer_id",
         month_label("month").alias("month"),
         "subscription_id",
         "plan_id",
-        month_label("next_present").alias("return_month"),
+        month_label("next_month").alias("return_month"),
     )
 
 
 def mrr_snapshot(t: Tables, segment: Segment = Segment()) -> DataFrame:
     """Who is present in each month, on which term, and the recurring revenue of that term."""
-    present = _presence(t, _terms_with_mrr(t, segment), segment)
+    present = _presence(t, subscription_mrr(_terms(t, segment), t.payments), _calendar(t), segment)
     return present.select(month_label("month").alias("month"), "customer_id", "subscription_id", "plan_id", "mrr")
 
 
-def mrr_churn(t: Tables, segment: Segment = Segment()) -> DataFrame:
+def mrr_churn(
+    t: Tables, segment: Segment = Segment(), every_month: bool = False, annual_plans: Sequence[int] = ()
+) -> DataFrame:
     """Per month, the recurring revenue in place and the part whose customers are gone a month later.
 
     This is gross churn; `mrr_movements` adds upgrades and downgrades. A month whose successor isn't in the calendar
-    shows no loss.
+    shows no loss. The payments of `annual_plans` are spread over twelve months.
     """
+    calendar = _calendar(t, every_month)
     months = (
-        _presence(t, _terms_with_mrr(t, segment), segment)
+        _presence(t, subscription_mrr(_terms(t, segment), t.payments, annual_plans), calendar, segment)
         .groupBy("month")
         .agg(F.sum("mrr").alias("opening"), F.sum(F.when(F.col("lost"), F.col("mrr"))).alias("gone"))
-        .withColumn("lost", or_zero(F.when(_is_observed(t, F.add_months("month", 1)), F.col("gone"))))
+        .withColumn("lost", or_zero(F.when(_has_successor(calendar, "month"), F.col("gone"))))
     )
     return months.select(
         month_label("month").alias("month"),
@@ -99,8 +105,9 @@ def churn_by_segment(t: Tables) -> DataFrame:
     Markets add up, but plans don't: who switches is lost to a plan and not to the business. So each term is followed
     twice, within its plan and within all plans.
     """
-    scopes = F.explode(F.array("plan_id", F.lit(None)))
-    present = _presence(t, _terms_with_mrr(t, Segment()).withColumn("scope", scopes), Segment(), within=["scope"])
+    calendar = _calendar(t)
+    terms = subscription_mrr(_terms(t), t.payments).withColumn("scope", F.explode(F.array("plan_id", F.lit(None))))
+    present = _presence(t, terms, calendar, within=["scope"])
     markets = present.groupBy("market_id", F.col("scope").alias("plan_id"), "month").agg(
         F.count("*").alias("opening_customers"),
         F.count_if("lost").alias("lost_customers"),
@@ -108,7 +115,7 @@ def churn_by_segment(t: Tables) -> DataFrame:
         F.sum(F.when(F.col("lost"), F.col("mrr"))).alias("lost_mrr"),
     )
     return (
-        markets.where(_is_observed(t, F.add_months("month", 1)))
+        markets.where(_has_successor(calendar, "month"))
         .groupingSets([["market_id", "plan_id", "month"], ["plan_id", "month"]], "market_id", "plan_id", "month")
         .agg(
             *(F.sum(name).alias(name) for name in ("opening_customers", "lost_customers")),
@@ -120,10 +127,11 @@ def churn_by_segment(t: Tables) -> DataFrame:
 
 def mrr_movements(t: Tables) -> DataFrame:
     """Each market's step in recurring revenue from a month to the next, as gains, expansion, contraction and losses."""
+    calendar = _calendar(t)
     history = Window.partitionBy("customer_id").orderBy("month")
     mrr, change = F.col("mrr"), F.col("change")
     months = (
-        _presence(t, _terms_with_mrr(t, Segment()), Segment())
+        _presence(t, subscription_mrr(_terms(t), t.payments), calendar)
         .withColumn("arrived", ~F.lag("month").over(history).eqNullSafe(F.add_months("month", -1)))
         .withColumn("change", F.when(~F.col("lost"), F.lead("mrr").over(history) - mrr))
         .groupBy("market_id", "month")
@@ -143,7 +151,7 @@ def mrr_movements(t: Tables) -> DataFrame:
         return money_total(F.when(side, F.col(amount)), _MRR_TOTAL)
 
     return (
-        steps.where(_is_observed(t, F.col("step")) & _is_observed(t, F.add_months("step", 1)))
+        steps.where(F.array_contains(calendar, F.col("step")) & _has_successor(calendar, "step"))
         .groupBy("market_id", month_label("step").alias("step"))
         .agg(
             total(opens, "present").alias("opening_mrr"),
@@ -195,34 +203,33 @@ def _state_moves(subscriptions: DataFrame, last_month: date, past_months: int) -
     last = F.lit(last_month)
     terms = subscriptions.where(F.col("start_date") <= last).select("customer_id", *TERM_ORDER, "end_date", "plan_id")
     # Every month from a term's start on gives its customer a state, whether or not the term still covers it.
-    months = F.sequence(F.add_months(last, -past_months), last, F.expr("INTERVAL 1 MONTH"))
-    covering = F.max(F.when(covers(F.col("month")), F.struct(*TERM_ORDER, "plan_id")))
+    months = month_range(F.add_months(last, -past_months), last)
     return (
         _month_spans(terms, ["customer_id"])
         .withColumn("month", F.explode(months))
         .where(F.col("month") >= F.col("start_date"))
-        .groupBy("customer_id", "month")
-        .agg(F.coalesce(covering["plan_id"].cast("string"), F.lit(LAPSED)).alias("state"))
+        .withColumn("covering", covers(F.col("month")))
+        .transform(_last_of_each_month, ["customer_id"], ["covering", *TERM_ORDER])
+        .withColumn("state", F.when(F.col("covering"), F.col("plan_id").cast("string")).otherwise(LAPSED))
         .withColumn("next_state", F.lead("state").over(Window.partitionBy("customer_id").orderBy("month")))
         .groupBy("state", "next_state")
         .count()
     )
 
 
-def _terms(t: Tables, segment: Segment) -> DataFrame:
+def _terms(t: Tables, segment: Segment = Segment()) -> DataFrame:
     return on_plan(t.subscriptions, segment).select("customer_id", *TERM_ORDER, "end_date", "plan_id")
 
 
-def _terms_with_mrr(t: Tables, segment: Segment) -> DataFrame:
-    return subscription_mrr(_terms(t, segment), t.payments)
+def _calendar(t: Tables, every_month: bool = False) -> Column:
+    """The reports' months as one sorted array."""
+    month = month_of("start_date")
+    months = month_range(F.min(month), F.max(month)) if every_month else F.sort_array(F.collect_set(month))
+    return t.subscriptions.agg(months).scalar()
 
 
-def _calendar(t: Tables) -> Column:
-    return t.subscriptions.agg(F.collect_set(month_of("start_date"))).scalar()
-
-
-def _is_observed(t: Tables, month: Column) -> Column:
-    return F.array_contains(_calendar(t), month)
+def _has_successor(calendar: Column, month: str) -> Column:
+    return F.array_contains(calendar, F.add_months(month, 1))
 
 
 def _month_spans(terms: DataFrame, holder: Sequence[str]) -> DataFrame:
@@ -235,21 +242,28 @@ def _month_spans(terms: DataFrame, holder: Sequence[str]) -> DataFrame:
     return last_per(terms.withColumns(span), [*holder, *span], TERM_ORDER).drop(*span).repartition("customer_id")
 
 
-def _presence(t: Tables, terms: DataFrame, segment: Segment, within: Sequence[str] = ()) -> DataFrame:
+def _presence(
+    t: Tables, terms: DataFrame, calendar: Column, segment: Segment = Segment(), within: Sequence[str] = ()
+) -> DataFrame:
     """One row per known customer and month in which they are present, with the latest of the covering terms.
 
-    `next_present` is the next such month, and `lost` says that it isn't the following one. `within` names columns by
+    `next_month` is the next such month, and `lost` says that it isn't the following one. `within` names columns by
     whose values a customer is followed separately.
     """
     holder = ["customer_id", *within]
-    months = (
-        filter_segment(_month_spans(terms, holder), t.customers, segment)
-        .withColumn("_calendar", _calendar(t))
-        .withColumn("month", F.explode(F.filter("_calendar", covers)))
-        .drop("_calendar", "end_date")
-    )
+    months_touched = F.greatest(F.coalesce(month_diff("start_date", "end_date") + 1, F.size("calendar")), F.lit(0))
+    touched = F.slice("calendar", F.array_position("calendar", month_of("start_date")), months_touched)
     return (
-        last_per(months, [*holder, "month"], TERM_ORDER)
-        .withColumn("next_present", F.lead("month").over(Window.partitionBy(*holder).orderBy("month")))
-        .withColumn("lost", ~F.col("next_present").eqNullSafe(F.add_months("month", 1)))
+        filter_segment(_month_spans(terms, holder), t.customers, segment)
+        .withColumn("calendar", calendar)
+        .withColumn("month", F.explode(touched))
+        .where(covers(F.col("month")))
+        .transform(_last_of_each_month, holder, TERM_ORDER)
+        .withColumn("lost", ~F.col("next_month").eqNullSafe(F.add_months("month", 1)))
     )
+
+
+def _last_of_each_month(rows: DataFrame, holder: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each holder's last row of every `month`, with the holder's `next_month` that has a row. One sort does both."""
+    next_month = F.lead("month").over(Window.partitionBy(*holder).orderBy("month", *order))
+    return rows.withColumn("next_month", next_month).where(~F.col("next_month").eqNullSafe(F.col("month")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import or_zero
 from ritornello.operators.joins import lookup_join, union_all
+from ritornello.operators.ordering import MAX, Timelines
 from ritornello.schema import BASE_TABLES, Field, TableSpec
 from ritornello.sources.store import LOADED
 from ritornello.sources.tables import Tables
@@ -22,7 +23,7 @@ MALFORMED, MISSING, INVALID, ORPHAN, DUPLICATE = "malformed", "missing", "invali
 _NOT_NULL, _LENGTH, _CHECK = "not_null", "length", "check"
 
 
-def check_violations(t: Tables) -> DataFrame:
+def check_violations(t: Tables, specs: Sequence[TableSpec] = BASE_TABLES) -> DataFrame:
     """How many rows break each required-column rule, length limit and value rule, from one scan per table."""
 
     def counts(spec: TableSpec) -> DataFrame:
@@ -32,10 +33,10 @@ def check_violations(t: Tables) -> DataFrame:
             F.lit(spec.name).alias("table_name"), F.inline("rules").alias("column_name", "rule", "violations")
         )
 
-    return union_all(map(counts, BASE_TABLES))
+    return union_all(map(counts, specs))
 
 
-def duplicate_keys(t: Tables) -> DataFrame:
+def duplicate_keys(t: Tables, specs: Sequence[TableSpec] = BASE_TABLES) -> DataFrame:
     """Every value of a primary or unique key that more than one row holds; the parts of a key are joined by `|`."""
 
     def repeats(spec: TableSpec, key_name: str, expressions: Sequence[str]) -> DataFrame:
@@ -50,12 +51,12 @@ def duplicate_keys(t: Tables) -> DataFrame:
 
     return union_all(
         repeats(spec, key_name, expressions)
-        for spec in BASE_TABLES
+        for spec in specs
         for key_name, expressions in {"primary": spec.primary_key, **spec.unique_keys}.items()
     )
 
 
-def foreign_key_violations(t: Tables) -> DataFrame:
+def foreign_key_violations(t: Tables, specs: Sequence[TableSpec] = BASE_TABLES) -> DataFrame:
     """For each foreign key, the rows whose parent is missing and the distinct values they name."""
 
     def orphans(spec: TableSpec, key: Field) -> DataFrame:
@@ -68,7 +69,7 @@ def foreign_key_violations(t: Tables) -> DataFrame:
             F.count("*").alias("missing_keys"),
         )
 
-    return union_all(orphans(spec, key) for spec in BASE_TABLES for key in spec.foreign_keys)
+    return union_all(orphans(spec, key) for spec in specs for key in spec.foreign_keys)
 
 
 def is_accepted() -> Column:
@@ -106,26 +107,23 @@ def reject_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, row_key: S
     return checked
 
 
-def reject_duplicates(rows: DataFrame, spec: TableSpec, rank: str, stored: DataFrame | None = None) -> DataFrame:
-    """Reject rows whose unique key is taken, by a stored row or by an accepted row that is lower in column `rank`."""
+def reject_taken(rows: DataFrame, spec: TableSpec, stored: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Reject rows with a unique key that one of the stored rows holds."""
     for expressions in spec.unique_keys.values():
         parts = _key_parts(expressions)
-        keyed = rows.withColumns(parts)
-        claims = [keyed.where(is_accepted()).select(*parts, F.col(rank).alias("_rank"))]
-        if stored is not None:
-            claims.append(stored.withColumns(parts).select(*parts))
-        contested = (
-            union_all(claims)
-            .groupBy(*parts)
-            .agg(
-                F.count("*").alias("_claims"),
-                F.min("_rank").alias("_first"),
-                F.bool_or(F.col("_rank").isNull()).alias("_stored"),
-            )
-            .where(F.col("_claims") > 1)
-        )
-        compared = lookup_join(keyed, contested, list(parts), "left", spread_by=[rank])
-        rows = reject(compared, [F.col("_stored"), F.col(rank) > F.col("_first")], DUPLICATE).select(*rows.columns)
+        taken = stored.withColumns(parts).select(*parts).distinct().withColumn("_taken", F.lit(True))
+        compared = lookup_join(rows.withColumns(parts), taken, list(parts), "left", spread_by=row_key)
+        rows = reject(compared, [F.col("_taken")], DUPLICATE).select(*rows.columns)
+    return rows
+
+
+def reject_repeats(rows: DataFrame, spec: TableSpec, rank: str, sample_from: DataFrame) -> DataFrame:
+    """Reject rows with a unique key that an accepted row holds which is lower in column `rank`."""
+    for expressions in spec.unique_keys.values():
+        parts = _key_parts(expressions)
+        claims = Timelines.of(rows.withColumns(parts), list(parts), [rank], sample_from.withColumns(parts))
+        compared = claims.with_earlier("_taken", MAX, is_accepted()).rows()
+        rows = reject(compared, [F.col("_taken")], DUPLICATE).select(*rows.columns)
     return rows
 
 

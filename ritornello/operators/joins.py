@@ -4,10 +4,12 @@ Shared accounts, firms and carrier addresses do that here. Adaptive execution sp
 come straight from a shuffle, which an aggregated side doesn't, so hot keys are found and salted explicitly.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.ritornello.hotKeyRows"
@@ -17,6 +19,15 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 1000
 _CATALOG_BYTES = 1 << 20
+_SMALLEST_TASK_BYTES = 32 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+# Lanes fall on partitions by their hash. Several small ones per partition even out where one large one wouldn't.
+_LANES_PER_PARTITION = 16
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -40,17 +51,46 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the hot values of the key columns, or None if a sample shows none.
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a small input before a step that multiplies its work. A large one has a file split for every core."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
-    The answer only decides how work is spread. A key that is missed, or taken for hot, gets the same result.
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The frequent values of some key columns, each with the number of lanes that its rows should be spread over.
+
+    They only decide how work is spread. A key that is missed, or wrongly taken for hot, gets the same result.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key_hash).alias("hash")).count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.hash}L' for row in hot)})") if hot else None
+
+    key_hash: str
+    lanes_by_hash: Mapping[int, int]
+
+    @classmethod
+    def sampled_from(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        """The hot keys that a sample of the rows shows, or None."""
+        spark = rows.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        if input_bytes(rows) < hot_rows:
+            return None
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+        key_hash = f"xxhash64({', '.join(keys)})"
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        sizes = sample.groupBy(F.expr(key_hash)).agg((F.count("*") / fraction / hot_rows).alias("heat"))
+        hottest = sizes.where(F.col("heat") >= 1).orderBy(F.desc("heat")).take(_MOST_HOT_KEYS)
+        partitions = shuffle_partitions(spark)
+        lanes = {value: math.ceil(min(heat, partitions) * _LANES_PER_PARTITION) for value, heat in hottest}
+        return cls(key_hash, lanes) if lanes else None
+
+    def is_hot(self) -> Column:
+        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.lanes_by_hash)})")
+
+    def lanes(self) -> Column:
+        """The number of lanes for a row's key, which is 1 unless it is hot."""
+        entries = ", ".join(f"{value}L, {lanes}" for value, lanes in self.lanes_by_hash.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})[{self.key_hash}]")).otherwise(1)
 
 
 def lookup_join(
@@ -65,9 +105,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has few rows per key and is no larger than its input.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys are dealt over all shuffle partitions by a hash of
-    `spread_by`, usually their id, and only those keys' lookup rows are copied to each. The hash, unlike a random salt,
-    sends a row the same way when a lost task is run again.
+    A small lookup is broadcast. Otherwise the rows of hot keys are dealt over lanes by a hash of `spread_by`, usually
+    their id, and only those keys' lookup rows are copied to each lane. The hash, unlike a random salt, sends a row the
+    same way when a lost task is run again.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. `where` is a further condition on columns other than the keys.
     `sample_from` names a frame with the same keys as `rows` that is cheaper to sample.
@@ -77,8 +117,8 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif (is_hot := hot_key_filter(rows if sample_from is None else sample_from, on)) is not None:
-        lanes = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    elif hot := HotKeys.sampled_from(rows if sample_from is None else sample_from, on):
+        lanes = hot.lanes()
         rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
         lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys.append("_lane")

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ritornello.functions.dates import last_closed_day, month_diff, month_label, month_of
-from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_ratio
+from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_mean
 from ritornello.functions.sketches import quantiles
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import catalog, lookup_join
 from ritornello.operators.payments import has_status, owners, subscription_revenue
 from ritornello.operators.retention import cohort_members
 from ritornello.operators.segments import by_every_segment, filter_segment
@@ -41,6 +41,12 @@ def cohort_ltv(t: Tables, segment: Segment = Segment()) -> DataFrame:
     return _cohort_totals(_customer_values(t, segment).groupBy("cohort")).orderBy("cohort")
 
 
+def cohort_ltv_by_currency(t: Tables, segment: Segment = Segment()) -> DataFrame:
+    """`cohort_ltv` apart for the currency of the customers' market, so that like amounts are added; null if unknown."""
+    values = _customer_values(t, segment).join(catalog(t.markets), "market_id", "left")
+    return _cohort_totals(values.groupBy("currency", "cohort")).orderBy("currency", "cohort")
+
+
 def ltv_by_segment(t: Tables) -> DataFrame:
     """`cohort_ltv` for every market and first-plan filter, from one pass over the tables."""
     return _cohort_totals(by_every_segment(_customer_values(t, Segment()), "cohort"))
@@ -108,4 +114,4 @@ def _cohort_totals(customers: GroupedData) -> DataFrame:
 
 
 def _per_customer(total: str) -> Column:
-    return rounded_ratio(F.col(total), F.col("cohort_size"), 2).cast(TOTAL)
+    return rounded_mean(F.col(total), F.col("cohort_size"), TOTAL)

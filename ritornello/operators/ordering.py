@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritornello.operators.joins import hot_key_filter
+from ritornello.operators.joins import HotKeys, shuffle_partitions
 from ritornello.sources.files import materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -31,19 +31,13 @@ def _one_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: C
     return rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_row")).select(*keys, "_row.*")
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the sorted rows into numbered slices, at most one per shuffle partition, and number each slice's rows.
+def assign_ids(rows: DataFrame, id_column: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
+    """Number the rows from `start` without gaps. The order must be unique, so that ids are repeatable.
 
-    Spark chooses the cuts from a sample, so the slices are stored: every later step and every retry sees the same ones.
+    Rows are numbered within sorted slices, one per shuffle partition at most, and offset by the earlier slices' sizes.
     """
-    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(arranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
-
-
-def assign_ids(rows: DataFrame, id_column: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Number the rows from `start` without gaps. The order should be unique, so that ids are repeatable."""
-    sliced = _sorted_slices(rows, order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = _fixed_slices(ranges.withColumn(_POSITION, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     ids = F.lit(list(first_ids))[F.col(_SLICE)] + F.col(_POSITION)
@@ -77,17 +71,24 @@ class Timelines:
     and a row's value is combined with the total of the slices before it.
     """
 
-    key: str
+    keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    unplaced_slices: int = 0
+    """How many slices have yet to be given a task each. The first aggregate does that, and later ones keep it."""
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timelines":
-        is_hot = hot_key_filter(rows, [key])
-        if is_hot is None:
-            return cls(key, order, rows, None)
-        return cls(key, order, rows.where(~is_hot), _sorted_slices(rows.where(is_hot), [key, *order]).drop(_POSITION))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
+    ) -> "Timelines":
+        """`sample_from` names a frame with the same keys as `rows` that is cheaper to sample."""
+        hot = HotKeys.sampled_from(rows if sample_from is None else sample_from, keys)
+        if hot is None:
+            return cls(keys, order, rows)
+        slices = min(sum(hot.lanes_by_hash.values()), shuffle_partitions(rows.sparkSession))
+        ranges = rows.where(hot.is_hot()).repartitionByRange(slices, *keys, *order)
+        return cls(keys, order, rows.where(~hot.is_hot()), _fixed_slices(ranges), slices)
 
     def with_earlier(self, name: str, fold: Fold, value: Column) -> "Timelines":
         """Add the fold of the value over the key's rows before each row; null on its first row."""
@@ -105,16 +106,29 @@ class Timelines:
             window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return fold.aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        ordinary = self.ordinary.withColumn(name, so_far(value, [self.key], self.order))
+        ordinary = self.ordinary.withColumn(name, so_far(value, self.keys, self.order))
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
 
-        part = [self.key, _SLICE]
+        part = [*self.keys, _SLICE]
         totals = self.sliced.groupBy(*part).agg(fold.aggregate(value).alias("_total"))
         carried = totals.select(
-            F.struct(*part).alias("_part"), so_far(F.col("_total"), [self.key], [_SLICE]).alias("_carried")
+            F.struct(*part).alias("_part"), so_far(F.col("_total"), self.keys, [_SLICE]).alias("_carried")
+        )
+        placed = self.sliced.repartitionById(self.unplaced_slices, _SLICE) if self.unplaced_slices else self.sliced
+        sliced = (
+            placed.withColumn(name, so_far(value, part, self.order))
+            # There are fewer parts than hot keys plus slices. As structs, they also match on a null key.
+            .join(F.broadcast(carried), F.struct(*part) == F.col("_part"))
+            .withColumn(name, fold.combine(F.col("_carried"), F.col(name)))
+            .drop("_part", "_carried")
         )
-        # There are fewer parts than hot keys plus shuffle partitions. As structs, they also match on a null key.
-        with_carry = self.sliced.join(F.broadcast(carried), F.struct(*part) == F.col("_part"))
-        sliced = with_carry.withColumn(name, fold.combine(F.col("_carried"), so_far(value, part, self.order)))
-        return replace(self, ordinary=ordinary, sliced=sliced.drop("_part", "_carried"))
+        return replace(self, ordinary=ordinary, sliced=sliced, unplaced_slices=0)
+
+
+def _fixed_slices(ranges: DataFrame) -> DataFrame:
+    """Store range-partitioned rows with the number of their slice.
+
+    Spark chooses the cuts from a sample. Once they are stored, every later step and every retry sees the same ones.
+    """
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -1,12 +1,13 @@
 """What the payments add up to: revenue per subscription and customer, the monthly books, and failures."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornello.functions.dates import last_closed_day, month_label, month_of
-from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_ratio
+from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_mean
 from ritornello.operators.billing import revenue_split
 from ritornello.operators.joins import catalog, lookup_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines
@@ -41,14 +42,15 @@ def subscription_revenue(payments: DataFrame) -> DataFrame:
     )
 
 
-def subscription_mrr(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
+def subscription_mrr(subscriptions: DataFrame, payments: DataFrame, annual_plans: Sequence[int] = ()) -> DataFrame:
     """Add `mrr`, the subscription's monthly recurring revenue: its mean successful payment, or 0 without any.
 
-    Currencies aren't converted, and the price of an annual plan counts in full.
+    Currencies aren't converted. A payment counts in full, unless its plan is named in `annual_plans`: then a twelfth.
     """
-    mean = rounded_ratio(F.col("revenue"), F.col("paid_count"), 6).cast(MRR)
-    means = subscription_revenue(payments).select("subscription_id", mean.alias("mrr"))
-    return subscriptions.join(means, "subscription_id", "left").withColumn("mrr", or_zero("mrr").cast(MRR))
+    months_paid = F.col("paid_count") * F.when(F.col("plan_id").isin(*annual_plans), 12).otherwise(1)
+    mrr = or_zero(rounded_mean(F.col("revenue"), months_paid, MRR)).cast(MRR)
+    paid = subscriptions.join(subscription_revenue(payments), "subscription_id", "left")
+    return paid.select(*subscriptions.columns, mrr.alias("mrr"))
 
 
 def customer_revenue(t: Tables) -> DataFrame:
@@ -142,7 +144,7 @@ def failed_payment_recovery(payments: DataFrame) -> DataFrame:
         "subscription_id", *order, has_status(FAILED).alias("failed")
     )
     followed = (
-        Timelines.of(attempts, "subscription_id", order)
+        Timelines.of(attempts, ["subscription_id"], order, sample_from=payments)
         .with_earlier("failures", SUM, failed.cast("bigint"))
         .with_earlier("failures_at_last_success", MAX, F.when(~failed, F.col("failures")))
         .with_later("recovery", MIN, F.when(~failed, F.struct(*order)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornello.functions.metrics import accuracy, class_scores
-from ritornello.functions.numbers import money_total, or_zero, ratio_or_zero, rounded_ratio
+from ritornello.functions.numbers import money_total, or_zero, ratio_or_zero, rounded_mean
 from ritornello.operators.joins import catalog
 from ritornello.operators.listening import listening_totals
 from ritornello.operators.payments import customer_failures, subscription_mrr
@@ -123,7 +123,7 @@ def risk_report(
     """The rows of the standard report, in no order. Mean minutes are taken to two places after scoring."""
     scores = risk_scores(t, as_of, rules, segment)
     shown = scores.where(F.col("risk_score") > 0) if only_at_risk else scores
-    mean = or_zero(rounded_ratio(F.col("minutes"), F.col("activity_rows"), 2)).cast("decimal(10,2)")
+    mean = rounded_mean(or_zero("minutes"), F.coalesce("activity_rows", F.lit(1)), "decimal(10,2)")
     return _describe(shown.withColumn("avg_minutes", mean), t.markets, labels)
 
 

@@ -53,8 +53,8 @@ def takes_time() -> Column:
     return (F.col("ended_at") > F.col("started_at")) | (F.col("ended_at").isNull() & F.col("is_active"))
 
 
-def running_at_start(sessions: DataFrame) -> DataFrame:
-    """For each session that takes time, how many of its subscription's are `running` once it has started.
+def running_at_start(sessions: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """The sessions that take time, without their end, and how many of the subscription's are `running` as each starts.
 
     A running sum over starts and ends. At one instant, ends come first, and starts follow in the order of their ids.
     """
@@ -62,26 +62,24 @@ def running_at_start(sessions: DataFrame) -> DataFrame:
         F.struct(F.col("started_at").alias("moment"), F.lit(1).alias("step")),
         F.struct(F.col("ended_at").alias("moment"), F.lit(-1).alias("step")),
     )
-    events = sessions.where(takes_time()).select("subscription_id", "session_id", F.inline(steps))
+    events = sessions.where(takes_time()).select("*", F.inline(steps)).where(F.col("moment").isNotNull())
+    order = ["moment", "step", "session_id"]
     return (
-        Timelines.of(events.where(F.col("moment").isNotNull()), "subscription_id", ["moment", "step", "session_id"])
+        Timelines.of(events.drop("started_at", "ended_at", "is_active"), ["subscription_id"], order, sample_from)
         .with_earlier("others", SUM, F.col("step"))
         .rows()
         .where(F.col("step") == 1)
-        .select(
-            "session_id",
-            "subscription_id",
-            F.col("moment").alias("started_at"),
-            (or_zero("others") + 1).alias("running"),
-        )
+        .withColumns({"started_at": F.col("moment"), "running": or_zero("others") + 1})
+        .drop("moment", "step", "others")
     )
 
 
 def concurrent_session_peaks(t: Tables) -> DataFrame:
     """The most sessions that each subscription ever ran at once, when that first happened, and the plan's limit."""
     first_peak = F.min(F.struct((-F.col("running")).alias("rank"), "started_at"))
+    times = t.sessions.select("subscription_id", "session_id", "started_at", "ended_at", "is_active")
     return (
-        running_at_start(t.sessions)
+        running_at_start(times, sample_from=t.sessions)
         .groupBy("subscription_id")
         .agg(
             F.count("*").alias("sessions"),
@@ -112,7 +110,7 @@ def session_daily_minutes(t: Tables) -> DataFrame:
     new_from = F.greatest("begins", "covered_until")
     seconds = F.sum(F.when(F.col("ends") > new_from, F.col("ends") - new_from)).cast("bigint")
     observed = (
-        Timelines.of(pieces, "customer_id", ["begins", "session_id"])
+        Timelines.of(pieces, ["customer_id"], ["begins", "session_id"], sample_from=t.sessions)
         .with_earlier("covered_until", MAX, F.col("ends"))
         .rows()
         .groupBy("customer_id", "session_date")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ritornello.functions.numbers import whole_quotient
 from ritornello.functions.payloads import has_value, json_object, typed_value
 from ritornello.operators import constraints
+from ritornello.operators.joins import over_all_cores
 from ritornello.operators.ordering import first_per
 from ritornello.schema import ACTIVITY_STAGE, Field
 from ritornello.sources.tables import Tables, default_value
@@ -63,10 +64,10 @@ def parse_messages(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
         )
         for field in fields
     }
-    parsed = messages.withColumn("_sent", json_object(F.col("payload"), list(values))).withColumns(values)
+    objects = over_all_cores(messages, "message_id").withColumn("_sent", json_object(F.col("payload"), list(values)))
     unreadable = [sent.isNull(), *(has_value(sent[name]) & F.col(name).isNull() for name in values)]
     return (
-        constraints.accept(parsed)
+        constraints.accept(objects.withColumns(values))
         .transform(constraints.reject, unreadable, constraints.MALFORMED)
         .transform(constraints.reject_missing, fields)
         .transform(constraints.reject_invalid, fields)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import ascending, covers, lasts_until, month_of, window_start
 from ritornello.functions.numbers import or_zero
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import lookup_join, over_all_cores
 from ritornello.operators.ordering import MAX, Timelines, first_per, last_per
 from ritornello.schema import ACTIVE, CANCELLED
 from ritornello.sources.tables import Tables
@@ -29,8 +29,12 @@ def renewal_chain(agreements: DataFrame) -> DataFrame:
         F.array("first_start"),
         lambda days, months: F.array_append(days, F.date_add(F.add_months(F.element_at(days, -1), months), 1)),
     )
-    schedules = agreements.withColumn("months", lengths).withColumn("start_date", F.slice(starts, 1, F.size("months")))
-    terms = schedules.where(F.size("months") > 0).select(
+    schedules = (
+        over_all_cores(agreements, "agreement_id")
+        .withColumn("months", lengths)
+        .withColumn("start_date", F.slice(starts, 1, F.size("months")))
+    )
+    terms = schedules.select(
         "agreement_id",
         "customer_id",
         "plan_id",
@@ -113,7 +117,8 @@ def date_spine(spark: SparkSession, as_of: date, days: int = 180) -> DataFrame:
 def subscription_days(subscriptions: DataFrame, as_of: date, days: int = 180) -> DataFrame:
     """One row per term and day that it covers among the days that end on the cutoff."""
     covered = ascending(F.greatest("start_date", F.lit(window_start(as_of, days))), F.least("end_date", F.lit(as_of)))
-    return subscriptions.select("subscription_id", F.explode(covered).alias("covered_date"), "customer_id")
+    terms = over_all_cores(subscriptions, "subscription_id")
+    return terms.select("subscription_id", F.explode(covered).alias("covered_date"), "customer_id")
 
 
 def spells(subscriptions: DataFrame, last_day: Column) -> DataFrame:
@@ -175,7 +180,7 @@ def plan_switches(subscriptions: DataFrame) -> DataFrame:
     """Moves from each term to the customer's next one, counted by the two plans; equal plans are renewals."""
     terms = subscriptions.select("customer_id", *TERM_ORDER, "plan_id", "end_date")
     moves = (
-        Timelines.of(terms, "customer_id", TERM_ORDER)
+        Timelines.of(terms, ["customer_id"], TERM_ORDER)
         .with_earlier("previous", MAX, F.struct(*TERM_ORDER, "plan_id", "end_date"))
         .rows()
         .where(F.col("previous").isNotNull())

@@ -61,7 +61,7 @@ def close_books(
     months: Sequence[date] | None = None,
     rules: BillingRules = BillingRules(),
 ) -> None:
-    """Write the statement of the given months, by default all that are complete, and leave the other months as they are.
+    """Write the statement of the given months, by default all that are complete, and keep the others as they are.
 
     A month is named by any of its days. Earlier versions of the statement remain in the table's replaced loads.
     """

@@ -57,7 +57,7 @@ def train_and_save(examples: DataFrame, models_dir: str, settings: ForestSetting
 
 
 def score_campaign(examples: DataFrame, subscriptions: DataFrame, model_dir: str, as_of: date) -> DataFrame:
-    """Score the current subscriptions with a saved model and divide them into deciles; 1 is the most likely to leave."""
+    """Score the current subscriptions with a saved model and rank them in deciles; 1 is the most likely to leave."""
     current = examples.join(subscriptions.where(is_current(as_of)), _KEY, "left_semi")
     scores = predict_churn(PipelineModel.load(model_dir), current).select(_KEY, "customer_id", "probability")
     ranked = assign_ids(scores, "position", [F.desc("probability"), _KEY], start=0)
@@ -82,8 +82,9 @@ def compare_depths(
 
     def trial(choice: tuple[int, int]) -> tuple:
         depth, fold = choice
-        model = train_churn_model(examples.where(F.col("fold") != fold), _LABEL, _KEY, replace(settings, max_depth=depth))
-        predictions = predict_churn(model, examples.where(F.col("fold") == fold))
+        held_out = F.col("fold") == fold
+        model = train_churn_model(examples.where(~held_out), _LABEL, _KEY, replace(settings, max_depth=depth))
+        predictions = predict_churn(model, examples.where(held_out))
         return depth, area_under_roc(predictions, _LABEL), *confusion_matrix(predictions, _LABEL).first()
 
     trials = side_by_side(spark, trial, product(depths, range(folds)))
@@ -102,7 +103,9 @@ def compare_depths(
     return results.withColumn("best", F.col("max_depth") == best_depth).orderBy("max_depth")
 
 
-def forecast_churn(t: Tables, train_at: date, predict_at: date, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def forecast_churn(
+    t: Tables, train_at: date, predict_at: date, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Learn at one cutoff who leaves within 30 days, and give the subscribers of a later one their chance of it."""
     model = train_churn_model(forecast_examples(t, train_at), "churned", "customer_id", settings)
     return predict_churn(model, forecast_examples(t, predict_at))

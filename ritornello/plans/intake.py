@@ -7,7 +7,7 @@ ledger of what has been processed, and a message that is delivered again changes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritornello.operators.constraints import accept, is_accepted, reject_duplicates, reject_orphans
+from ritornello.operators.constraints import is_accepted, reject_orphans, reject_repeats, reject_taken
 from ritornello.operators.joins import union_all
 from ritornello.operators.ordering import assign_ids, last_per, next_id
 from ritornello.operators.staging import parse_messages
@@ -29,10 +29,11 @@ def append_messages(t: Tables, spec: TableSpec, table: CheckedTable) -> None:
     records = table.records()
     fields = [field for field in spec.fields if field.name != spec.id_column]
     unseen = _messages_for(t, spec).join(_message_ids(records), "message_id", "left_anti")
+    parsed = materialize(parse_messages(unseen, fields))
     checked = (
-        materialize(parse_messages(unseen, fields))
-        .transform(reject_orphans, spec, t, ["message_id"])
-        .transform(reject_duplicates, spec, "message_id", stored=table.read())
+        reject_orphans(parsed, spec, t, ["message_id"])
+        .transform(reject_taken, spec, table.read(), ["message_id"])
+        .transform(reject_repeats, spec, "message_id", sample_from=parsed)
     )
     numbered = assign_ids(checked, spec.id_column, [~is_accepted(), "message_id"], next_id(records, spec.id_column))
     table.stored.append(
@@ -53,28 +54,24 @@ def message_outcomes(table: CheckedTable) -> DataFrame:
 def merge_messages(t: Tables, spec: TableSpec, table: CheckedTable) -> None:
     """Insert or replace rows from messages that carry a whole row with its id.
 
-    The valid message that was sent last wins, whenever it arrives: a stored row is only replaced by a message later than
-    the one it came from.
+    The valid message that was sent last wins, whenever it arrives: a stored row is only replaced by a message later
+    than the one it came from. The table is written anew, unless the messages bring nothing new.
     """
-    key, quarantine = spec.id_column, table.quarantine()
+    key, stored, quarantine = spec.id_column, table.records().where(is_accepted()), table.quarantine()
     unrejected = _messages_for(t, spec).join(_message_ids(quarantine), "message_id", "left_anti")
     checked = reject_orphans(materialize(parse_messages(unrejected, spec.fields)), spec, t, ["message_id"])
-
-    def versions(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.struct(*spec.columns, "message_id", "action").alias(name))
-
-    winners = last_per(checked.where(is_accepted()).select(*spec.columns, "message_id"), [key], ["message_id"])
-    old, new = F.col("old"), F.col("new")
-    is_later = new.isNotNull() & F.coalesce(new["message_id"] > old["message_id"], F.lit(True))
-    current = F.when(old.isNull(), new).when(is_later, new.withField("action", F.lit(UPDATED))).otherwise(old)
-    merged = (
-        versions(table.records().where(is_accepted()), "old")
-        .join(versions(winners.withColumn("action", F.lit(INSERTED)), "new"), key, "full")
-        .select(current.alias("current"))
-        .select("current.*")
+    versions = stored.select(key, F.col("message_id").alias("stored_message_id"), F.lit(UPDATED).alias("action"))
+    changes = (
+        last_per(checked.where(is_accepted()).drop("payload"), [key], ["message_id"])
+        .join(versions, key, "left")
+        .where(F.col("stored_message_id").isNull() | (F.col("message_id") > F.col("stored_message_id")))
+        .drop("stored_message_id")
+        .fillna({"action": INSERTED})
     )
-    rejected = checked.where(~is_accepted()).select("message_id", "payload", "outcome")
-    table.stored.replace(union_all([accept(merged), quarantine, rejected]))
+    news = materialize(union_all([changes, checked.where(~is_accepted()).select("message_id", "payload", "outcome")]))
+    if not news.isEmpty():
+        unchanged = stored.join(news.where(is_accepted()), key, "left_anti")
+        table.stored.replace(union_all([unchanged, quarantine, news]))
 
 
 def merged_rows(table: CheckedTable) -> DataFrame:

@@ -8,21 +8,14 @@ from pyspark.sql import functions as F
 from ritornello.operators.ordering import assign_ids
 from ritornello.operators.risk import by_urgency, risk_report
 from ritornello.params import RiskLabels, RiskRules, Segment
+from ritornello.schema import RISK_HISTORY
 from ritornello.sources.store import StoredTable
-from ritornello.sources.tables import Tables
-
-_RUN_COLUMNS = {"report_id": "bigint", "run_no": "int", "run_ts": "timestamp_ntz", "as_of": "date"}
-_REPORT_COLUMNS = (
-    "customer_id bigint, email string, country string, age int, plan_name string, start_date date, end_date date, "
-    "tenure_days int, avg_minutes decimal(10,2), failed_payments bigint, risk_score int, risk_tier string, "
-    "diagnosis string"
-)
+from ritornello.sources.tables import Tables, conform
 
 
 def history_table(spark: SparkSession, root: str) -> StoredTable:
     """The history, which comes into being with its first run. Each run is one load."""
-    columns = [*(f"{name} {column_type}" for name, column_type in _RUN_COLUMNS.items()), _REPORT_COLUMNS]
-    return StoredTable(spark, f"{root}/risk_history", ", ".join(columns))
+    return StoredTable(spark, f"{root}/{RISK_HISTORY.name}", RISK_HISTORY.ddl)
 
 
 def run_risk_report(
@@ -53,8 +46,8 @@ def append_risk_history(
     run_ts = run_ts or datetime.now(UTC)
     numbered = assign_ids(report, "report_id", ["customer_id"], (last_id or 0) + 1)
     run = {"run_no": (last_run or 0) + 1, "run_ts": run_ts.replace(tzinfo=None).isoformat(), "as_of": as_of}
-    stamps = [F.lit(value).cast(_RUN_COLUMNS[name]).alias(name) for name, value in run.items()]
-    history.append(numbered.select("report_id", *stamps, *report.columns), label)
+    stamped = numbered.withColumns({name: F.lit(value) for name, value in run.items()})
+    history.append(conform(stamped, RISK_HISTORY), label)
     return numbered.drop("report_id")
 
 

@@ -42,7 +42,7 @@ def classify(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
         constraints.accept(rows)
         .transform(constraints.reject_invalid, spec.fields)
         .transform(constraints.reject_orphans, spec, parents, spec.primary_key)
-        .transform(constraints.reject_duplicates, spec, spec.id_column)
+        .transform(constraints.reject_repeats, spec, spec.id_column, sample_from=rows)
     )
 
 

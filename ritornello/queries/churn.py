@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ritornello.functions.dates import month_label
 from ritornello.operators import churn, payments
 from ritornello.operators.segments import segment_subscriptions
-from ritornello.params import Segment
+from ritornello.params import BillingRules, Segment
 from ritornello.queries.defaults import CUTOFF
 from ritornello.sources.tables import load_tables
 
@@ -23,9 +23,11 @@ def active_at_month_start(spark: SparkSession, data_dir: str, *, segment: Segmen
     return churn.active_at_month_start(load_tables(spark, data_dir), segment)
 
 
-def customer_churn(spark: SparkSession, data_dir: str, *, segment: Segment = Segment()) -> DataFrame:
+def customer_churn(
+    spark: SparkSession, data_dir: str, *, segment: Segment = Segment(), every_month: bool = False
+) -> DataFrame:
     """The customers subscribed on the first of each month, and how many are gone by the next."""
-    return churn.customer_churn(load_tables(spark, data_dir), segment)
+    return churn.customer_churn(load_tables(spark, data_dir), segment, every_month)
 
 
 def lost_customer_returns(spark: SparkSession, data_dir: str, *, segment: Segment = Segment()) -> DataFrame:
@@ -49,6 +51,12 @@ def mrr_churn(spark: SparkSession, data_dir: str, *, segment: Segment = Segment(
     return churn.mrr_churn(load_tables(spark, data_dir), segment)
 
 
+def normalized_mrr_churn(spark: SparkSession, data_dir: str, *, segment: Segment = Segment()) -> DataFrame:
+    """Revenue churn with annual prices spread over twelve months, and with no month left out."""
+    t = load_tables(spark, data_dir)
+    return churn.mrr_churn(t, segment, every_month=True, annual_plans=BillingRules().annual_plans)
+
+
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's monthly change in recurring revenue, by gains, expansion, contraction and losses."""
     return churn.mrr_movements(load_tables(spark, data_dir))

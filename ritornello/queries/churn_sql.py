@@ -1,15 +1,23 @@
 """The churn reports in plain SQL."""
 
-from ritornello.queries.shared_sql import OPEN_MONTH, TERMS_WITH_MRR, add_months, covers, month_of, percent_text, total
+from ritornello.queries.shared_sql import OPEN_MONTH, add_months, covers, month_of, percent_text, terms_with_mrr, total
 
-_CALENDAR = f"""
-calendar AS (SELECT DISTINCT {month_of("start_date")} AS first_day FROM subscriptions),
+_OBSERVED = f"calendar AS (SELECT DISTINCT {month_of('start_date')} AS first_day FROM subscriptions)"
+
+_EVERY_MONTH = f"""
+calendar AS (
+    SELECT CAST(unnest(generate_series({month_of("min(start_date)")}, max(start_date), INTERVAL 1 MONTH)) AS DATE)
+        AS first_day
+    FROM subscriptions
+)"""
+
+_STEPS = f"""
 steps AS (
     SELECT a.first_day, b.first_day AS next_day
     FROM calendar a JOIN calendar b ON b.first_day = {add_months("a.first_day", "1")}
 )"""
 
-_PRESENT = f"""{TERMS_WITH_MRR}, {_CALENDAR},
+_FOLLOWED = f"""{_STEPS},
 present AS (
     SELECT first_day, t.* FROM calendar JOIN terms_with_mrr t ON {covers("t", "first_day")}
     QUALIFY row_number() OVER (PARTITION BY first_day, customer_id ORDER BY start_date DESC, subscription_id DESC) = 1
@@ -20,6 +28,8 @@ followed AS (
     LEFT JOIN present n ON n.customer_id = p.customer_id AND n.first_day = s.next_day
 )"""
 
+_PRESENT = f"{terms_with_mrr()}, {_OBSERVED}, {_FOLLOWED}"
+
 _MONTH = "strftime(first_day, '%Y-%m') AS month"
 
 OBSERVED_MONTHS = """
@@ -28,7 +38,7 @@ SELECT strftime(start_date, '%Y-%m') AS month, count(*) AS started_terms FROM su
 
 ACTIVE_AT_MONTH_START = f"WITH {_PRESENT} SELECT {_MONTH}, customer_id FROM present"
 
-SUBSCRIPTION_MRR = f"WITH {TERMS_WITH_MRR} SELECT * FROM terms_with_mrr"
+SUBSCRIPTION_MRR = f"WITH {terms_with_mrr()} SELECT * FROM terms_with_mrr"
 
 MRR_SNAPSHOT = f"WITH {_PRESENT} SELECT {_MONTH}, customer_id, subscription_id, plan_id, mrr FROM present"
 
@@ -47,13 +57,16 @@ SELECT customer_id, {_MONTH}, subscription_id, plan_id,
 FROM followed f WHERE is_lost
 """
 
-MRR_CHURN = f"""
-WITH {_PRESENT}
+_REVENUE_CHURN = f"""
 SELECT {_MONTH}, {total("mrr")} AS opening_mrr, {total("mrr", "is_lost")} AS lost_mrr,
        {percent_text("coalesce(sum(mrr) FILTER (is_lost), 0)", "sum(mrr)", 2)} AS mrr_churn_pct
 FROM followed GROUP BY first_day
 """
 
+MRR_CHURN = f"WITH {_PRESENT} {_REVENUE_CHURN}"
+
+NORMALIZED_MRR_CHURN = f"WITH {terms_with_mrr('if(plan_id = 5, 12, 1)')}, {_EVERY_MONTH}, {_FOLLOWED} {_REVENUE_CHURN}"
+
 MRR_MOVEMENTS = f"""
 WITH {_PRESENT},
 changes AS (
@@ -70,7 +83,7 @@ FROM changes GROUP BY market_id, first_day
 """
 
 CHURN_BY_SEGMENT = f"""
-WITH {TERMS_WITH_MRR}, {_CALENDAR},
+WITH {terms_with_mrr()}, {_OBSERVED}, {_STEPS},
 present AS (
     SELECT market_id, plan_id, first_day, customer_id, last(mrr ORDER BY start_date, subscription_id) AS mrr
     FROM calendar JOIN terms_with_mrr t ON {covers("t", "first_day")}

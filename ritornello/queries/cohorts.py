@@ -63,6 +63,11 @@ def cohort_ltv(spark: SparkSession, data_dir: str, *, segment: Segment = Segment
     return lifetime_value.cohort_ltv(load_tables(spark, data_dir), segment)
 
 
+def cohort_ltv_by_currency(spark: SparkSession, data_dir: str, *, segment: Segment = Segment()) -> DataFrame:
+    """Cohort lifetime value without adding up markets of different currencies."""
+    return lifetime_value.cohort_ltv_by_currency(load_tables(spark, data_dir), segment)
+
+
 def ltv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort lifetime value for every market and first-plan filter."""
     return lifetime_value.ltv_by_segment(load_tables(spark, data_dir))

@@ -101,6 +101,10 @@ FROM ({CUSTOMER_LIFETIME_VALUE}) c"""
 
 COHORT_LTV = f"SELECT cohort, {_COHORT_TOTALS} GROUP BY cohort"
 
+COHORT_LTV_BY_CURRENCY = f"""
+SELECT currency, cohort, {_COHORT_TOTALS} LEFT JOIN markets USING (market_id) GROUP BY currency, cohort
+"""
+
 LTV_BY_SEGMENT = f"""
 SELECT market_id, first_plan_id AS plan_id, cohort, {_COHORT_TOTALS} GROUP BY CUBE (market_id, first_plan_id), cohort
 """

@@ -1,6 +1,7 @@
 """Loading and storing tables.
 
 The incremental loads extend the table that `out_dir` holds. On the first run they start it as a copy of the export.
+They check new rows against the parents in `out_dir`, and against the exports of those that aren't there.
 """
 
 from datetime import date
@@ -13,7 +14,8 @@ from ritornello.plans import activity, intake, lookups
 from ritornello.plans.refresh import refresh
 from ritornello.plans.warehouse import load_warehouse
 from ritornello.queries.defaults import CUTOFF, output_folder
-from ritornello.sources.tables import load_tables
+from ritornello.sources.store import CheckedTable
+from ritornello.sources.tables import Tables, load_tables
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -23,8 +25,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def nightly_activity_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Append the staged listening of new customer-days to the activity table, and list the appended rows."""
-    t, table = load_tables(spark, data_dir), activity.activity_table(spark, output_folder(spark, out_dir))
-    table.start_from(lambda: t.activity)
+    out_dir = output_folder(spark, out_dir)
+    t, table = load_tables(spark, out_dir, data_dir), activity.activity_table(spark, out_dir)
+    table.start_from(t.activity)
     activity.load_daily_activity(t, table)
     return activity.appended_activity(table)
 
@@ -46,10 +49,8 @@ def session_intake(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def subscription_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge new and changed terms from raw messages into the subscriptions table, and list it afterwards."""
-    t, spec = load_tables(spark, data_dir), schema.SUBSCRIPTIONS
-    table = intake.intake_table(spark, output_folder(spark, out_dir), spec)
-    table.start_from(lambda: t.subscriptions)
-    intake.merge_messages(t, spec, table)
+    t, table = _open_intake(spark, data_dir, out_dir, schema.SUBSCRIPTIONS)
+    intake.merge_messages(t, schema.SUBSCRIPTIONS, table)
     return intake.merged_rows(table)
 
 
@@ -90,7 +91,15 @@ def restart_drill(
 
 
 def _append_messages(spark: SparkSession, data_dir: str, out_dir: str | None, spec: schema.TableSpec) -> DataFrame:
-    t, table = load_tables(spark, data_dir), intake.intake_table(spark, output_folder(spark, out_dir), spec)
-    table.start_from(lambda: t[spec.name])
+    t, table = _open_intake(spark, data_dir, out_dir, spec)
     intake.append_messages(t, spec, table)
     return intake.message_outcomes(table)
+
+
+def _open_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None, spec: schema.TableSpec
+) -> tuple[Tables, CheckedTable]:
+    out_dir = output_folder(spark, out_dir)
+    t, table = load_tables(spark, out_dir, data_dir), intake.intake_table(spark, out_dir, spec)
+    table.start_from(t[spec.name])
+    return t, table

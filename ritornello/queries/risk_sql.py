@@ -1,6 +1,6 @@
 """The risk reports in plain SQL."""
 
-from ritornello.queries.shared_sql import CUTOFF, TERMS_WITH_MRR, covers, rounded, total
+from ritornello.queries.shared_sql import CUTOFF, covers, rounded, terms_with_mrr, total
 
 _MONTH_BEFORE = "DATE '2026-05-18'"
 
@@ -90,7 +90,7 @@ FROM ({RISK_REPORT_SAVED}) r WHERE risk_score >= 2 AND country IS NOT NULL GROUP
 """
 
 REVENUE_AT_RISK = f"""
-WITH {TERMS_WITH_MRR}
+WITH {terms_with_mrr()}
 SELECT t.market_id, risk_score, count(*) AS customers, {total("t.mrr")} AS mrr
 FROM {_scores()} JOIN terms_with_mrr t USING (subscription_id) GROUP BY t.market_id, risk_score
 """

@@ -2,6 +2,7 @@
 
 CUTOFF = "DATE '2026-06-18'"
 OPEN_MONTH = "DATE '2026-06-01'"
+SUCCEEDED = "payment_status = 'succeeded'"
 
 
 def rounded(numerator: str, denominator: str, places: int, digits: int = 20) -> str:
@@ -40,24 +41,25 @@ def total(amount: str, where: str = "true", places: int = 2, digits: int = 20) -
     return f"CAST(round(coalesce(sum({amount}) FILTER ({where}), 0), {places}) AS DECIMAL({digits}, {places}))"
 
 
-SUCCEEDED = "payment_status = 'succeeded'"
+def terms_with_mrr(months_per_payment: str = "1") -> str:
+    mean = rounded("p.revenue", f"p.paid_count * {months_per_payment}", 6)
+    return f"""
+    terms_with_mrr AS (
+        SELECT s.*, c.market_id, CAST(coalesce({mean}, 0) AS DECIMAL(14, 6)) AS mrr
+        FROM subscriptions s
+        JOIN customers c USING (customer_id)
+        LEFT JOIN (
+            SELECT subscription_id, sum(gross_amount) AS revenue, count(*) AS paid_count
+            FROM payments WHERE {SUCCEEDED} GROUP BY subscription_id
+        ) p USING (subscription_id)
+    )"""
+
 
 EARNINGS = f"""
     {total("gross_amount", SUCCEEDED)} AS gross_revenue,
     {total(royalty("gross_amount"), SUCCEEDED)} AS royalty,
     {total(margin("gross_amount"), SUCCEEDED)} AS margin"""
 
-TERMS_WITH_MRR = f"""
-terms_with_mrr AS (
-    SELECT s.*, c.market_id, CAST(coalesce(p.mrr, 0) AS DECIMAL(14, 6)) AS mrr
-    FROM subscriptions s
-    JOIN customers c USING (customer_id)
-    LEFT JOIN (
-        SELECT subscription_id, {rounded("sum(gross_amount)", "count(*)", 6)} AS mrr
-        FROM payments WHERE {SUCCEEDED} GROUP BY subscription_id
-    ) p USING (subscription_id)
-)"""
-
 FIRST_TERMS = """
 first_terms AS (
     SELECT * FROM subscriptions

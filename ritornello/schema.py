@@ -208,6 +208,30 @@ INTAKE_MESSAGES = TableSpec(
     ),
 )
 
+RISK_HISTORY = TableSpec(
+    "risk_history",
+    (
+        Field("report_id", "bigint"),
+        Field("run_no", "int"),
+        Field("run_ts", "timestamp_ntz", default=NOW),
+        Field("as_of", "date"),
+        Field("customer_id", "bigint", parent="customers"),
+        Field("email", "string"),
+        Field("country", "string", required=False),
+        Field("age", "int"),
+        Field("plan_name", "string"),
+        Field("start_date", "date"),
+        Field("end_date", "date", required=False),
+        Field("tenure_days", "int"),
+        Field("avg_minutes", "decimal(10,2)"),
+        Field("failed_payments", "bigint"),
+        Field("risk_score", "int"),
+        Field("risk_tier", "string"),
+        Field("diagnosis", "string"),
+    ),
+    primary_key=("report_id",),
+)
+
 BASE_TABLES = (
     PAYMENT_METHODS,
     MARKETS,
@@ -225,3 +249,4 @@ FEEDS = (ACTIVITY_STAGE, AGREEMENTS, INTAKE_MESSAGES)
 """Raw input from which the loads extend the base tables."""
 
 SPECS = {spec.name: spec for spec in BASE_TABLES + FEEDS}
+"""The input tables by name."""

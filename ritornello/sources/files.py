@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or ())
 
 
+def stored_columns(rows: DataFrame) -> list[str] | None:
+    """The column names in the footer of the first Parquet file behind the rows, or None without files.
+
+    Inferring the schema would tell the same, at the price of a Spark job for every table that is opened.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if len(files) == 0:
+        return None
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    with closing(jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return [column.getName() for column in file.getFileMetaData().getSchema().getFields().toArray()]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which every executor can reach.
 

@@ -12,7 +12,7 @@ table that the same job reads. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,7 +148,7 @@ class CheckedTable:
     def quarantine(self) -> DataFrame:
         return self.records().where(F.col("outcome") != LOADED)
 
-    def start_from(self, rows: Callable[[], DataFrame]) -> None:
-        """Unless the table exists, ask for the rows and create it as an unchecked copy of them."""
+    def start_from(self, rows: DataFrame) -> None:
+        """Create the table as an unchecked copy of these rows, unless it exists."""
         if not self.stored.exists():
-            self.stored.replace(rows().withColumn("outcome", F.lit(LOADED)))
+            self.stored.replace(rows.withColumn("outcome", F.lit(LOADED)))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.schema import NOW, SPECS, Field, TableSpec
-from ritornello.sources.files import escape_glob, find
-from ritornello.sources.store import CheckedTable
+from ritornello.sources.files import escape_glob, find, stored_columns
+from ritornello.sources.store import CheckedTable, StoredTable
 
 
 class SchemaError(ValueError):
@@ -54,19 +54,19 @@ class Tables:
         return self[name]
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    """The tables in a folder.
+def load_tables(spark: SparkSession, *roots: str) -> Tables:
+    """The tables in one or more folders, each from the first folder that has it.
 
-    Each is either an export `NAME.parquet`, a file or a folder of files, or a table `NAME` that a load stored there.
+    A table is either an export `NAME.parquet`, a file or a folder of files, or a table `NAME` that a load stored.
     """
 
     def open_table(name: str) -> DataFrame:
-        if find(spark, root, f"{name}.parquet"):
-            return read_export(spark, f"{root}/{name}.parquet", SPECS[name])
-        table = warehouse_table(spark, root, SPECS[name])
-        if not table.stored.exists():
-            raise FileNotFoundError(f"{root} holds neither {name}.parquet nor a stored table {name}")
-        return table.read()
+        for root in roots:
+            if find(spark, root, f"{name}.parquet"):
+                return read_export(spark, root, SPECS[name])
+            if StoredTable(spark, f"{root}/{name}").exists():
+                return warehouse_table(spark, root, SPECS[name]).read()
+        raise FileNotFoundError(f"there is neither {name}.parquet nor a stored table {name} in {' or '.join(roots)}")
 
     return Tables(open_table)
 
@@ -76,15 +76,17 @@ def warehouse_table(spark: SparkSession, root: str, spec: TableSpec, extra: str
     return CheckedTable(spark, f"{root}/{spec.name}", spec.ddl, extra)
 
 
-def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read Parquet in the declared columns and types. A missing column is an error, not a column of nulls."""
-    found = spark.read.parquet(escape_glob(path))
-    types = dict(found.dtypes)
-    if missing := [name for name in spec.columns if name not in types]:
-        raise SchemaError(f"{path} lacks columns of {spec.name}: {', '.join(missing)}")
-    if found.dtypes == [(field.name, field.type) for field in spec.fields]:
-        return found
-    return spark.read.schema(spec.ddl).parquet(escape_glob(path)).select(*spec.columns)
+def read_export(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """Read a table's export in its declared columns and types. A missing column is an error, not a column of nulls."""
+    path = f"{root}/{spec.name}.parquet"
+    rows = spark.read.schema(spec.ddl).parquet(escape_glob(path)).select(*spec.columns)
+    in_files = stored_columns(rows)
+    if in_files is not None and not set(spec.columns) <= set(in_files):
+        # The files lack something, but it may be a partition column or be spelt in another case.
+        found = {name.lower() for name in spark.read.parquet(escape_glob(path)).columns}
+        if missing := [name for name in spec.columns if name not in found]:
+            raise SchemaError(f"{path} lacks columns of {spec.name}: {', '.join(missing)}")
+    return rows
 
 
 def default_value(field: Field, now: Column) -> Column:

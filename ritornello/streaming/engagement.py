@@ -35,7 +35,7 @@ def stage_quarantine(spark: SparkSession, out_dir: str) -> RunningTable:
 
 
 def keep_staged_activity(spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = Pace()) -> StreamJob:
-    """Keep one row for each staged customer-day that `activity` lacks. The earliest staged wins, whenever it arrives."""
+    """Keep one row per staged customer-day that `activity` lacks. The earliest staged wins, whenever it arrives."""
     t, quarantine = load_tables(spark, data_dir), stage_quarantine(spark, out_dir)
     table = RunningTable(
         spark,

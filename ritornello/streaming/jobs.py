@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ritornello.schema import TableSpec
 from ritornello.sources.files import escape_glob
 from ritornello.sources.store import StoredTable
+from ritornello.sources.tables import read_export
 
 LOADS_BEFORE_COMPACTION = 100
 
@@ -68,7 +69,8 @@ class StreamJob:
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, pace: Pace) -> DataFrame:
     """The export `NAME.parquet`, a file or a folder that keeps gaining files, as a stream under its declared schema."""
-    reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
+    checked_schema = read_export(spark, data_dir, spec).schema
+    reader = spark.readStream.schema(checked_schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # The file source takes a plain path for a folder. As a pattern, the path may also name a single file.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{spec.name}.parquet}}")
 

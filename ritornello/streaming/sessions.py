@@ -99,16 +99,12 @@ def _alerts_affected_by(arrived: DataFrame, sessions: DataFrame, limits: DataFra
         .join(limits, "subscription_id")
     )
     recent = sessions.where(_is_open_at("ended_at", spans.agg(F.min("span_start")).scalar()))
-
-    def within_spans(rows: DataFrame, how: str, where: Column) -> DataFrame:
-        return lookup_join(
-            rows, spans, ["subscription_id"], how, where=where, spread_by=["session_id"], sample_from=recent
-        )
-
     touches_span = _is_open_at("ended_at", F.col("span_start")) & _is_open_at("span_end", F.col("started_at"))
-    recounted = running_at_start(within_spans(recent, "left_semi", touches_span))
-    over_limit = (F.col("started_at") >= F.col("span_start")) & (F.col("running") > F.col("max_sessions"))
-    return within_spans(recounted, "inner", over_limit).drop("span_start", "span_end")
+    nearby = lookup_join(recent, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"])
+    # Sessions that began before the span count towards the others, but what ran beside them isn't all here.
+    marked = nearby.withColumn("in_span", F.col("started_at") >= F.col("span_start")).drop("span_start", "span_end")
+    recounted = running_at_start(marked, sample_from=recent)
+    return recounted.where(F.col("in_span") & (F.col("running") > F.col("max_sessions"))).drop("in_span")
 
 
 def _is_open_at(end: str, moment: Column) -> Column:

@@ -20,6 +20,7 @@ _BOUNDARIES = [
     ).split()
 ]
 _AMOUNTS = [Decimal(text) for text in ("0", "0.01", "0.05", "8.95", "8.95", "8.95", "-8.95", "16.90", "99999999.99")]
+_STATUSES = ["active"] * 4 + ["cancelled"] * 3 + ["trial", "Active", "active ", "", "suspended by hand"]
 _DEVICES = [None, "", "Phone", "phone", "Phone ", "Café", "Café", "🎧" * 100, "x" * 101]
 _WRONG_VALUES = [None, "soon", "", "2026-02-30", "2026-6-1", "2026-06-20T25:00:00", 2**70, -1, [1], {"a": 1}, True]
 
@@ -97,8 +98,7 @@ class _Generator(Random):
     def term(self) -> tuple:
         start = self.day()
         end = self.choice([None, None, self.day(), start, start + timedelta(self.choice([-3, 1, 30, 90, 400]))])
-        status = self.choice(["active"] * 4 + ["cancelled"] * 3 + ["trial", "Active", "active ", "", "suspended by hand"])
-        return self.skewed(self.customer_ids), self.choice([1, 2, 2, 2, 3, 4, 5, 6]), start, end, status
+        return self.skewed(self.customer_ids), self.choice([1, 2, 2, 2, 3, 4, 5, 6]), start, end, self.choice(_STATUSES)
 
     def subscriptions(self) -> list[tuple]:
         rows = self.rows(self.subscription_ids, self.term)

@@ -9,8 +9,11 @@ from tests.comparing import assert_matches_sql, plan_of, statement_of
 
 EXACT = [name for name, query in COMMANDS.items() if statement_of(query)]
 
-# Plan nodes that pair all rows with all rows or hand rows to Python, and a window whose first key is a sort key.
-UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|windowspecdefinition\((\S+ (ASC|DESC)|specif)"
+UNSCALABLE = {
+    "pairs all rows with all rows": r"CartesianProduct|NestedLoopJoin",
+    "hands rows to Python": r"EvalPython|InPandas|InArrow",
+    "has a window without a key": r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)",
+}
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -23,5 +26,5 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_if_large, name):
     query = COMMANDS[name]
     result = query(spark, awkward_dir)
-    assert not re.search(UNSCALABLE, plan_of(result))
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan_of(result))] == []
     assert_matches_sql(result, statement_of(query), awkward_dir)

@@ -13,7 +13,8 @@ def keywords(*argv: str) -> dict:
 
 
 def test_options_become_the_keywords_of_the_query():
-    assert keywords("risk_report_saved", "in", "--as-of=2026-01-31", "--plan-id=2", "--low-minutes=45", "--no-save") == {
+    options = ["--as-of=2026-01-31", "--plan-id=2", "--low-minutes=45", "--no-save"]
+    assert keywords("risk_report_saved", "in", *options) == {
         "out_dir": None,
         "as_of": date(2026, 1, 31),
         "rules": RiskRules(low_minutes=45),

@@ -66,7 +66,8 @@ def test_listening_quantiles(spark, data_dir):
 
 
 def test_lifetime_value_quantiles(spark, data_dir):
-    statement = f"FROM ({cohorts_sql.CUSTOMER_LIFETIME_VALUE}) SELECT market_id, first_plan_id, list(revenue) GROUP BY ALL"
+    statement = f"""SELECT market_id, first_plan_id, list(revenue)
+                    FROM ({cohorts_sql.CUSTOMER_LIFETIME_VALUE}) GROUP BY ALL"""
     groups = {(market_id, plan_id): values for market_id, plan_id, values in sql_rows(statement, data_dir)}
     rows = cohorts.approx_ltv_quantiles(spark, data_dir).collect()
     assert len(rows) == len(groups)

@@ -15,8 +15,8 @@ def evaluate(spark, *columns):
 
 @pytest.mark.parametrize("places", [0, 1, 2, 6])
 def test_ratios_equal_exact_arithmetic(spark, places):
-    random = Random(places)
-    pairs = [(Decimal(random.randint(-(10**9), 10**9)) / 100, random.choice([2, 3, 32, 64, -8, 999])) for _ in range(500)]
+    random, divisors = Random(places), [2, 3, 32, 64, -8, 999]
+    pairs = [(Decimal(random.randint(-(10**9), 10**9)) / 100, random.choice(divisors)) for _ in range(500)]
     pairs.append((Decimal("999999999999999999.99"), 2 * 10**18))
     given = spark.createDataFrame(pairs, "a decimal(20,2), b bigint")
     with localcontext(prec=60):
@@ -24,6 +24,12 @@ def test_ratios_equal_exact_arithmetic(spark, places):
     assert rows_of(given.select(numbers.rounded_ratio(F.col("a"), F.col("b"), places))) == expected
 
 
+def test_means_that_fall_on_a_tie_go_away_from_zero(spark):
+    totals = spark.range(-2000, 2000).select((F.col("id") * Decimal("0.01")).alias("a"), F.lit(32).alias("b"))
+    mean = numbers.rounded_mean(totals.a, totals.b, "decimal(14,6)")
+    assert totals.where(mean == numbers.rounded_ratio(totals.a, totals.b, 6)).count() == 4000
+
+
 def test_percentages_as_text(spark):
     cases = [(1, 16, 1), (0, 3, 2), (12345, 1, 1), (-1, 800, 2), (1, 0, 2)]
     texts = evaluate(spark, *(numbers.percent_text(F.lit(part), F.lit(whole), places) for part, whole, places in cases))

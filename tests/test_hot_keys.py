@@ -43,7 +43,7 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_if_large, how):
 
 def test_a_salted_join_spreads_the_hot_keys(skewed, lookup, as_if_large):
     assert largest_share(skewed.join(lookup, "key", "left")) > 0.33
-    assert largest_share(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"])) < 0.33
+    assert largest_share(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"])) < 0.2
 
 
 def test_only_a_side_of_known_small_size_is_broadcast(spark, skewed, lookup):
@@ -55,14 +55,14 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark, skewed, lookup):
 
 @pytest.mark.parametrize("fold", [SUM, MAX, MIN], ids=["sum", "max", "min"])
 def test_running_aggregates_over_slices_equal_a_plain_window(skewed, as_if_large, fold):
-    timelines = Timelines.of(skewed, "key", ["id"])
+    timelines = Timelines.of(skewed, ["key"], ["id"])
     sliced = timelines.with_earlier("before", fold, F.col("value")).with_later("after", fold, F.col("before")).rows()
     window = Window.partitionBy("key").orderBy("id")
     plain = skewed.withColumn(
         "before", fold.aggregate(F.col("value")).over(window.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("after", fold.aggregate(F.col("before")).over(window.rowsBetween(1, Window.unboundedFollowing)))
     assert_same_rows(rows_of(sliced, *plain.columns), plain.collect())
-    assert largest_share(sliced.where("key = 1 AND after IS NOT NULL")) < 0.8
+    assert largest_share(sliced.where("key = 1 AND after IS NOT NULL")) < 0.5
 
 
 def test_ids_are_consecutive_in_the_given_order(skewed, as_if_large):

@@ -53,7 +53,7 @@ def test_a_missing_column_stops_the_warehouse_load_before_it_writes(spark, awkwa
 
 def test_nights_loaded_one_by_one_and_again_equal_one_load(spark, t, awkward_dir, out_dir):
     table = activity.activity_table(spark, out_dir)
-    table.start_from(lambda: t.activity)
+    table.start_from(t.activity)
     early = t.activity_stage.where("staged_at < '2026-05-01'")
     for stage in (early, t.activity_stage, t.activity_stage):
         activity.load_daily_activity(t.replace(activity_stage=stage), table)
@@ -85,7 +85,7 @@ def test_a_nightly_load_that_dies_while_writing_can_be_restarted(spark, awkward_
 )
 def test_messages_loaded_in_parts_and_again_equal_one_load(spark, t, awkward_dir, out_dir, spec, statement):
     table = intake.intake_table(spark, out_dir, spec)
-    table.start_from(lambda: t[spec.name])
+    table.start_from(t[spec.name])
     for messages in (t.intake_messages.where("message_id < 500"), t.intake_messages, t.intake_messages):
         intake.append_messages(t.replace(intake_messages=messages), spec, table)
     outcomes = intake.message_outcomes(table)
@@ -97,12 +97,13 @@ def test_messages_loaded_in_parts_and_again_equal_one_load(spark, t, awkward_dir
 
 def test_older_messages_that_arrive_late_do_not_undo_a_merge(spark, t, awkward_dir, out_dir):
     table = intake.intake_table(spark, out_dir, schema.SUBSCRIPTIONS)
-    table.start_from(lambda: t.subscriptions)
+    table.start_from(t.subscriptions)
     for arrived in ("message_id >= 500", "message_id < 500", "true"):
         intake.merge_messages(t.replace(intake_messages=t.intake_messages.where(arrived)), schema.SUBSCRIPTIONS, table)
     assert_matches_sql(intake.merged_rows(table), loads_sql.SUBSCRIPTION_UPSERT, awkward_dir)
     rejected = rows_of(table.quarantine(), "message_id")
     assert rejected and len(rejected) == len(set(rejected))
+    assert len(table.stored.loads()) == 3
 
 
 def test_a_later_message_replaces_a_row_that_an_earlier_merge_inserted(spark, t, out_dir):
@@ -116,6 +117,18 @@ def test_a_later_message_replaces_a_row_that_an_earlier_merge_inserted(spark, t,
     assert merged == [(date(2026, 6, 30), "cancelled", "updated", 1)]
 
 
+def test_a_load_knows_the_parents_that_an_earlier_load_added(spark, awkward, tmp_path, out_dir):
+    # The messages are made up for the test.
+    sign_up = {"email": "new@mail.example", "signup_date": "2026-06-20", "market_id": 4, "age": 30}
+    term = {"subscription_id": 7, "customer_id": 1, "plan_id": 1, "start_date": "2026-06-20"}
+    sent = {"customers": sign_up, "subscriptions": term}
+    messages = [(n, datetime(2026, 6, 20), target, json.dumps(sent[target])) for n, target in enumerate(sent)]
+    exports = write_exports(tmp_path, {**awkward, "customers": [], "subscriptions": [], "intake_messages": messages})
+    loads.customer_intake(spark, exports, out_dir=out_dir)
+    merged = loads.subscription_upsert(spark, exports, out_dir=out_dir)
+    assert rows_of(merged, "subscription_id", "customer_id", "action") == [(7, 1, "inserted")]
+
+
 def test_built_terms_are_a_subscriptions_table_with_unique_ids(spark, t, out_dir):
     table = billing.terms_table(spark, out_dir)
     billing.build_terms(t, CUTOFF, table, first_id=500)
@@ -167,6 +180,16 @@ def test_a_saved_report_is_in_the_history_in_full_and_an_unsaved_one_is_not(spar
     assert_same_rows(history.read().where("run_ts <> '2026-06-19 03:00:00'").collect(), first_run)
 
 
+def test_the_history_can_be_audited_like_any_table(spark, t, out_dir):
+    history = risk_history.history_table(spark, out_dir)
+    for _ in range(2):
+        erased = risk_history.run_risk_report(t, CUTOFF, history=history).first().customer_id
+    later = t.replace(risk_history=history.read(), customers=t.customers.where(F.col("customer_id") != erased))
+    assert constraints.duplicate_keys(later, [schema.RISK_HISTORY]).isEmpty()
+    orphans = constraints.foreign_key_violations(later, [schema.RISK_HISTORY])
+    assert rows_of(orphans) == [("risk_history", "customer_id", "customers", 2, 1)]
+
+
 def test_a_refresh_resumes_after_a_failure_without_repeating_steps(spark, awkward_dir, out_dir, monkeypatch):
     def fail(*_):
         raise RuntimeError("stopped")

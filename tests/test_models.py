@@ -110,7 +110,8 @@ def test_held_out_rows_are_not_trained_on(spark, awkward_dir, monkeypatch):
 
 
 def test_the_model_beats_always_guessing_the_larger_class(spark, data_root, tmp_path):
-    retained, churned, _, weighted = models.churn_model_report(spark, f"{data_root}/sf0.1", out_dir=str(tmp_path)).collect()
+    report = models.churn_model_report(spark, f"{data_root}/sf0.1", out_dir=str(tmp_path))
+    retained, churned, _, weighted = report.collect()
     assert weighted.accuracy == pytest.approx(weighted.recall)
     assert weighted.accuracy > max(retained.support, churned.support) / weighted.support
     importances = dict(rows_of(StoredTable(spark, f"{tmp_path}/churn_feature_importances").read()))

@@ -128,6 +128,15 @@ def test_customer_churn_has_no_row_before_a_month_without_starts(t):
     assert rows_of(churn.customer_churn(t)) == expected
 
 
+def test_a_calendar_of_every_month_sees_the_loss_in_march(t):
+    months = rows_of(churn.customer_churn(t, every_month=True))
+    assert months[2:4] == [("2026-02", 5, 0, "0.00%"), ("2026-03", 5, 1, "20.00%")]
+
+
+def test_an_annual_price_can_be_spread_over_twelve_months(t):
+    assert churn.mrr_churn(t, Segment(plan_id=5), annual_plans=[5]).first().opening_mrr == Decimal("7.50")
+
+
 def test_revenue_churn_shows_no_loss_before_a_month_without_starts(t):
     assert rows_of(churn.mrr_churn(t)) == [
         ("2025-12", Decimal("16.90"), 0, "0.00%"),
@@ -172,7 +181,8 @@ def test_risk_report_in_order_of_urgency(t):
 
 def test_risk_wording_and_minimum_score_can_be_changed(t):
     report = risk.risk_report(t, AS_OF, labels=RiskLabels(tiers=("fine", "watch")))
-    assert rows_of(risk.risk_summary(report, min_score=1)) == [("España", "watch", 1, 0, 0), ("Perú", "watch", 2, 10, 1)]
+    summary = risk.risk_summary(report, min_score=1)
+    assert rows_of(summary) == [("España", "watch", 1, 0, 0), ("Perú", "watch", 2, 10, 1)]
 
 
 def test_point_in_time_scores_ignore_later_listening(t):
