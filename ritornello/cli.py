@@ -23,9 +23,14 @@ COMMANDS: dict[str, Query] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Wrong options and missing input end it with a one-line message."""
     options = build_parser().parse_args(argv)
     query = COMMANDS[options.command]
-    result = query(build_session(options.master), options.data_dir, **keywords_for(query, options))
+    try:
+        keywords = keywords_for(query, options)
+        result = query(build_session(options.master), options.data_dir, **keywords)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"ritornello {options.command}: error: {error}") from error
     if options.export:
         result.write.save(options.export, format=options.format, header=True)
     else:
@@ -63,6 +68,10 @@ def keywords_for(query: Query, options: argparse.Namespace) -> dict[str, object]
     return {keyword.name: value(keyword) for keyword in _keywords(query)}
 
 
+def iso_date(text: str) -> date:
+    return date.fromisoformat(text)
+
+
 def _keywords(query: Query) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(query).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
@@ -73,7 +82,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
         parsing = {"action": argparse.BooleanOptionalAction}
     else:
         parsing = {
-            "type": date.fromisoformat if value_type is date else value_type,
+            "type": iso_date if value_type is date else value_type,
             "nargs": "+" if typing.get_origin(annotation) is Sequence else None,
         }
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **parsing)

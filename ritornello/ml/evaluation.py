@@ -40,4 +40,5 @@ def classification_metrics(predictions: DataFrame, label: str) -> DataFrame:
 
 def area_under_roc(predictions: DataFrame, label: str) -> float:
     """The chance that a churned example has a higher `probability` than a retained one."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label).evaluate(predictions)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, numBins=0)
+    return evaluator.evaluate(predictions)

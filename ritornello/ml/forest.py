@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.ml.features import FEATURES
-from ritornello.operators.joins import shuffle_partitions
+from ritornello.operators.sizing import shuffle_partitions
 from ritornello.params import ForestSettings
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Every partition sends statistics for every node of every tree, so many small partitions cost more than they save.
+_FEWEST_PARTITIONS, _ROWS_PER_PARTITION = 8, 50_000
+
 
 def train_churn_model(
     examples: DataFrame, label: str, key: str, settings: ForestSettings = ForestSettings()
@@ -24,8 +27,9 @@ def train_churn_model(
     The trees draw their rows per partition, so the examples are arranged by key: the same rows and the same number of
     shuffle partitions give the same model.
     """
+    partitions = max(_FEWEST_PARTITIONS, examples.count() // _ROWS_PER_PARTITION)
     arranged = (
-        examples.repartition(shuffle_partitions(examples.sparkSession), key)
+        examples.repartition(min(partitions, shuffle_partitions(examples.sparkSession)), key)
         .sortWithinPartitions(key)
         .select(*FEATURES, F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES))
     )

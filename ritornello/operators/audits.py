@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import or_zero, whole_quotient
-from ritornello.operators.joins import catalog, lookup_join, over_all_cores, union_all
+from ritornello.operators.joins import lookup_join, union_all
+from ritornello.operators.sizing import catalog, over_all_cores
 from ritornello.operators.terms import effective_end, spells
 from ritornello.schema import BASE_TABLES
 from ritornello.sources.tables import Tables
@@ -46,24 +47,20 @@ def overlap_counts(subscriptions: DataFrame) -> DataFrame:
 
     A sweep over each customer's days pairs the terms that start on a day with each other and with those still running.
     """
-    spans = subscriptions.groupBy("customer_id", "start_date", _until().alias("until")).agg(F.count("*").alias("terms"))
-    has_days = F.col("start_date") < F.col("until")
-    terms, none = F.col("terms"), F.lit(0).cast("bigint")
-    ends = F.array(
-        F.struct(F.col("start_date").alias("day"), terms.alias("starting"), none.alias("ending")),
-        F.struct(F.col("until").alias("day"), none.alias("starting"), terms.alias("ending")),
-    )
+    terms = subscriptions.select("customer_id", "start_date", _until().alias("until"))
+    has_days, starts = F.col("start_date") < F.col("until"), F.col("day") == F.col("start_date")
     days = (
-        spans.where(has_days)
-        .select("customer_id", F.inline(ends))
+        terms.where(has_days)
+        .withColumn("day", F.explode(F.array("start_date", "until")))
         .groupBy("customer_id", "day")
-        .agg(F.sum("starting").alias("starting"), F.sum("ending").alias("ending"))
+        .agg(F.count_if(starts).alias("starting"), F.count_if(~starts).alias("ending"))
     )
     new = F.col("starting")
     running = F.sum(new - F.col("ending")).over(Window.partitionBy("customer_id").orderBy("day")) - new
     swept = days.select("customer_id", (new * running + whole_quotient(new * (new - 1), 2)).alias("pairs"))
 
     # A term that ends on or before its start has no place in the sweep; it overlaps the terms that enclose it.
+    spans = terms.groupBy(*terms.columns).agg(F.count("*").alias("terms"))
     enclosed = _started_within(spans.where(has_days), spans.where(~has_days)).select(
         "customer_id", (F.col("earlier.terms") * F.col("later.terms")).alias("pairs")
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import ascending, last_closed_day, month_diff, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, share_of
-from ritornello.operators.joins import catalog, lookup_join, over_all_cores, union_all
+from ritornello.operators.joins import lookup_join, union_all
 from ritornello.operators.segments import segment_subscriptions
+from ritornello.operators.sizing import catalog, over_all_cores
 from ritornello.operators.terms import effective_end
 from ritornello.params import BillingRules
 from ritornello.schema import SUCCEEDED

@@ -37,8 +37,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the lowest-ranked among itself and its neighbours."""
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    """For each node, the lowest-ranked among itself and its neighbours.
+
+    The first pass ranks by id, which merges a whole star at once if it was built around its lowest member.
+    """
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),

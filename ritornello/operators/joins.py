@@ -9,55 +9,29 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ritornello.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
+
 HOT_KEY_ROWS = "spark.ritornello.hotKeyRows"
 """Session setting: a key with about this many rows or more is spread over several tasks."""
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+
+# A key beyond the hottest thousand holds less than a thousandth of the rows, and takes the ordinary way.
 _MOST_HOT_KEYS = 1000
-_CATALOG_BYTES = 1 << 20
-_SMALLEST_TASK_BYTES = 32 << 10
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 # Lanes fall on partitions by their hash. Several small ones per partition even out where one large one wouldn't.
 _LANES_PER_PARTITION = 16
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from, known without running a job; huge if unknown."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def catalog(rows: DataFrame) -> DataFrame:
-    """Mark a catalog, or rows made from catalogs, for broadcast after checking that it is as small as expected."""
-    return F.broadcast(rows) if input_bytes(rows) <= _CATALOG_BYTES else rows
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' whole input is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a small input before a step that multiplies its work. A large one has a file split for every core."""
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The frequent values of some key columns, each with the number of lanes that its rows should be spread over.

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ritornello.functions.dates import last_closed_day, month_diff, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_mean
 from ritornello.functions.sketches import quantiles
-from ritornello.operators.joins import catalog, lookup_join
+from ritornello.operators.joins import lookup_join
 from ritornello.operators.payments import has_status, owners, subscription_revenue
 from ritornello.operators.retention import cohort_members
 from ritornello.operators.segments import by_every_segment, filter_segment
+from ritornello.operators.sizing import catalog
 from ritornello.operators.terms import TERM_ORDER
 from ritornello.params import Segment
 from ritornello.schema import SUCCEEDED

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ritornello.functions.dates import lasts_until, month_label, month_of, window_start
 from ritornello.functions.numbers import or_zero
 from ritornello.functions.sketches import distinct_sketch, merged_count, quantiles
-from ritornello.operators.joins import catalog, lookup_join, union_all
+from ritornello.operators.joins import HotKeys, lookup_join, union_all
 from ritornello.operators.retention import activity_signals
+from ritornello.operators.sizing import catalog
 from ritornello.operators.terms import coverage_spells, date_spine
 from ritornello.params import RiskRules
 from ritornello.sources.tables import Tables
@@ -28,15 +29,29 @@ def listening_totals(activity: DataFrame) -> DataFrame:
     )
 
 
+def daily_listening(activity: DataFrame) -> DataFrame:
+    """`minutes` and `activity_rows` per customer and day, partitioned by customer for a following window or join.
+
+    Days seldom repeat, so only the rows of hot customers are worth a shuffle of their own to add them up first.
+    """
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("minutes", "activity_rows")]
+        return parts.groupBy("customer_id", "activity_date").agg(*totals)
+
+    rows = activity.select("customer_id", "activity_date", "minutes", F.lit(1).alias("activity_rows"))
+    if hot := HotKeys.sampled_from(activity, ["customer_id"]):
+        rows = union_all([rows.where(~hot.is_hot()), add_up(rows.where(hot.is_hot()))])
+    return add_up(rows.repartition("customer_id"))
+
+
 def listening_trend(activity: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
     """On each day that a customer has a row, their mean over the risk lookback and over the equally long time before.
 
     `turned_low` marks the days on which the first is below the low-activity threshold and the second isn't. Rows are
     reduced to days first, so a customer's window is bounded by the calendar.
     """
-    days = activity.groupBy("customer_id", "activity_date").agg(
-        F.sum("minutes").alias("minutes"), F.count("*").alias("activity_rows")
-    )
+    days = daily_listening(activity)
     by_day = Window.partitionBy("customer_id").orderBy("day_no")
 
     def mean(last: int) -> Column:
@@ -65,11 +80,8 @@ def daily_engagement(t: Tables, as_of: date, days: int = 180) -> DataFrame:
         F.struct(F.col("spell_start").alias("report_date"), F.lit(1).alias("change")),
         F.struct(F.date_add("spell_end", 1).alias("report_date"), F.lit(-1).alias("change")),
     )
-    listening = (
-        t.activity.where((F.col("minutes") > 0) & F.col("activity_date").between(first, as_of))
-        .groupBy(F.col("customer_id").alias("listener_id"), F.col("activity_date").alias("report_date"))
-        .agg(F.sum("minutes").alias("minutes"))
-    )
+    heard = daily_listening(t.activity.where((F.col("minutes") > 0) & F.col("activity_date").between(first, as_of)))
+    listening = heard.withColumnsRenamed({"customer_id": "listener_id", "activity_date": "report_date"})
     covered = F.expr("listener_id = customer_id AND report_date BETWEEN spell_start AND spell_end")
     entries = union_all(
         [

@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritornello.operators.joins import HotKeys, shuffle_partitions
+from ritornello.operators.joins import HotKeys
+from ritornello.operators.sizing import shuffle_partitions
 from ritornello.sources.files import materialize
 
 _SLICE, _POSITION = "_slice", "_position"

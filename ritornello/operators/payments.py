@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ritornello.functions.dates import last_closed_day, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_mean
 from ritornello.operators.billing import revenue_split
-from ritornello.operators.joins import catalog, lookup_join
+from ritornello.operators.joins import lookup_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines
 from ritornello.operators.segments import segment_subscriptions
+from ritornello.operators.sizing import catalog
 from ritornello.params import BillingRules
 from ritornello.schema import FAILED, REFUNDED, SUCCEEDED
 from ritornello.sources.tables import Tables

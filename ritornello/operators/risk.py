@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.metrics import accuracy, class_scores
 from ritornello.functions.numbers import money_total, or_zero, ratio_or_zero, rounded_mean
-from ritornello.operators.joins import catalog
 from ritornello.operators.listening import listening_totals
 from ritornello.operators.payments import customer_failures, subscription_mrr
 from ritornello.operators.segments import filter_segment
+from ritornello.operators.sizing import catalog
 from ritornello.operators.terms import covering_subscription, current_subscription, with_churned
 from ritornello.params import RiskLabels, RiskRules, Segment
 from ritornello.sources.tables import Tables

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ritornello.functions.dates import covers, midnight
 from ritornello.functions.numbers import or_zero, percent, whole_quotient
 from ritornello.operators.graph import connected_components
-from ritornello.operators.joins import catalog, lookup_join, union_all
+from ritornello.operators.joins import lookup_join, union_all
 from ritornello.operators.ordering import MAX, SUM, Timelines, last_per
+from ritornello.operators.sizing import catalog
 from ritornello.operators.terms import TERM_ORDER
 from ritornello.sources.files import materialize
 from ritornello.sources.tables import Tables

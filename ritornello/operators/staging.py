@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ritornello.functions.numbers import whole_quotient
 from ritornello.functions.payloads import has_value, json_object, typed_value
 from ritornello.operators import constraints
-from ritornello.operators.joins import over_all_cores
 from ritornello.operators.ordering import first_per
+from ritornello.operators.sizing import over_all_cores
 from ritornello.schema import ACTIVITY_STAGE, Field
 from ritornello.sources.tables import Tables, default_value
 

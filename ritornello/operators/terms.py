@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import ascending, covers, lasts_until, month_of, window_start
 from ritornello.functions.numbers import or_zero
-from ritornello.operators.joins import lookup_join, over_all_cores
+from ritornello.operators.joins import lookup_join
 from ritornello.operators.ordering import MAX, Timelines, first_per, last_per
+from ritornello.operators.sizing import over_all_cores
 from ritornello.schema import ACTIVE, CANCELLED
 from ritornello.sources.tables import Tables
 

@@ -107,5 +107,5 @@ def forecast_churn(
     t: Tables, train_at: date, predict_at: date, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Learn at one cutoff who leaves within 30 days, and give the subscribers of a later one their chance of it."""
-    model = train_churn_model(forecast_examples(t, train_at), "churned", "customer_id", settings)
+    model = train_churn_model(materialize(forecast_examples(t, train_at)), "churned", "customer_id", settings)
     return predict_churn(model, forecast_examples(t, predict_at))

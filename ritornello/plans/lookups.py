@@ -36,6 +36,10 @@ class LookupCopies:
         rows = laid_out_table(self._spark, self._root, self._layouts[name]).read()
         return (rows if where is None else rows.where(where)).select(*self._layouts[name].spec.columns)
 
+    def in_place_of(self, t: Tables) -> Tables:
+        """The tables with the copies swapped in. A report's own filters then skip files by their statistics."""
+        return t.replace(**{name: self.table(name) for name in self._layouts})
+
     def customers_by_market(self, market_id: int, first: date, last: date) -> DataFrame:
         """The market's customers who signed up on these days or between them."""
         return self.table("customers", (F.col("market_id") == market_id) & F.col("signup_date").between(first, last))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritornello.operators.ordering import assign_ids
+from ritornello.operators.ordering import assign_ids, next_id
 from ritornello.operators.risk import by_urgency, risk_report
 from ritornello.params import RiskLabels, RiskRules, Segment
 from ritornello.schema import RISK_HISTORY
@@ -42,10 +42,9 @@ def append_risk_history(
 
     `run_ts` is a UTC time, by default now. `label` names the load, so that a job can later tell that it was saved.
     """
-    last_id, last_run = history.read().agg(F.max("report_id"), F.max("run_no")).first()
     run_ts = run_ts or datetime.now(UTC)
-    numbered = assign_ids(report, "report_id", ["customer_id"], (last_id or 0) + 1)
-    run = {"run_no": (last_run or 0) + 1, "run_ts": run_ts.replace(tzinfo=None).isoformat(), "as_of": as_of}
+    numbered = assign_ids(report, "report_id", ["customer_id"], next_id(history.read(), "report_id"))
+    run = {"run_no": len(history.loads()) + 1, "run_ts": run_ts.replace(tzinfo=None).isoformat(), "as_of": as_of}
     stamped = numbered.withColumns({name: F.lit(value) for name, value in run.items()})
     history.append(conform(stamped, RISK_HISTORY), label)
     return numbered.drop("report_id")

@@ -1,6 +1,7 @@
 """The set of input tables, read under their declared schemas."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,15 @@ class Tables:
 def load_tables(spark: SparkSession, *roots: str) -> Tables:
     """The tables in one or more folders, each from the first folder that has it.
 
-    A table is either an export `NAME.parquet`, a file or a folder of files, or a table `NAME` that a load stored.
+    A table is `NAME` as the loads stored it, or else the export `NAME.parquet`, a file or a folder of files.
     """
 
     def open_table(name: str) -> DataFrame:
         for root in roots:
-            if find(spark, root, f"{name}.parquet"):
-                return read_export(spark, root, SPECS[name])
             if StoredTable(spark, f"{root}/{name}").exists():
                 return warehouse_table(spark, root, SPECS[name]).read()
+            with suppress(FileNotFoundError):
+                return read_export(spark, root, SPECS[name])
         raise FileNotFoundError(f"there is neither {name}.parquet nor a stored table {name} in {' or '.join(roots)}")
 
     return Tables(open_table)
@@ -79,6 +80,8 @@ def warehouse_table(spark: SparkSession, root: str, spec: TableSpec, extra: str
 def read_export(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """Read a table's export in its declared columns and types. A missing column is an error, not a column of nulls."""
     path = f"{root}/{spec.name}.parquet"
+    if not find(spark, root, f"{spec.name}.parquet"):
+        raise FileNotFoundError(f"there is no export {path}")
     rows = spark.read.schema(spec.ddl).parquet(escape_glob(path)).select(*spec.columns)
     in_files = stored_columns(rows)
     if in_files is not None and not set(spec.columns) <= set(in_files):

@@ -51,7 +51,7 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         rows = self.stored.read()
-        return self._merge(rows) if self._merge and len(self.stored.loads()) > 1 else rows
+        return self._merge(rows) if self._merge and len(self.stored.live_loads()) > 1 else rows
 
 
 @dataclass(frozen=True)

@@ -31,6 +31,13 @@ def test_an_option_that_the_query_lacks_is_refused():
         keywords("device_share", "in", "--market-id=4")
 
 
+def test_missing_input_and_wrong_values_end_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="error: there is no export .*payments.parquet"):
+        cli.main(["stream_daily_revenue", str(tmp_path)])
+    with pytest.raises(SystemExit, match="error: low_minutes can't be negative"):
+        cli.main(["risk_flags", str(tmp_path), "--low-minutes=-5"])
+
+
 def test_a_result_is_printed_or_exported(spark, awkward_dir, tmp_path, capsys):
     cli.main(["retention_matrix", awkward_dir, "--market-id=4", "--horizon=2"])
     printed = capsys.readouterr().out

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ritornello.operators.graph import connected_components
-from ritornello.operators.joins import catalog, lookup_join
+from ritornello.operators.joins import lookup_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines, assign_ids, next_id
+from ritornello.operators.sizing import catalog
 from ritornello.sources.files import materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
 

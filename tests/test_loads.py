@@ -180,6 +180,13 @@ def test_a_saved_report_is_in_the_history_in_full_and_an_unsaved_one_is_not(spar
     assert_same_rows(history.read().where("run_ts <> '2026-06-19 03:00:00'").collect(), first_run)
 
 
+def test_a_run_without_findings_still_counts_as_a_run(spark, t, out_dir):
+    history = risk_history.history_table(spark, out_dir)
+    for segment in (Segment(market_id=404), Segment()):
+        risk_history.run_risk_report(t, CUTOFF, segment=segment, history=history)
+    assert set(rows_of(history.read(), "run_no")) == {(2,)}
+
+
 def test_the_history_can_be_audited_like_any_table(spark, t, out_dir):
     history = risk_history.history_table(spark, out_dir)
     for _ in range(2):
@@ -217,6 +224,7 @@ def test_lookup_copies_hold_every_row_and_let_each_lookup_skip_data(spark, t, aw
         assert_same_rows(copies.table(name).collect(), awkward[name])
     usual = lookups.usual_lookups(copies, CUTOFF, market_id=5)
     assert_matches_sql(lookups.summarize_lookups(usual), loads_sql.QUERY_LAYOUT_WRITE, awkward_dir)
+    assert_matches_sql(risk_report(copies.in_place_of(t), CUTOFF), risk_sql.RISK_REPORT_SAVED, awkward_dir)
     by_statistics = {"customers_by_market", "customers_by_email", "subscriptions_covering"}
     for name, rows in usual.items():
         scan = plan_of(rows).rpartition("FileScan")[2]

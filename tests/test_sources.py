@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from ritornello import load_tables, schema
 from ritornello.sources.files import materialize, shared_folder
 from ritornello.sources.store import StoredTable
-from ritornello.sources.tables import SchemaError, conform
-from tests.building import arrow_table
+from ritornello.sources.tables import SchemaError, conform, warehouse_table
+from tests.building import arrow_table, frame, write_exports
 from tests.comparing import rows_of
 
+MARKETS = [(1, "Aurelia", "AU", "AUR"), (2, "Borduña", "BO", "BOR")]
+
 
 def ids(table: StoredTable) -> list[int]:
     return sorted(row.id for row in table.read().collect())
@@ -59,6 +61,17 @@ def test_exports_are_read_in_their_declared_columns_and_types(spark, tmp_path):
     assert rows_of(methods) == [(1, "Card", True)]
 
 
+def test_an_export_may_be_partitioned_by_one_of_its_columns(spark, tmp_path):
+    frame(spark, "markets", MARKETS).write.partitionBy("market_id").parquet(f"{tmp_path}/markets.parquet")
+    assert sorted(rows_of(load_tables(spark, str(tmp_path)).markets)) == MARKETS
+
+
+def test_a_stored_table_goes_before_the_export_it_began_as(spark, tmp_path):
+    root = write_exports(tmp_path, {"markets": MARKETS[:1]})
+    warehouse_table(spark, root, schema.MARKETS).start_from(frame(spark, "markets", MARKETS))
+    assert sorted(rows_of(load_tables(spark, root).markets)) == MARKETS
+
+
 def test_a_missing_column_or_table_is_an_error(spark, tmp_path):
     pq.write_table(arrow_table("markets", []).drop_columns("currency"), tmp_path / "markets.parquet")
     t = load_tables(spark, str(tmp_path))
