@@ -203,7 +203,7 @@ def _state_moves(subscriptions: DataFrame, last_month: date, past_months: int) -
     last = F.lit(last_month)
     terms = subscriptions.where(F.col("start_date") <= last).select("customer_id", *TERM_ORDER, "end_date", "plan_id")
     # Every month from a term's start on gives its customer a state, whether or not the term still covers it.
-    months = month_range(F.add_months(last, -past_months), last)
+    months = F.array([F.add_months(last, -back) for back in range(past_months + 1)])
     return (
         _month_spans(terms, ["customer_id"])
         .withColumn("month", F.explode(months))
@@ -251,6 +251,7 @@ def _presence(
     whose values a customer is followed separately.
     """
     holder = ["customer_id", *within]
+    # A term's start month is always in the calendar, so the months it touches are a slice from there.
     months_touched = F.greatest(F.coalesce(month_diff("start_date", "end_date") + 1, F.size("calendar")), F.lit(0))
     touched = F.slice("calendar", F.array_position("calendar", month_of("start_date")), months_touched)
     return (

@@ -120,7 +120,8 @@ def session_daily_minutes(t: Tables) -> DataFrame:
     reported = t.activity.groupBy("customer_id", F.col("activity_date").alias("session_date")).agg(
         F.sum("minutes").alias("reported_minutes")
     )
-    return observed.join(reported, ["customer_id", "session_date"], "left")
+    # Both sides are already partitioned by these keys, so a broadcast could only add work.
+    return observed.join(reported.hint("merge"), ["customer_id", "session_date"], "left")
 
 
 def session_entitlement_audit(t: Tables) -> DataFrame:

@@ -23,7 +23,8 @@ from ritornello.sources.tables import load_tables
 class _Step:
     report: str
     table: StoredTable
-    run: Callable[[], object]
+    run: Callable[[], None]
+    stored_result: Callable[[], DataFrame]
 
 
 def refresh(
@@ -34,11 +35,11 @@ def refresh(
     segment: Segment = Segment(),
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Run the reports in order, each into its own table under `out_dir`, and count the rows that those then hold.
+    """Run the reports in order, each into its own table under `out_dir`, and count the rows of each result.
 
     Each step's load is labelled with the cutoff and the segment, and a step whose label is there is skipped. So calling
     this again after a failure, or after `stop_after` steps, finishes the run and saves no risk report twice. Findings
-    of the audit stop nothing.
+    of the audit stop nothing. The result of saving the risk report is the whole history.
     """
     label = run_label(as_of, segment)
     steps = _steps(spark, data_dir, out_dir, as_of, segment)[:stop_after]
@@ -46,7 +47,7 @@ def refresh(
         if not step.table.has(label):
             step.run()
     return union_all(
-        step.table.read().agg(
+        step.stored_result().agg(
             F.lit(step_no).alias("step_no"), F.lit(step.report).alias("report"), F.count("*").alias("row_count")
         )
         for step_no, step in enumerate(steps, 1)
@@ -64,7 +65,7 @@ def _steps(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, segmen
 
     def replacing(report: str, compute: Callable[[], DataFrame]) -> _Step:
         table = StoredTable(spark, f"{out_dir}/{report}")
-        return _Step(report, table, lambda: table.replace(compute(), label))
+        return _Step(report, table, lambda: table.replace(compute(), label), lambda: table.read_labelled(label))
 
     def save_risk_report() -> None:
         append_risk_history(risk_report(t, as_of, segment=segment), history, as_of, label=label)
@@ -75,6 +76,6 @@ def _steps(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, segmen
         replacing("customer_churn", lambda: customer_churn(t, segment)),
         replacing("mrr_churn", lambda: mrr_churn(t, segment)),
         replacing("cohort_ltv", lambda: cohort_ltv(t, segment)),
-        _Step("risk_report_saved", history, save_risk_report),
+        _Step("risk_report_saved", history, save_risk_report, history.read),
         replacing("risk_summary", lambda: risk_summary(history.read_labelled(label))),
     ]

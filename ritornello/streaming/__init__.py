@@ -3,4 +3,7 @@
 Payments are booked weeks late and listening is loaded months late, and all of it must count, so no job has a watermark.
 Without one, Spark could never drop state. Whatever grows with the customers is therefore kept in stored tables, not in
 the executors' state store, and each micro-batch adds its own part with the batch operators.
+
+A job that leaves rows out by a cutoff names its table after it. Another cutoff then starts afresh and can't mix with
+totals that were kept for the first.
 """

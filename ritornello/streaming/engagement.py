@@ -57,7 +57,7 @@ def keep_active_months(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     t = load_tables(spark, data_dir)
     table = RunningTable(
         spark,
-        f"{out_dir}/active_months",
+        f"{out_dir}/active_months/before-{as_of:%Y-%m}",
         "customer_id bigint, month string, paid boolean, listened boolean",
         merge=lambda parts: parts.groupBy("customer_id", "month").agg(
             F.bool_or("paid").alias("paid"), F.bool_or("listened").alias("listened")
@@ -80,17 +80,18 @@ def keep_risk_scores(
     adds to the totals and scores only the customers it mentions.
     """
     t = load_tables(spark, data_dir)
+    lookbacks = f"{as_of}-{rules.activity_days}d-{rules.failed_days}d"
     subscribers = materialize(scored_subscribers(t, as_of).select("customer_id", "start_date", "end_date", "plan_name"))
     totals = RunningTable(
         spark,
-        f"{out_dir}/risk_measures",
+        f"{out_dir}/risk_measures/{lookbacks}",
         ", ".join(f"{name} bigint" for name in ("customer_id", *_MEASURES)),
         merge=_add_up_measures,
     )
     # A customer's newest score is the one that rests on the most events.
     scores = RunningTable(
         spark,
-        f"{out_dir}/risk_scores",
+        f"{out_dir}/risk_scores/{lookbacks}",
         "customer_id bigint, events bigint, avg_minutes double, failed_payments bigint, risk_score int",
         merge=lambda versions: last_per(versions, ["customer_id"], ["events"]),
     )

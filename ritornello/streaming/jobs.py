@@ -1,6 +1,6 @@
 """What all the streams share: the file source, the table that takes micro-batches, and the running job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,19 @@ class RunningTable:
     """A stored table that gains one load per micro-batch, exactly once.
 
     Loads may speak of the same key. `merge` combines their rows into one per key, and gives the same result in any
-    order and grouping. So a batch costs what it holds, and readers pay for merging until the next compaction.
+    order and grouping. So a batch costs what it holds, and readers pay for merging until the next compaction. A table
+    without `merge` is a log. It is never rewritten, and its loads stay in time order for readers to skip.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        self.stored = StoredTable(spark, path, schema)
+        self.stored = StoredTable(spark, path, schema, partition_by)
         self._merge = merge
 
     def add(self, batch_id: int, rows: DataFrame) -> bool:
@@ -41,7 +47,7 @@ class RunningTable:
         if self.stored.has(_label(batch_id)):
             return False
         # Compacting before and not after keeps the only batch that can be replayed, the last, among the live loads.
-        if len(self.stored.live_loads()) >= LOADS_BEFORE_COMPACTION:
+        if self._merge and len(self.stored.live_loads()) >= LOADS_BEFORE_COMPACTION:
             self.stored.replace(self.read())
         self.stored.append(rows, _label(batch_id))
         return True

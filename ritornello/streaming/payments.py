@@ -51,7 +51,7 @@ def keep_failed_payments(
     subscriptions = load_tables(spark, data_dir).subscriptions
     table = RunningTable(
         spark,
-        f"{out_dir}/failed_payments",
+        f"{out_dir}/failed_payments/{as_of}-{rules.failed_days}d",
         "customer_id bigint, failed_payments bigint, first_failed date, last_failed date",
         merge=add_up_failures,
     )

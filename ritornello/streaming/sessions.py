@@ -52,6 +52,7 @@ def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str,
         f"{out_dir}/session_times",
         "session_id bigint, subscription_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "is_active boolean",
+        partition_by=["is_active"],
     )
     alerts = RunningTable(
         spark,
@@ -67,7 +68,9 @@ def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str,
         alerts.add(batch_id, _alerts_affected_by(seen.added_by(batch_id), seen.read(), limits))
 
     stream = read_stream(spark, data_dir, SESSIONS, pace).where(takes_time())
-    return start(stream.drop("customer_id", "ip_address", "device"), store, alerts, pace)
+    # With the sessions that never ended in files of their own, a batch skips all other old files by their last end.
+    times = stream.drop("customer_id", "ip_address", "device").withColumn("is_active", F.col("ended_at").isNull())
+    return start(times, store, alerts, pace)
 
 
 def _visits(sessions: DataFrame, earlier_visits: DataFrame) -> DataFrame:

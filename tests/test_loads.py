@@ -214,6 +214,7 @@ def test_a_refresh_resumes_after_a_failure_without_repeating_steps(spark, awkwar
     loads.full_refresh(spark, awkward_dir, out_dir=out_dir, segment=Segment(market_id=4))
     assert set(rows_of(summary.read(), "country")) == {("Borduña",)}
     assert_matches_sql(summary.read_labelled(refresh.run_label(CUTOFF, Segment())), risk_sql.RISK_SUMMARY, awkward_dir)
+    assert_same_rows(loads.full_refresh(spark, awkward_dir, out_dir=out_dir).collect()[:5], resumed.collect()[:5])
 
 
 def test_lookup_copies_hold_every_row_and_let_each_lookup_skip_data(spark, t, awkward, awkward_dir, out_dir):

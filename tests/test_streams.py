@@ -1,6 +1,7 @@
 """The streams reach the same tables in any order of arrival, and across stops, crashes and compactions."""
 
 import time
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from ritornello.streaming.engagement import stage_quarantine
 from ritornello.streaming.jobs import Pace, RunningTable
 from ritornello.streaming.payments import keep_daily_revenue
 from tests.building import write_exports
-from tests.comparing import assert_matches_sql, statement_of
+from tests.comparing import assert_matches_sql, rows_of, statement_of
 
 STREAMED_TABLES = {
     streams.stream_activity_load: ["activity_stage"],
@@ -71,6 +72,27 @@ def test_rejected_staged_rows_are_quarantined_with_their_reason(spark, awkward_d
     assert_matches_sql(stage_quarantine(spark, str(tmp_path)).read(), expected, awkward_dir)
 
 
+def test_another_cutoff_does_not_resume_the_first_ones_totals(spark, awkward_dir, tmp_path):
+    streams.stream_failed_payments(spark, awkward_dir, out_dir=str(tmp_path), as_of=date(2025, 1, 1))
+    failures = streams.stream_failed_payments(spark, awkward_dir, out_dir=str(tmp_path))
+    assert_matches_sql(failures, streams_sql.STREAM_FAILED_PAYMENTS, awkward_dir)
+
+
+def test_a_late_session_raises_alerts_for_those_that_started_during_it(spark, tmp_path):
+    def session(session_id: int, start: int, end: int) -> tuple:
+        return session_id, 1, 1, datetime(2026, 6, 1, start), datetime(2026, 6, 1, end), None, None, False
+
+    def alerts_after(part: str, *sessions: tuple) -> list[tuple]:
+        write_exports(tmp_path, {"sessions": sessions}, part)
+        alerts = streams.stream_session_limit_alerts(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+        return sorted(rows_of(alerts, "session_id", "running"))
+
+    term = (1, 1, 1, date(2026, 1, 1), None, "active")
+    write_exports(tmp_path, {"service_plans": [(1, "Solo", 0, 1)], "subscriptions": [term]})
+    assert alerts_after("on time", session(1, 1, 3), session(2, 2, 6), session(3, 7, 8), session(4, 9, 10)) == [(2, 2)]
+    assert alerts_after("late", session(5, 5, 9)) == [(2, 2), (3, 2), (5, 2)]
+
+
 def test_a_stream_with_an_interval_keeps_taking_up_new_files(spark, awkward, awkward_dir, tmp_path):
     payments = awkward["payments"]
     data_dir = write_exports(tmp_path / "in", {"payments": payments[:100]})
