@@ -27,7 +27,10 @@ def train_churn_model(
     The trees draw their rows per partition, so the examples are arranged by key: the same rows and the same number of
     shuffle partitions give the same model.
     """
-    partitions = max(_FEWEST_PARTITIONS, examples.count() // _ROWS_PER_PARTITION)
+    rows = examples.count()
+    if rows == 0:
+        raise ValueError("there are no examples to train on")
+    partitions = max(_FEWEST_PARTITIONS, rows // _ROWS_PER_PARTITION)
     arranged = (
         examples.repartition(min(partitions, shuffle_partitions(examples.sparkSession)), key)
         .sortWithinPartitions(key)

@@ -9,7 +9,7 @@ from ritornello.functions.dates import lasts_until, month_label, month_of, windo
 from ritornello.functions.numbers import or_zero
 from ritornello.functions.sketches import distinct_sketch, merged_count, quantiles
 from ritornello.operators.joins import HotKeys, lookup_join, union_all
-from ritornello.operators.retention import activity_signals
+from ritornello.operators.retention import active_month_sets
 from ritornello.operators.sizing import catalog
 from ritornello.operators.terms import coverage_spells, date_spine
 from ritornello.params import RiskRules
@@ -125,9 +125,10 @@ def approx_rolling_listeners(
 
 def approx_active_customers(t: Tables, as_of: date) -> DataFrame:
     """Estimated customers who paid or listened in each month, quarter and year, per market and (null) overall."""
-    months = activity_signals(t, as_of).select("customer_id", "month").distinct()
     sketches = (
-        months.join(t.customers, "customer_id")
+        active_month_sets(t, as_of)
+        .join(t.customers, "customer_id")
+        .withColumn("month", F.explode("months"))
         .groupBy("market_id", "month")
         .agg(distinct_sketch("customer_id").alias("customers"))
     )

@@ -55,6 +55,11 @@ def active_months(t: Tables, as_of: date) -> DataFrame:
     return marked.withColumn("month", month_label("month"))
 
 
+def active_month_sets(t: Tables, as_of: date) -> DataFrame:
+    """One row per customer with the set of their active `months`, which the calendar bounds."""
+    return activity_signals(t, as_of).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+
+
 def cohort_activity(t: Tables, as_of: date, segment: Segment = Segment()) -> DataFrame:
     """Active customers per cohort and month since its start. Activity before the cohort month counts as month 0."""
     offsets = F.transform("months", lambda month: F.greatest(month_diff("cohort", month), F.lit(0)))
@@ -115,9 +120,8 @@ def retention_by_segment(t: Tables, as_of: date, horizon: int = 6) -> DataFrame:
 
 
 def _members_with_months(t: Tables, as_of: date, segment: Segment) -> DataFrame:
-    """Cohort members with the set of their active `months`, which the calendar bounds; null if never active."""
-    months = activity_signals(t, as_of).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
-    return cohort_members(t, as_of, segment).join(months, "customer_id", "left")
+    """Cohort members with their active `months`; null if they were never active."""
+    return cohort_members(t, as_of, segment).join(active_month_sets(t, as_of), "customer_id", "left")
 
 
 def _retained(horizon: int) -> list[Column]:

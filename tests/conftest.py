@@ -9,6 +9,15 @@ from ritornello.operators.joins import HOT_KEY_ROWS
 from tests.awkward import awkward_rows
 from tests.building import write_exports
 
+# These make small tables take the paths of large ones: no broadcasts, hot keys, and partitions that stay apart.
+# The time zone is one with daylight saving, which no result may depend on.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+    HOT_KEY_ROWS: "15",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -43,20 +52,20 @@ def awkward_dir(awkward, tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A second session that always has the `LARGE_TABLE_SETTINGS`."""
+    session = spark.newSession()
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, hot keys, and partitions that stay apart.
-
-    The time zone is one with daylight saving, which no result may depend on.
-    """
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/New_York",
-        HOT_KEY_ROWS: "15",
-    }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+    """Give the main session the `LARGE_TABLE_SETTINGS` for one test."""
+    before = {name: spark.conf.get(name, None) for name in LARGE_TABLE_SETTINGS}
+    for name, value in LARGE_TABLE_SETTINGS.items():
         spark.conf.set(name, value)
     yield
     for name, value in before.items():

@@ -1,6 +1,7 @@
 """Every query whose result can be stated exactly gives the same columns, types and rows as its plain SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,15 +17,27 @@ UNSCALABLE = {
 }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    query = COMMANDS[name]
-    assert_matches_sql(query(spark, sample_dir), statement_of(query), sample_dir)
+def compare(query, spark, data_dir: str) -> None:
+    result = query(spark, data_dir)
+    plan = plan_of(result)
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
+    assert_matches_sql(result, statement_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, large_spark, sample_dir, awkward_dir):
+    """The selected comparisons as futures. Several run at a time, since one on small tables leaves most cores idle."""
+    inputs = {"sample": (spark, sample_dir), "awkward": (large_spark, awkward_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, COMMANDS[case["name"]], *inputs[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, awkward_dir, as_if_large, name):
-    query = COMMANDS[name]
-    result = query(spark, awkward_dir)
-    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan_of(result))] == []
-    assert_matches_sql(result, statement_of(query), awkward_dir)
+def test_a_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

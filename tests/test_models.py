@@ -1,6 +1,7 @@
 """Splits and metrics are checked exactly, and the forests by what they achieve on rows they haven't seen."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from fractions import Fraction
 from pathlib import Path
 
@@ -104,6 +105,11 @@ def test_a_forest_that_has_seen_one_class_predicts_it(spark):
     assert set(rows_of(forest.feature_importances(spark, model), "importance")) == {(0.0,)}
 
 
+def test_a_cutoff_before_the_first_subscription_has_nothing_to_learn_from(spark, awkward_dir):
+    with pytest.raises(ValueError, match="no examples"):
+        models.churn_forecast(spark, awkward_dir, train_at=date(1999, 1, 1))
+
+
 def test_held_out_rows_are_not_trained_on(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(churn_model, "train_churn_model", lambda examples, *_: set(rows_of(examples, "split")))
     assert churn_model.train_with_holdout(load_tables(spark, awkward_dir), CUTOFF).model == {("train",)}
