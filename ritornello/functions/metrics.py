@@ -1,10 +1,17 @@
 """The quality of a yes-or-no prediction, from its true and false positives and negatives; 0 where undefined."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import ratio_or_zero
 
 
+def confusion_counts(said: Column, was: Column) -> list[Column]:
+    """Aggregates `tp`, `fp`, `fn` and `tn` over what was predicted and what came true."""
+    cells = {"tp": said & was, "fp": said & ~was, "fn": ~said & was, "tn": ~said & ~was}
+    return [F.count_if(cell).alias(name) for name, cell in cells.items()]
+
+
 def class_scores(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
     """`precision`, `recall` and `f1` of the positive class."""
     return {

@@ -4,7 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ritornello.functions.metrics import accuracy, class_scores
+from ritornello.functions.metrics import accuracy, class_scores, confusion_counts
 from ritornello.functions.numbers import ratio_or_zero
 
 # The labels of the report's four rows.
@@ -13,9 +13,7 @@ RETAINED, CHURNED, MACRO, WEIGHTED = "Retenido (0)", "Fugado (1)", "macro avg",
 
 def confusion_matrix(predictions: DataFrame, label: str) -> DataFrame:
     """One row with the true and false positives and negatives of column `prediction`: `tp`, `fp`, `fn` and `tn`."""
-    said, was = F.col("prediction") == 1, F.col(label) == 1
-    cells = {"tp": said & was, "fp": said & ~was, "fn": ~said & was, "tn": ~said & ~was}
-    return predictions.agg(*(F.count_if(cell).alias(name) for name, cell in cells.items()))
+    return predictions.agg(*confusion_counts(F.col("prediction") == 1, F.col(label) == 1))
 
 
 def classification_metrics(predictions: DataFrame, label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ritornello.functions.metrics import accuracy, class_scores
+from ritornello.functions.metrics import accuracy, class_scores, confusion_counts
 from ritornello.functions.numbers import money_total, or_zero, ratio_or_zero, rounded_mean
 from ritornello.operators.listening import listening_totals
 from ritornello.operators.payments import customer_failures, subscription_mrr
@@ -166,12 +166,9 @@ def risk_rule_backtest(t: Tables, as_of: date, rules: RiskRules = RiskRules(), h
     """For each minimum score, how well it foretold at a past cutoff who would be gone `horizon_days` later."""
     scores = risk_scores(t, as_of, rules, point_in_time=True)
     outcomes = with_churned(scores, t.subscriptions, as_of + timedelta(days=horizon_days))
-    churned = F.col("churned") == 1
 
     def confusion(min_score: int) -> Column:
-        warned = F.col("risk_score") >= min_score
-        cells = {"tp": warned & churned, "fp": warned & ~churned, "fn": ~warned & churned, "tn": ~warned & ~churned}
-        counts = [F.count_if(cell).alias(name) for name, cell in cells.items()]
+        counts = confusion_counts(F.col("risk_score") >= min_score, F.col("churned") == 1)
         return F.struct(F.lit(min_score).alias("min_score"), *counts)
 
     thresholds = outcomes.agg(F.array([confusion(score) for score in range(1, len(FLAGS) + 1)]).alias("thresholds"))
