@@ -4,28 +4,33 @@ Shared accounts, firms and carrier addresses do that here. Adaptive execution sp
 come straight from a shuffle, which an aggregated side doesn't, so hot keys are found and salted explicitly.
 """
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ritornello.operators.sizing import fits_broadcast, input_bytes, shuffle_partitions
+from ritornello.operators.sizing import fits_broadcast, input_bytes, literal_rows, shuffle_partitions
 
 HOT_KEY_ROWS = "spark.ritornello.hotKeyRows"
 """Session setting: a key with about this many rows or more is spread over several tasks."""
 
+LANES = "_lanes"
+
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# A key beyond the hottest thousand holds less than a thousandth of the rows, and takes the ordinary way.
-_MOST_HOT_KEYS = 1000
-
 # Lanes fall on partitions by their hash. Several small ones per partition even out where one large one wouldn't.
 _LANES_PER_PARTITION = 16
 
+# The list of hot keys is broadcast, so it needs a bound. One that grows with the partitions leaves out no key that
+# matters: a key that is not among the hottest 16 per partition has less than a sixteenth of an average task's rows.
+_HOT_KEYS_PER_PARTITION, _HOT_KEYS_AT_LEAST = 16, 100_000
+
+_SAMPLED: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys | None"]] = WeakKeyDictionary()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -39,32 +44,51 @@ class HotKeys:
     They only decide how work is spread. A key that is missed, or wrongly taken for hot, gets the same result.
     """
 
-    key_hash: str
-    lanes_by_hash: Mapping[int, int]
+    keys: Sequence[str]
+    lanes_by_hash: DataFrame
+    total_lanes: int
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
-        """The hot keys that a sample of the rows shows, or None."""
+        """The hot keys that a sample of the rows shows, or None. A frame is sampled once for each set of keys."""
         spark = rows.sparkSession
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        question = (tuple(keys), hot_rows, shuffle_partitions(spark))
+        answers = _SAMPLED.setdefault(rows, {})
+        if question not in answers:
+            answers[question] = cls._sample(rows, *question)
+        return answers[question]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int, partitions: int) -> "HotKeys | None":
         if input_bytes(rows) < hot_rows:
             return None
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        key_hash = f"xxhash64({', '.join(keys)})"
-        sample = rows.select(*keys).sample(fraction, seed=0)
-        sizes = sample.groupBy(F.expr(key_hash)).agg((F.count("*") / fraction / hot_rows).alias("heat"))
-        hottest = sizes.where(F.col("heat") >= 1).orderBy(F.desc("heat")).take(_MOST_HOT_KEYS)
-        partitions = shuffle_partitions(spark)
-        lanes = {value: math.ceil(min(heat, partitions) * _LANES_PER_PARTITION) for value, heat in hottest}
-        return cls(key_hash, lanes) if lanes else None
+        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+        sizes = sample.groupBy("hash").agg((F.count("*") / fraction / hot_rows).alias("heat"))
+        hottest = (
+            sizes.where(F.col("heat") >= 1)
+            .orderBy(F.desc("heat"))
+            .select("hash", F.ceil(F.least("heat", F.lit(partitions)) * _LANES_PER_PARTITION))
+            .take(max(_HOT_KEYS_AT_LEAST, _HOT_KEYS_PER_PARTITION * partitions))
+        )
+        if not hottest:
+            return None
+        table = literal_rows(rows.sparkSession, hottest, f"_hot_hash bigint, {LANES} int")
+        return cls(keys, F.broadcast(table), sum(lanes for _, lanes in hottest))
+
+    def with_lanes(self, rows: DataFrame) -> DataFrame:
+        """Add `LANES`, the number of lanes for each row's key, which is 1 unless it is hot."""
+        marked = rows.join(self.lanes_by_hash, self._is_listed(), "left").drop("_hot_hash")
+        return marked.withColumn(LANES, F.coalesce(LANES, F.lit(1)))
 
-    def is_hot(self) -> Column:
-        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in self.lanes_by_hash)})")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and the others."""
+        hot, others = (rows.join(self.lanes_by_hash, self._is_listed(), how) for how in ("left_semi", "left_anti"))
+        return hot, others
 
-    def lanes(self) -> Column:
-        """The number of lanes for a row's key, which is 1 unless it is hot."""
-        entries = ", ".join(f"{value}L, {lanes}" for value, lanes in self.lanes_by_hash.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})[{self.key_hash}]")).otherwise(1)
+    def _is_listed(self) -> Column:
+        return F.xxhash64(*self.keys) == F.col("_hot_hash")
 
 
 def lookup_join(
@@ -76,6 +100,7 @@ def lookup_join(
     spread_by: Sequence[str],
     where: Column | None = None,
     sample_from: DataFrame | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has few rows per key and is no larger than its input.
 
@@ -84,7 +109,8 @@ def lookup_join(
     same way when a lost task is run again.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. `where` is a further condition on columns other than the keys.
-    `sample_from` names a frame with the same keys as `rows` that is cheaper to sample.
+    `sample_from` names a frame with the same keys as `rows` that is cheaper to sample. With `match_nulls`, a null key
+    equals a null key.
     """
     key_types = dict(rows.dtypes)
     lookup = lookup.withColumns({key: F.col(key).cast(key_types[key]) for key in on})
@@ -92,11 +118,14 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif hot := HotKeys.sampled_from(rows if sample_from is None else sample_from, on):
-        lanes = hot.lanes()
-        rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
-        lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        lanes = F.col(LANES)
+        rows = hot.with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int")).drop(LANES)
+        lookup = hot.with_lanes(lookup).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(LANES)
         keys.append("_lane")
 
     renamed = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()] + ([] if where is None else [where])
+    conditions = [
+        F.equal_null(key, other) if match_nulls else F.col(key) == F.col(other) for key, other in renamed.items()
+    ]
+    conditions += [] if where is None else [where]
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop("_lane", *renamed.values())

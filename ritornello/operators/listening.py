@@ -41,7 +41,8 @@ def daily_listening(activity: DataFrame) -> DataFrame:
 
     rows = activity.select("customer_id", "activity_date", "minutes", F.lit(1).alias("activity_rows"))
     if hot := HotKeys.sampled_from(activity, ["customer_id"]):
-        rows = union_all([rows.where(~hot.is_hot()), add_up(rows.where(hot.is_hot()))])
+        crowded, ordinary = hot.split(rows)
+        rows = union_all([ordinary, add_up(crowded)])
     return add_up(rows.repartition("customer_id"))
 
 

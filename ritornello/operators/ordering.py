@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritornello.operators.joins import HotKeys
+from ritornello.operators.joins import HotKeys, union_all
 from ritornello.operators.sizing import shuffle_partitions
 from ritornello.sources.files import materialize
 
@@ -74,7 +74,7 @@ class Timelines:
 
     keys: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame
+    ordinary: DataFrame | None
     sliced: DataFrame | None = None
     unplaced_slices: int = 0
     """How many slices have yet to be given a task each. The first aggregate does that, and later ones keep it."""
@@ -87,9 +87,17 @@ class Timelines:
         hot = HotKeys.sampled_from(rows if sample_from is None else sample_from, keys)
         if hot is None:
             return cls(keys, order, rows)
-        slices = min(sum(hot.lanes_by_hash.values()), shuffle_partitions(rows.sparkSession))
-        ranges = rows.where(hot.is_hot()).repartitionByRange(slices, *keys, *order)
-        return cls(keys, order, rows.where(~hot.is_hot()), _fixed_slices(ranges), slices)
+        crowded, ordinary = hot.split(rows)
+        slices = min(hot.total_lanes, shuffle_partitions(rows.sparkSession))
+        return replace(cls.in_slices(crowded, keys, order, slices), ordinary=ordinary)
+
+    @classmethod
+    def in_slices(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> "Timelines":
+        """Slice every key, for keys that are few or large by nature. The rows are computed twice, once for a sample."""
+        slices = slices or shuffle_partitions(rows.sparkSession)
+        return cls(keys, order, None, _fixed_slices(rows.repartitionByRange(slices, *keys, *order)), slices)
 
     def with_earlier(self, name: str, fold: Fold, value: Column) -> "Timelines":
         """Add the fold of the value over the key's rows before each row; null on its first row."""
@@ -99,15 +107,20 @@ class Timelines:
         """Add the fold of the value over the key's rows after each row; null on its last row."""
         return self._with_running(name, fold, value, F.desc)
 
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their place among their key's, from 0."""
+        counted = self.with_earlier(name, SUM, F.lit(1)).rows()
+        return counted.withColumn(name, F.coalesce(name, F.lit(0)))
+
     def rows(self) -> DataFrame:
-        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return union_all(part.drop(_SLICE) for part in (self.ordinary, self.sliced) if part is not None)
 
     def _with_running(self, name: str, fold: Fold, value: Column, direction: Callable[[str], Column]) -> "Timelines":
         def so_far(values: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
             window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return fold.aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        ordinary = self.ordinary.withColumn(name, so_far(value, self.keys, self.order))
+        ordinary = self.ordinary and self.ordinary.withColumn(name, so_far(value, self.keys, self.order))
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
 
@@ -115,12 +128,12 @@ class Timelines:
         totals = self.sliced.groupBy(*part).agg(fold.aggregate(value).alias("_total"))
         carried = totals.select(
             F.struct(*part).alias("_part"), so_far(F.col("_total"), self.keys, [_SLICE]).alias("_carried")
-        )
+        ).where(F.col("_carried").isNotNull())
         placed = self.sliced.repartitionById(self.unplaced_slices, _SLICE) if self.unplaced_slices else self.sliced
         sliced = (
             placed.withColumn(name, so_far(value, part, self.order))
-            # There are fewer parts than hot keys plus slices. As structs, they also match on a null key.
-            .join(F.broadcast(carried), F.struct(*part) == F.col("_part"))
+            # One key at most continues into a slice, so there is a row per slice at most. Structs match on nulls too.
+            .join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
             .withColumn(name, fold.combine(F.col("_carried"), F.col(name)))
             .drop("_part", "_carried")
         )

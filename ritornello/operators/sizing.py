@@ -1,7 +1,11 @@
 """Decisions that depend on how large an input is: whether to broadcast it, and over how many tasks to spread it."""
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _CATALOG_BYTES = 1 << 20
 _SMALLEST_TASK_BYTES = 32 << 10
@@ -33,3 +37,10 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short list as a table that is part of the plan. Unlike `createDataFrame`, it needs no Python on executors."""
+    names = StructType.fromDDL(schema).fieldNames()
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], separators=(",", ":"), default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
