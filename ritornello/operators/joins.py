@@ -29,6 +29,10 @@ _LANES_PER_PARTITION = 16
 # matters: a key that is not among the hottest 16 per partition has less than a sixteenth of an average task's rows.
 _HOT_KEYS_PER_PARTITION, _HOT_KEYS_AT_LEAST = 16, 100_000
 
+# A Bloom filter is a broadcast table of 64-bit words, in which each key sets four bits of one word. With six keys to a
+# word it lets 2% of other keys through. Beyond 30 to each word of the largest filter, it would let most through.
+_BLOOM_BITS, _BLOOM_KEYS_PER_WORD, _BLOOM_KEYS_PER_FULL_WORD, _MOST_BLOOM_WORDS = 4, 6, 30, 1 << 23
+
 _SAMPLED: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys | None"]] = WeakKeyDictionary()
 
 
@@ -129,3 +133,34 @@ def lookup_join(
     ]
     conditions += [] if where is None else [where]
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop("_lane", *renamed.values())
+
+
+def selective_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
+    """`lookup_join` for a stored lookup that few of the rows match.
+
+    Where the lookup is too large to broadcast, a Bloom filter of its keys keeps most other rows out of the shuffle.
+    """
+    if fits_broadcast(lookup) or (keys := lookup.count()) > _MOST_BLOOM_WORDS * _BLOOM_KEYS_PER_FULL_WORD:
+        return lookup_join(rows, lookup, on, how, spread_by=spread_by, where=where)
+
+    key_hash, key_types = F.xxhash64(*on), dict(rows.dtypes)
+    word = F.shiftrightunsigned(key_hash, 6 * _BLOOM_BITS) % min(keys // _BLOOM_KEYS_PER_WORD + 1, _MOST_BLOOM_WORDS)
+    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(_BLOOM_BITS))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    words = (
+        lookup.select(*(F.col(key).cast(key_types[key]) for key in on))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    likely, others = (rows.join(F.broadcast(words), may_match, side) for side in ("left_semi", "left_anti"))
+    joined = lookup_join(likely, lookup, on, how, spread_by=spread_by, where=where, sample_from=rows)
+    return joined if how in ("inner", "left_semi") else union_all([joined, others])

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ritornello.operators.graph import connected_components
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import LANES, HotKeys, lookup_join, selective_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines, assign_ids, next_id
 from ritornello.operators.sizing import catalog
 from ritornello.sources.files import materialize
@@ -33,10 +33,11 @@ def largest_share(rows) -> float:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / rows.count()
 
 
+@pytest.mark.parametrize("join", [lookup_join, selective_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_if_large, how):
+def test_a_salted_or_filtered_join_equals_a_plain_one(skewed, lookup, as_if_large, how, join):
     below = F.col("value") < F.col("limit")
-    salted = lookup_join(skewed, lookup, ["key"], how, where=below, spread_by=["id"])
+    salted = join(skewed, lookup, ["key"], how, where=below, spread_by=["id"])
     plain = skewed.join(lookup.toDF("other", "limit"), (F.col("key") == F.col("other")) & below, how).drop("other")
     assert salted.columns == plain.columns
     assert_same_rows(salted.collect(), plain.collect())
@@ -47,6 +48,13 @@ def test_a_salted_join_spreads_the_hot_keys(skewed, lookup, as_if_large):
     assert largest_share(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"])) < 0.2
 
 
+def test_thousands_of_hot_keys_are_all_spread(spark, as_if_large):
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 3000)
+    hot = HotKeys.sampled_from(rows, ["key"])
+    assert hot.with_lanes(rows).agg(F.min(LANES)).first()[0] > 1
+    assert HotKeys.sampled_from(rows, ["key"]) is hot
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark, skewed, lookup):
     large = spark.range(10**9).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"]))
