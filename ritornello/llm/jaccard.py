@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ritornello.llm.links import TILE_LINKS, tile_links, with_classes
 from ritornello.llm.texts import GOLDEN, Spans, bounds_of, chunks, expand, lists, mix, text_function
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import lookup_join, selective_join
 from ritornello.operators.ordering import first_per
 from ritornello.sources.files import materialize
 
@@ -76,11 +76,11 @@ def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules())
     affected = _classes(docs, rules).where(~is_lowest | (F.col("rows") > 1))
     verdicts = materialize(affected.select("id", F.when(is_lowest, F.col("digest")).alias("kept_digest")))
     packed = docs.select(_id(), "text", F.struct("*").alias("document"))
-    untouched = lookup_join(packed, verdicts, ["id"], "left_anti", spread_by=["text"])
+    untouched = selective_join(packed, verdicts, ["id"], "left_anti", spread_by=["text"])
     repeated = verdicts.where(F.col("kept_digest").isNotNull())
     if repeated.isEmpty():
         return untouched.select("document.*")
-    copies = lookup_join(packed, repeated, ["id"], where=_digest() == F.col("kept_digest"), spread_by=["text"])
+    copies = selective_join(packed, repeated, ["id"], where=_digest() == F.col("kept_digest"), spread_by=["text"])
     chosen = copies.groupBy("id").agg(F.min_by("document", F.col("document").cast("string")).alias("document"))
     return untouched.select("document").unionByName(chosen.select("document")).select("document.*")
 
@@ -153,14 +153,15 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with their `text`, `copies`, and the `bands` and `leaders` of those buckets."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = lookup_join(entries, buckets.where(F.col("size") > 1).drop("size"), ["bucket"], spread_by=["node"])
+    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
     members = materialize(
-        shared.groupBy("node")
+        selective_join(entries, shared, ["bucket"], spread_by=["node"])
+        .groupBy("node")
         .agg(F.collect_list(F.struct("band", "leader")).alias("buckets"))
         .join(nodes.select("node", "copies"), "node")
         .withColumnRenamed("node", "id")
     )
-    fetched = lookup_join(texts, members, ["id"], spread_by=["text"])
+    fetched = selective_join(texts, members, ["id"], spread_by=["text"])
     return first_per(fetched.withColumn("digest", _digest()), ["id"], ["digest"]).select(
         "id", "text", "copies", F.col("buckets.band").alias("bands"), F.col("buckets.leader").alias("leaders")
     )
