@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.ml.features import FEATURES
-from ritornello.operators.sizing import shuffle_partitions
 from ritornello.params import ForestSettings
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Every partition sends statistics for every node of every tree, so many small partitions cost more than they save.
-_FEWEST_PARTITIONS, _ROWS_PER_PARTITION = 8, 50_000
+# Their number and their size therefore both grow with the square root of the rows.
+_FEWEST_PARTITIONS, _ROWS_PER_SQUARED_PARTITION = 8, 400
 
 
 def train_churn_model(
@@ -24,15 +24,15 @@ def train_churn_model(
 ) -> PipelineModel:
     """Fit a forest on the examples' `FEATURES`; `key` is their unique id.
 
-    The trees draw their rows per partition, so the examples are arranged by key: the same rows and the same number of
-    shuffle partitions give the same model.
+    The trees draw their rows per partition, so the examples are arranged by their key and their number alone. The same
+    rows give the same model under any session settings.
     """
     rows = examples.count()
     if rows == 0:
         raise ValueError("there are no examples to train on")
-    partitions = max(_FEWEST_PARTITIONS, rows // _ROWS_PER_PARTITION)
+    partitions = max(_FEWEST_PARTITIONS, math.isqrt(rows // _ROWS_PER_SQUARED_PARTITION))
     arranged = (
-        examples.repartition(min(partitions, shuffle_partitions(examples.sparkSession)), key)
+        examples.repartition(partitions, key)
         .sortWithinPartitions(key)
         .select(*FEATURES, F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES))
     )

@@ -1,16 +1,17 @@
 """Repeatable random splits. They hash a row's key, so they don't depend on how the input is ordered or partitioned."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ritornello.operators.ordering import assign_ids
-
 TRAIN, TEST = "train", "test"
 
+_BUCKET_BITS = 12
+
 
 def stratified_split(
     examples: DataFrame, label: str, key: str, test_share: Fraction = Fraction(1, 5), seed: int = 42
@@ -18,17 +19,32 @@ def stratified_split(
     """Add `split`, holding out exactly the share of the rows, rounded up, and keeping each class's share of them.
 
     `sampleBy` and `randomSplit` only approach their fractions, and a window per class would run in one task per class.
-    Here all rows are numbered by class and hash, and each class gives its first ones.
+    Here each class gives its first rows in order of their hash. Counts per class and leading hash bits tell in which
+    bucket its cut lies, and only that bucket is ranked. The examples are computed three times, so store them first.
     """
     if not 0 <= test_share <= 1:
         raise ValueError("the test share lies between 0 and 1")
-    numbered = assign_ids(examples, "_rank", [label, F.xxhash64(F.lit(seed), key), key], start=0)
-    sizes = dict(sorted(numbered.groupBy(label).count().collect()))
-    held_out, first_rank = F.lit(False), 0
-    for value, quota in class_quotas(sizes, test_share).items():
-        held_out |= F.col("_rank").between(first_rank, first_rank + quota - 1)
-        first_rank += sizes[value]
-    return numbered.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN)).drop("_rank")
+    draw = F.xxhash64(F.lit(seed), key)
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
+    buckets = defaultdict(dict)
+    for value, number, size in sorted(examples.groupBy(label, bucket).count().collect()):
+        buckets[value][number] = size
+
+    in_last_bucket, place_of_cut = F.lit(False), F.lit(None)
+    quotas = class_quotas({value: sum(sizes.values()) for value, sizes in buckets.items()}, test_share)
+    for value, left in quotas.items():
+        for number, size in buckets[value].items():
+            if 0 < left <= size:
+                in_last_bucket |= (F.col(label) == value) & (bucket == number)
+                place_of_cut = F.when(F.col(label) == value, left).otherwise(place_of_cut)
+            left -= size
+    place = F.row_number().over(Window.partitionBy(label).orderBy(draw, key))
+    ranked = examples.where(in_last_bucket).select(label, draw, key, (place == place_of_cut).alias("_is_cut"))
+
+    held_out = F.lit(False)
+    for value, last_draw, last_key, _ in ranked.where("_is_cut").collect():
+        held_out |= (F.col(label) == value) & ((draw < last_draw) | (draw == last_draw) & (F.col(key) <= last_key))
+    return examples.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
 def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:

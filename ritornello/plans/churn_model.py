@@ -45,7 +45,7 @@ class Holdout:
 
 def train_with_holdout(t: Tables, as_of: date, settings: ForestSettings = ForestSettings()) -> Holdout:
     """Train on four fifths of the subscriptions, chosen at random within each class."""
-    examples = stratified_split(churn_features(t, as_of), _LABEL, _KEY, seed=settings.seed)
+    examples = stratified_split(materialize(churn_features(t, as_of)), _LABEL, _KEY, seed=settings.seed)
     return Holdout(train_churn_model(examples.where(F.col("split") == TRAIN), _LABEL, _KEY, settings), examples)
 
 

@@ -10,6 +10,7 @@ from ritornello.params import ForestSettings
 from ritornello.plans import churn_model
 from ritornello.queries.defaults import CUTOFF, MONTH_BEFORE_CUTOFF, QUARTER_BEFORE_CUTOFF, output_folder
 from ritornello.sources.files import materialize
+from ritornello.sources.files import materialize
 from ritornello.sources.store import StoredTable
 from ritornello.sources.tables import load_tables
 
@@ -22,7 +23,7 @@ def churn_features(spark: SparkSession, data_dir: str, *, as_of: date = CUTOFF)
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
     """Which of the model's examples are for training and which are held out, with exact class shares."""
     labelled = segment_subscriptions(load_tables(spark, data_dir)).select("subscription_id", features.churn_label())
-    return splitting.stratified_split(labelled, "churn", "subscription_id", seed=seed)
+    return splitting.stratified_split(materialize(labelled), "churn", "subscription_id", seed=seed)
 
 
 def churn_model_report(

@@ -115,6 +115,15 @@ def test_held_out_rows_are_not_trained_on(spark, awkward_dir, monkeypatch):
     assert churn_model.train_with_holdout(load_tables(spark, awkward_dir), CUTOFF).model == {("train",)}
 
 
+def test_the_forest_does_not_depend_on_the_shuffle_partitions(spark, awkward_dir):
+    def predictions(partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return rows_of(models.churn_predictions(session, awkward_dir, settings=SMALL_FOREST))
+
+    assert sorted(predictions(4)) == sorted(predictions(16))
+
+
 def test_the_model_beats_always_guessing_the_larger_class(spark, data_root, tmp_path):
     report = models.churn_model_report(spark, f"{data_root}/sf0.1", out_dir=str(tmp_path))
     retained, churned, _, weighted = report.collect()
