@@ -11,8 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _END = "_end_of_payload"
 
+# A payload shorter than this can neither nest deeply nor have a key that is too long for the JSON reader.
+_HARMLESS_BYTES = 1000
+
+# The syntax of JSON texts: any quoted one, and one valid character in it.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
 # The text that a value of each column type must have, whether or not it is quoted.
 _INTEGER = r"[+-]?\d+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -30,12 +38,18 @@ def json_object(payload: Column, keys: Sequence[str]) -> Column:
 
     The field of an omitted key is null; that of an explicit null holds the variant null.
     """
-    # The marker comes out as the second of two elements only if the whole payload was one value.
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":true}}]'))
+    # The marker comes out as the second of two elements only if the whole payload was one value. It holds the
+    # payload's hash, which the payload can't hold itself.
+    seal = F.sha2(payload, 256)
+    wrapped = F.concat(F.lit("["), _defused(payload), F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
     fields = ", ".join(f"{key} variant" for key in keys)
-    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_END} boolean>>", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_END} variant>>", _STRICT_JSON | _ANY_SIZE)
+
+    def sole_object(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_END].try_cast("string") == seal), F.get(values, 0))
+
     # Going through a one-element array names the parsed value, so that the payload is parsed once.
-    return F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & F.get(p, 1)[_END], F.get(p, 0)))[0]
+    return F.transform(F.array(parsed), sole_object)[0]
 
 
 def has_value(variant: Column) -> Column:
@@ -51,3 +65,14 @@ def typed_value(variant: Column, column_type: str) -> Column:
     else:
         fits = text.rlike(rf"\A{_FORMS[column_type.partition('(')[0]]}\z")
     return F.when(fits, text.try_cast(column_type))
+
+
+def _defused(payload: Column) -> Column:
+    """The payload in a form that the reader takes at any size, as valid as before and with the same usable values.
+
+    Keys are cut to a length that no column's name has, since the reader's limit on them can't be lifted. A list or an
+    object, which fits no column, leaves `[]` behind and moves to a key that is skipped without recursion.
+    """
+    short_keys = F.regexp_replace(payload, rf'("{_CHARACTER}{{128}}+){_CHARACTER}*+("\s*+:)|({_QUOTED}?)', "$1$2$3")
+    flat = F.regexp_replace(short_keys, rf'\G((?:[^":]++|{_QUOTED}|:(?!\s*+[\[{{]))*+):', '$1:[],"":')
+    return F.when(F.octet_length(payload) < _HARMLESS_BYTES, payload).otherwise(flat)

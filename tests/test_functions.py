@@ -63,6 +63,18 @@ def test_only_one_whole_object_is_a_payload(spark):
     assert rows_of(given.where(payloads.json_object(F.col("payload"), ["a"]).isNotNull())) == [(text,) for text in good]
 
 
+def test_a_payload_cannot_forge_its_end_and_may_be_of_any_size(spark):
+    # These payloads are made up, and the bad ones are deliberately corrupted.
+    deep, long = "[" * 200_000 + "]" * 200_000, 'k\\"' * 60_000
+    ignored = [f'"x": {deep}', f'"{long}": 0', f'"x": {{"{long}" : []}}', f'"x": {"9" * 5000}', f'"x": "{long}: ["']
+    good = [f'{{{other}, "a": "kept: ["}}' for other in (*ignored, '"_end_of_payload": 5')]
+    bad = ['{"a": 1},{"_end_of_payload":true}] x', f'{{"{long}\\q": 0}}', f'{{"x": {deep[:-1]}}}', f'{{"{long}']
+    given = spark.createDataFrame([(text,) for text in (*good, f'{{"a": {deep}}}', *bad)], "payload string")
+    sent = payloads.json_object(F.col("payload"), ["a"])
+    found = rows_of(given.select(sent.isNotNull(), payloads.typed_value(sent["a"], "string")))
+    assert found == [(True, "kept: [")] * len(good) + [(True, None)] + [(False, None)] * len(bad)
+
+
 @pytest.mark.parametrize(
     ("column_type", "fitting", "unfitting"),
     [
