@@ -101,12 +101,14 @@ def integrity_audit(t: Tables, as_of: date) -> DataFrame:
 
     count, none = F.count("*"), F.lit(0)
     full_price_list = t.service_plans.agg(count).scalar() * t.markets.agg(count).scalar()
+    named_subscriptions = t.sessions.groupBy("subscription_id").count()
+    unknown_subscriptions = named_subscriptions.join(t.subscriptions, "subscription_id", "left_anti")
     checks = [
         table_counts(t).select(F.lit("row_count").alias("check_name"), "table_name", F.col("row_count").alias("found")),
         check("overlapping_terms", "subscriptions", overlap_counts(t.subscriptions), or_zero(F.sum("pairs")), none),
         check("uncovered_activity", "activity", uncovered_activity(t, as_of), count, none),
         check("unknown_method", "payments", orphan_payments(t), count, none),
-        check("unknown_subscription", "sessions", orphan_sessions(t), count, none),
+        check("unknown_subscription", "sessions", unknown_subscriptions, or_zero(F.sum("count")), none),
         check("price_rows", "plan_prices", t.plan_prices, count, full_price_list),
     ]
     return union_all(checks).withColumn("passed", F.col("found") == F.col("expected"))
@@ -126,13 +128,14 @@ def _started_within(earlier: DataFrame, later: DataFrame) -> DataFrame:
     def packed(terms: DataFrame, name: str) -> DataFrame:
         return terms.select("customer_id", F.struct(*terms.drop("customer_id").columns).alias(name))
 
+    spread = {"spread_by": ["earlier"], "sample_from": earlier, "hot_on": ["customer_id"]}
     starters = packed(later, "later").withColumn("day", F.col("later.start_date"))
     running = lookup_join(
         over_all_cores(packed(earlier, "earlier"), "earlier"),
         starters.select("customer_id", "day").distinct(),
         ["customer_id"],
         where=(F.col("earlier.start_date") <= F.col("day")) & (F.col("day") < F.col("earlier.until")),
-        spread_by=["earlier"],
+        **spread,
     )
     overlaps = F.col("earlier.start_date") < F.col("later.until")
-    return lookup_join(running, starters, ["customer_id", "day"], where=overlaps, spread_by=["earlier"])
+    return lookup_join(running, starters, ["customer_id", "day"], where=overlaps, **spread)

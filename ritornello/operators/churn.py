@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import covers, month_diff, month_label, month_of, month_range
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, percent_text
+from ritornello.operators.joins import union_all
 from ritornello.operators.ordering import last_per
 from ritornello.operators.payments import subscription_mrr
 from ritornello.operators.segments import filter_segment, on_plan
 from ritornello.operators.terms import TERM_ORDER
 from ritornello.params import Segment
+from ritornello.sources.files import materialize
 from ritornello.sources.tables import Tables
 
 LAPSED = "lapsed"
@@ -166,36 +168,25 @@ def mrr_movements(t: Tables) -> DataFrame:
 def plan_mix_forecast(subscriptions: DataFrame, as_of: date, past_months: int = 12, horizon: int = 12) -> DataFrame:
     """Project the customers of the cutoff's month by the past rates of staying, switching, leaving and returning.
 
-    The rates form a Markov chain over the plans and `LAPSED`; nobody new joins. Counting the moves is the work that
-    grows with the data. What remains is a matrix of plans by plans, which is applied within one row.
+    The rates form a Markov chain over the plans and `LAPSED`; nobody new joins. It is kept as one row per move that
+    occurs, and each month is a join and a sum, so there may be any number of plans.
     """
-    moves = _state_moves(subscriptions, as_of.replace(day=1), past_months)
+    moves = materialize(_state_moves(subscriptions, as_of.replace(day=1), past_months))
     is_move = F.col("next_state").isNotNull()
-    states = moves.groupBy("state").agg(
-        or_zero(F.sum(F.when(~is_move, F.col("count")))).cast("double").alias("customers"),
-        F.sum(F.when(is_move, F.col("count"))).alias("moves"),
-        F.map_from_entries(F.collect_list(F.when(is_move, F.struct("next_state", "count")))).alias("moves_to"),
-    )
-    chain = states.agg(F.collect_list(F.struct(*states.columns)).alias("states"))
-
-    def rate(source: Column, target: Column) -> Column:
-        observed = or_zero(F.try_element_at(source["moves_to"], target["state"])) / source["moves"]
-        return F.coalesce(observed, (source["state"] == target["state"]).cast("double"))
-
-    def month_later(mix: Column) -> Column:
-        def arriving(target: Column) -> Column:
-            flows = F.zip_with("states", mix, lambda source, customers: customers * rate(source, target))
-            return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow)
-
-        return F.transform("states", arriving)
-
-    mixes = F.aggregate(
-        F.array_repeat(F.lit(0), horizon),
-        F.array("states.customers"),
-        lambda so_far, _: F.array_append(so_far, month_later(F.element_at(so_far, -1))),
-    )
-    months = chain.select("states.state", F.posexplode(mixes).alias("months_ahead", "expected_customers"))
-    return months.select("months_ahead", F.inline(F.arrays_zip("state", "expected_customers")))
+    moves_out = F.sum(F.when(is_move, F.col("count"))).over(Window.partitionBy("state"))
+    # A state that was only seen in the last month has no moves, and keeps its customers.
+    rate = F.when(is_move, F.col("count") / moves_out).when(moves_out.isNull(), 1.0)
+    rates = materialize(moves.select("state", F.coalesce("next_state", "state").alias("target"), rate.alias("rate")))
+
+    def added_up(flows: DataFrame) -> DataFrame:
+        return materialize(flows.groupBy("state").agg(or_zero(F.sum("flow")).alias("expected_customers")))
+
+    mixes = [added_up(moves.select("state", F.when(~is_move, F.col("count").cast("double")).alias("flow")))]
+    flow = (F.col("expected_customers") * F.col("rate")).alias("flow")
+    for _ in range(horizon):
+        flows = rates.join(mixes[-1], "state").select(F.col("target").alias("state"), flow)
+        mixes.append(added_up(union_all([flows, mixes[0].select("state")])))
+    return union_all(mix.select(F.lit(ahead).alias("months_ahead"), "*") for ahead, mix in enumerate(mixes))
 
 
 def _state_moves(subscriptions: DataFrame, last_month: date, past_months: int) -> DataFrame:
