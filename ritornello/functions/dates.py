@@ -1,10 +1,14 @@
 """Calendar arithmetic. A month is represented by the date of its first day."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PERIOD = "period"
+"""The partition column of a stored dated table: the month of the row's day, as a number such as 202606."""
+
 
 def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
@@ -58,3 +62,23 @@ def window_start(as_of: date, days: int) -> date:
     if days < 1:
         raise ValueError("a window has at least one day")
     return as_of - timedelta(days=days - 1)
+
+
+def period_of(day: Column | str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def between_days(rows: DataFrame, day: str, first: date, last: date | None = None) -> DataFrame:
+    """The rows dated from `first` on, through `last` if given. Rows that have a `PERIOD` are filtered by it too."""
+    rows = rows.where(F.col(day).between(first, last) if last else F.col(day) >= first)
+    if PERIOD not in rows.columns:
+        return rows
+    rows = rows.where(F.col(PERIOD) >= period_of(F.lit(first)))
+    return (rows.where(F.col(PERIOD) <= period_of(F.lit(last))) if last else rows).drop(PERIOD)
+
+
+def on_days(rows: DataFrame, day: str, days: Sequence[date]) -> DataFrame:
+    """The rows dated on one of the days. Rows that have a `PERIOD` are filtered by it too."""
+    if PERIOD in rows.columns:
+        rows = rows.where(F.col(PERIOD).isin(sorted({each.year * 100 + each.month for each in days}))).drop(PERIOD)
+    return rows.where(F.col(day).isin(list(days)))

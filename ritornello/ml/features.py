@@ -10,7 +10,7 @@ from ritornello.functions.numbers import or_zero
 from ritornello.operators.joins import lookup_join
 from ritornello.operators.listening import listening_totals
 from ritornello.operators.payments import customer_failures
-from ritornello.operators.risk import in_lookback
+from ritornello.operators.risk import lookback
 from ritornello.operators.terms import effective_end
 from ritornello.schema import ACTIVE
 from ritornello.sources.tables import Tables
@@ -51,8 +51,8 @@ def forecast_examples(t: Tables, as_of: date, lookback_days: int = 30, horizon_d
         )
         .where(F.col("subscribed"))
     )
-    activity = t.activity.where(in_lookback("activity_date", as_of, lookback_days, point_in_time=True))
-    payments = t.payments.where(in_lookback("payment_date", as_of, lookback_days, point_in_time=True))
+    activity = lookback(t.by_period("activity"), "activity_date", as_of, lookback_days, point_in_time=True)
+    payments = lookback(t.by_period("payments"), "payment_date", as_of, lookback_days, point_in_time=True)
     profiles = _with_behaviour(t.customers, activity, payments, t.subscriptions)
     return subscribers.join(profiles, "customer_id").select("customer_id", *FEATURES, "churned")
 

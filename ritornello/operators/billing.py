@@ -33,8 +33,10 @@ def localized_prices(t: Tables) -> DataFrame:
     )
 
 
-def charges(priced: DataFrame, last_day: Column, rules: BillingRules = BillingRules()) -> DataFrame:
-    """The charges of priced subscriptions.
+def charges(
+    priced: DataFrame, last_day: Column, rules: BillingRules = BillingRules(), first_charge: Column | int = 0
+) -> DataFrame:
+    """The charges of priced subscriptions, which are numbered from 0, from the number `first_charge` on.
 
     A monthly plan is charged on its start and on the same day of each later month, clamped to the month's end, through
     `last_day`. An annual plan is charged once, on its start. Other plans are never charged.
@@ -43,7 +45,7 @@ def charges(priced: DataFrame, last_day: Column, rules: BillingRules = BillingRu
     last_monthly = F.when(F.add_months("start_date", months) <= last_day, months).otherwise(months - 1)
     plan = F.col("plan_id")
     last_charge = F.when(plan.isin(*rules.monthly_plans), last_monthly).when(plan.isin(*rules.annual_plans), 0)
-    charge_no = F.explode(ascending(F.lit(0), last_charge))
+    charge_no = F.explode(ascending(F.lit(first_charge), last_charge))
     numbered = over_all_cores(priced, "subscription_id").withColumn("charge_no", charge_no)
     return numbered.select(
         "subscription_id",
@@ -72,8 +74,9 @@ def billing_reconciliation(t: Tables, as_of: date, rules: BillingRules = Billing
     paid = t.payments.where((F.col("payment_status") == SUCCEEDED) & (F.col("payment_date") <= closed))
 
     def entries(rows: DataFrame, day: str, amount: str) -> DataFrame:
-        month = month_of(day).alias("month")
-        return rows.select("subscription_id", month, "currency", F.col("gross_amount").alias(amount))
+        # The extremes of a number need no sort, unlike those of a text.
+        month, currency = month_of(day).alias("month"), F.xxhash64("currency").alias("currency")
+        return rows.select("subscription_id", month, currency, F.col("gross_amount").alias(amount))
 
     months = (
         union_all([entries(due, "charge_date", "due"), entries(paid, "payment_date", "paid")])

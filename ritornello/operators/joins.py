@@ -104,6 +104,7 @@ def lookup_join(
     spread_by: Sequence[str],
     where: Column | None = None,
     sample_from: DataFrame | None = None,
+    hot_on: Sequence[str] | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has few rows per key and is no larger than its input.
@@ -113,15 +114,15 @@ def lookup_join(
     same way when a lost task is run again.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. `where` is a further condition on columns other than the keys.
-    `sample_from` names a frame with the same keys as `rows` that is cheaper to sample. With `match_nulls`, a null key
-    equals a null key.
+    `sample_from` names a frame with the same keys as `rows` that is cheaper to sample. `hot_on` names the part of
+    the keys that decides what is hot, if that frame has no more. With `match_nulls`, a null key equals a null key.
     """
     key_types = dict(rows.dtypes)
     lookup = lookup.withColumns({key: F.col(key).cast(key_types[key]) for key in on})
     keys = list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif hot := HotKeys.sampled_from(rows if sample_from is None else sample_from, on):
+    elif hot := HotKeys.sampled_from(rows if sample_from is None else sample_from, hot_on or on):
         lanes = F.col(LANES)
         rows = hot.with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int")).drop(LANES)
         lookup = hot.with_lanes(lookup).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(LANES)

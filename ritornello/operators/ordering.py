@@ -45,12 +45,6 @@ def assign_ids(rows: DataFrame, id_column: str, order: Sequence[Column | str], s
     return sliced.withColumn(id_column, ids).drop(_SLICE, _POSITION)
 
 
-def next_id(rows: DataFrame, id_column: str) -> int:
-    """The id after the highest one in use, or 1 for an empty table."""
-    highest = rows.agg(F.max(id_column)).first()[0]
-    return 1 if highest is None else highest + 1
-
-
 @dataclass(frozen=True)
 class Fold:
     """An aggregate, and how two of its partial results combine. Both skip nulls."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from ritornello.functions.dates import last_closed_day, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, rounded_mean
 from ritornello.operators.billing import revenue_split
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import lookup_join, selective_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines
 from ritornello.operators.segments import segment_subscriptions
 from ritornello.operators.sizing import catalog
 from ritornello.params import BillingRules
 from ritornello.schema import FAILED, REFUNDED, SUCCEEDED
+from ritornello.sources.files import materialize
 from ritornello.sources.tables import Tables
 
 MRR = "decimal(14,6)"
@@ -71,12 +72,8 @@ def customer_failures(payments: DataFrame, subscriptions: DataFrame) -> DataFram
             F.max("payment_date").alias("last_failed"),
         )
     )
-    return add_up_failures(failures.join(owners(subscriptions), "subscription_id"))
-
-
-def add_up_failures(parts: DataFrame) -> DataFrame:
-    """Combine partial results of `customer_failures` into one row per customer."""
-    return parts.groupBy("customer_id").agg(
+    owned = failures.join(owners(subscriptions), "subscription_id")
+    return owned.groupBy("customer_id").agg(
         F.sum("failed_payments").alias("failed_payments"),
         F.min("first_failed").alias("first_failed"),
         F.max("last_failed").alias("last_failed"),
@@ -159,3 +156,14 @@ def failed_payment_recovery(payments: DataFrame) -> DataFrame:
         F.col("recovery.payment_id").alias("recovered_by"),
         F.datediff("recovery.payment_date", "payment_date").alias("days_to_recover"),
     )
+
+
+def double_charges(payments: DataFrame) -> DataFrame:
+    """The successful payments that repeat one with a lower id in subscription, day, currency and amount."""
+    charge = ["subscription_id", "payment_date", "currency", "gross_amount"]
+    paid = payments.where(has_status(SUCCEEDED)).select("payment_id", *charge)
+    charged = paid.groupBy(*charge).agg(F.min("payment_id").alias("original_payment_id"), F.count("*").alias("copies"))
+    repeated = materialize(charged.where(F.col("copies") > 1))
+    is_repeat = F.col("payment_id") != F.col("original_payment_id")
+    repeats = selective_join(paid, repeated, charge, where=is_repeat, spread_by=["payment_id"])
+    return repeats.select("payment_id", "original_payment_id", *charge, "copies")

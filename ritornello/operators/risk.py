@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ritornello.functions.dates import between_days
 from ritornello.functions.metrics import accuracy, class_scores, confusion_counts
 from ritornello.functions.numbers import money_total, or_zero, ratio_or_zero, rounded_mean
 from ritornello.operators.listening import listening_totals
@@ -25,22 +26,22 @@ FLAGS = ("low_activity", "failed_payment", "expiring", "dormant")
 _DAYS_PER_MONTH = 30
 
 
-def in_lookback(day: str, as_of: date, days: int, point_in_time: bool = False) -> Column:
-    """Whether a date column lies at most `days` before the cutoff, and with `point_in_time` not after it."""
-    first = as_of - timedelta(days=days)
-    return F.col(day).between(first, as_of) if point_in_time else F.col(day) >= first
+def lookback(rows: DataFrame, day: str, as_of: date, days: int, point_in_time: bool = False) -> DataFrame:
+    """The rows dated at most `days` before the cutoff, and with `point_in_time` not after it."""
+    return between_days(rows, day, as_of - timedelta(days=days), as_of if point_in_time else None)
 
 
 def recent_activity(t: Tables, as_of: date, rules: RiskRules = RiskRules(), point_in_time: bool = False) -> DataFrame:
     """Each customer's listening in the lookback."""
-    return listening_totals(t.activity.where(in_lookback("activity_date", as_of, rules.activity_days, point_in_time)))
+    recent = lookback(t.by_period("activity"), "activity_date", as_of, rules.activity_days, point_in_time)
+    return listening_totals(recent)
 
 
 def recent_failed_payments(
     t: Tables, as_of: date, rules: RiskRules = RiskRules(), point_in_time: bool = False
 ) -> DataFrame:
     """Each customer's failed payments in the lookback. A later success doesn't cancel a failure."""
-    recent = t.payments.where(in_lookback("payment_date", as_of, rules.failed_days, point_in_time))
+    recent = lookback(t.by_period("payments"), "payment_date", as_of, rules.failed_days, point_in_time)
     return customer_failures(recent, t.subscriptions)
 
 

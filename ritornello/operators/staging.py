@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ritornello.functions.dates import on_days
 from ritornello.functions.numbers import whole_quotient
 from ritornello.functions.payloads import has_value, json_object, typed_value
 from ritornello.operators import constraints
+from ritornello.operators.joins import selective_join
 from ritornello.operators.ordering import first_per
 from ritornello.operators.sizing import over_all_cores
 from ritornello.schema import ACTIVITY_STAGE, Field
@@ -43,12 +45,14 @@ def first_staged(rows: DataFrame) -> DataFrame:
 def new_days(checked: DataFrame, activity: DataFrame) -> DataFrame:
     """`first_staged` of the accepted rows of `check_stage`, for the customer-days that `activity` doesn't hold.
 
-    Only the part of `activity` from the earliest staged day on is read.
+    Only the staged days of `activity` are read, and only the rows of staged customer-days are shuffled, so a late row
+    costs no more than its own day.
     """
     accepted = checked.where(constraints.is_accepted())
-    since = accepted.agg(F.min("activity_date")).scalar()
-    held = activity.where(F.col("activity_date") >= since).select(*_CUSTOMER_DAY).distinct()
-    return first_staged(accepted).join(held, _CUSTOMER_DAY, "left_anti")
+    days = [day for (day,) in accepted.select("activity_date").distinct().collect()]
+    stored, staged = on_days(activity, "activity_date", days), accepted.select(*_CUSTOMER_DAY).distinct()
+    held = selective_join(stored, staged, _CUSTOMER_DAY, "left_semi", spread_by=["activity_id"])
+    return first_staged(accepted).join(held.select(*_CUSTOMER_DAY).distinct(), _CUSTOMER_DAY, "left_anti")
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ritornello.operators.constraints import accept, is_accepted
 from ritornello.operators.joins import union_all
-from ritornello.operators.ordering import assign_ids, next_id
+from ritornello.operators.ordering import assign_ids
 from ritornello.operators.staging import check_stage, new_days
 from ritornello.schema import ACTIVITY
 from ritornello.sources.files import materialize
@@ -26,13 +26,13 @@ def load_daily_activity(t: Tables, table: CheckedTable) -> None:
     """
     checked = materialize(check_stage(t.activity_stage, t))
     numbered = assign_ids(
-        new_days(checked, table.read()),
+        new_days(checked, table.by_period()),
         ACTIVITY.id_column,
         ["staged_at", "customer_id", "activity_date"],
-        next_id(table.records(), ACTIVITY.id_column),
+        table.stored.next_id(ACTIVITY.id_column),
     )
     rejected = checked.where(~is_accepted()).subtract(table.quarantine().select(*checked.columns))
-    table.stored.append(union_all([accept(numbered), rejected]))
+    table.append(union_all([accept(numbered), rejected]))
 
 
 def appended_activity(table: CheckedTable) -> DataFrame:

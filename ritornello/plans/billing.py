@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.functions.dates import last_closed_day, month_of
+from ritornello.functions.numbers import or_zero
 from ritornello.operators.billing import charges, localized_prices, revenue_split
+from ritornello.operators.constraints import accept
+from ritornello.operators.joins import union_all
 from ritornello.operators.ordering import assign_ids
 from ritornello.operators.payments import royalty_statement
 from ritornello.operators.terms import effective_end, renewal_chain, subscription_status
 from ritornello.params import BillingRules
 from ritornello.schema import SUBSCRIPTIONS
-from ritornello.sources.store import StoredTable
+from ritornello.sources.store import CheckedTable, StoredTable
 from ritornello.sources.tables import Tables
 
 
@@ -28,6 +31,21 @@ def build_terms(t: Tables, as_of: date, table: StoredTable, first_id: int = 1) -
     table.replace(assign_ids(terms, SUBSCRIPTIONS.id_column, ["agreement_id", "term_no"], first_id))
 
 
+def append_terms(t: Tables, as_of: date, subscriptions: CheckedTable) -> None:
+    """Add the agreements' terms that have started by the cutoff and that the table lacks, under its next ids."""
+    key = ["agreement_id", "term_no"]
+    stored = agreed_terms(subscriptions).select(*key)
+    new = subscription_status(renewal_chain(t.agreements), as_of).join(stored, key, "left_anti")
+    first_id = subscriptions.stored.next_id(SUBSCRIPTIONS.id_column)
+    subscriptions.append(accept(assign_ids(new, SUBSCRIPTIONS.id_column, key, first_id)))
+
+
+def agreed_terms(subscriptions: CheckedTable) -> DataFrame:
+    """The stored subscriptions that come from an agreement, with that agreement and their place in it."""
+    agreed = subscriptions.records().where(F.col("agreement_id").isNotNull())
+    return agreed.select("subscription_id", "agreement_id", "term_no")
+
+
 def charges_table(spark: SparkSession, root: str) -> StoredTable:
     columns = (
         "charge_id string, subscription_id bigint, charge_no int, customer_id bigint, charge_date date, "
@@ -42,10 +60,24 @@ def run_billing(t: Tables, as_of: date, table: StoredTable, rules: BillingRules
     A charge's id is made of its subscription and its number. That takes no coordination between tasks, is the same in
     every run, and can serve a payment provider as the key against charging twice.
     """
-    key = ["subscription_id", "charge_no"]
-    due = charges(localized_prices(t), effective_end(as_of), rules)
-    unbilled = due.join(table.read().select(*key), key, "left_anti")
-    table.append(revenue_split(unbilled, rules).select(F.concat_ws("/", *key).alias("charge_id"), "*"))
+    priced = localized_prices(t).join(_last_charges(table), "subscription_id", "left")
+    unbilled = charges(priced, effective_end(as_of), rules, first_charge=or_zero(F.col("last_charge_no") + 1))
+    charge_id = F.concat_ws("/", "subscription_id", "charge_no").alias("charge_id")
+    table.append(revenue_split(unbilled, rules).select(charge_id, "*"))
+
+
+def _last_charges(table: StoredTable) -> DataFrame:
+    """Each billed subscription's `last_charge_no`, from a ledger that reads each run's charges only once.
+
+    The ledger is labelled with the last load of charges that it covers, so it catches up after any failure.
+    """
+    ledger = StoredTable(table.spark, f"{table.path}/ledger", "subscription_id bigint, last_charge_no int")
+    covered = max((int(load.label) for load in ledger.live_loads()), default=0)
+    if newer := [load for load in table.live_loads() if load.number > covered]:
+        billed = union_all([ledger.read(), table.read(newer).withColumnRenamed("charge_no", "last_charge_no")])
+        latest = billed.groupBy("subscription_id").agg(F.max("last_charge_no").alias("last_charge_no"))
+        ledger.replace(latest, str(newer[-1].number))
+    return ledger.read()
 
 
 def statement_table(spark: SparkSession, root: str) -> StoredTable:

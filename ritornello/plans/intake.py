@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.operators.constraints import is_accepted, reject_orphans, reject_repeats, reject_taken
-from ritornello.operators.joins import union_all
-from ritornello.operators.ordering import assign_ids, last_per, next_id
+from ritornello.operators.joins import selective_join, union_all
+from ritornello.operators.ordering import assign_ids, last_per
 from ritornello.operators.staging import parse_messages
-from ritornello.schema import TableSpec
+from ritornello.schema import SUBSCRIPTIONS, TableSpec
 from ritornello.sources.files import materialize
 from ritornello.sources.store import CheckedTable
 from ritornello.sources.tables import Tables, warehouse_table
@@ -20,23 +20,23 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
 def intake_table(spark: SparkSession, root: str, spec: TableSpec) -> CheckedTable:
-    """A warehouse table together with what its records say about their messages."""
-    return warehouse_table(spark, root, spec, extra="message_id bigint, payload string, action string")
+    """A warehouse table together with the message that each record came from, and for a term also the agreement."""
+    agreed = ", agreement_id bigint, term_no int" if spec is SUBSCRIPTIONS else ""
+    return warehouse_table(spark, root, spec, extra=f"message_id bigint, payload string, action string{agreed}")
 
 
 def append_messages(t: Tables, spec: TableSpec, table: CheckedTable) -> None:
     """Add a row for each new message that keeps the table's rules, with the next ids in sending order."""
-    records = table.records()
     fields = [field for field in spec.fields if field.name != spec.id_column]
-    unseen = _messages_for(t, spec).join(_message_ids(records), "message_id", "left_anti")
+    unseen = _messages_for(t, spec).join(_message_ids(table.records()), "message_id", "left_anti")
     parsed = materialize(parse_messages(unseen, fields))
     checked = (
         reject_orphans(parsed, spec, t, ["message_id"])
         .transform(reject_taken, spec, table.read(), ["message_id"])
         .transform(reject_repeats, spec, "message_id", sample_from=parsed)
     )
-    numbered = assign_ids(checked, spec.id_column, [~is_accepted(), "message_id"], next_id(records, spec.id_column))
-    table.stored.append(
+    numbered = assign_ids(checked, spec.id_column, [~is_accepted(), "message_id"], table.stored.next_id(spec.id_column))
+    table.append(
         numbered.select(
             *(F.when(is_accepted(), F.col(name)).alias(name) for name in spec.columns),
             "message_id",
@@ -48,36 +48,37 @@ def append_messages(t: Tables, spec: TableSpec, table: CheckedTable) -> None:
 
 def message_outcomes(table: CheckedTable) -> DataFrame:
     """Every message that `append_messages` has processed, with its outcome and, if it was loaded, its row."""
-    return table.records().where(F.col("message_id").isNotNull()).select("message_id", "outcome", *table.columns)
+    return table.records().where(F.col("message_id").isNotNull()).select("message_id", "outcome", *table.spec.columns)
 
 
 def merge_messages(t: Tables, spec: TableSpec, table: CheckedTable) -> None:
     """Insert or replace rows from messages that carry a whole row with its id.
 
     The valid message that was sent last wins, whenever it arrives: a stored row is only replaced by a message later
-    than the one it came from. The table is written anew, unless the messages bring nothing new.
+    than the one it came from. Only the changed rows and the newly rejected messages are written.
     """
     key, stored, quarantine = spec.id_column, table.records().where(is_accepted()), table.quarantine()
     unrejected = _messages_for(t, spec).join(_message_ids(quarantine), "message_id", "left_anti")
     checked = reject_orphans(materialize(parse_messages(unrejected, spec.fields)), spec, t, ["message_id"])
-    versions = stored.select(key, F.col("message_id").alias("stored_message_id"), F.lit(UPDATED).alias("action"))
+    winners = materialize(last_per(checked.where(is_accepted()).drop("payload"), [key], ["message_id"]))
+    replaced = selective_join(stored, winners.select(key), [key], "left_semi", spread_by=[key])
+    origin = stored.drop(*winners.columns, "payload", "action").columns
+    versions = replaced.select(key, *origin, F.col("message_id").alias("stored_message_id"))
     changes = (
-        last_per(checked.where(is_accepted()).drop("payload"), [key], ["message_id"])
-        .join(versions, key, "left")
+        winners.join(versions.withColumn("action", F.lit(UPDATED)), key, "left")
         .where(F.col("stored_message_id").isNull() | (F.col("message_id") > F.col("stored_message_id")))
         .drop("stored_message_id")
         .fillna({"action": INSERTED})
     )
     news = materialize(union_all([changes, checked.where(~is_accepted()).select("message_id", "payload", "outcome")]))
     if not news.isEmpty():
-        unchanged = stored.join(news.where(is_accepted()), key, "left_anti")
-        table.stored.replace(union_all([unchanged, quarantine, news]))
+        table.upsert(news)
 
 
 def merged_rows(table: CheckedTable) -> DataFrame:
     """The table's rows with what `merge_messages` last did to each, and the message behind that."""
     rows = table.records().where(is_accepted())
-    return rows.select(*table.columns, F.coalesce("action", F.lit(KEPT)).alias("action"), "message_id")
+    return rows.select(*table.spec.columns, F.coalesce("action", F.lit(KEPT)).alias("action"), "message_id")
 
 
 def _messages_for(t: Tables, spec: TableSpec) -> DataFrame:

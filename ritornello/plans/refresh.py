@@ -18,6 +18,8 @@ from ritornello.plans.risk_history import append_risk_history, history_table
 from ritornello.sources.store import StoredTable
 from ritornello.sources.tables import load_tables
 
+_LAST_REPORT = "risk_summary"
+
 
 @dataclass(frozen=True)
 class _Step:
@@ -37,12 +39,13 @@ def refresh(
 ) -> DataFrame:
     """Run the reports in order, each into its own table under `out_dir`, and count the rows of each result.
 
-    Each step's load is labelled with the cutoff and the segment, and a step whose label is there is skipped. So calling
-    this again after a failure, or after `stop_after` steps, finishes the run and saves no risk report twice. Findings
-    of the audit stop nothing. The result of saving the risk report is the whole history.
+    Each step's load is labelled with the cutoff, the segment and the number of the run, and a step whose label is there
+    is skipped. So calling this again after a failure, or after `stop_after` steps, finishes that run and saves no risk
+    report twice. Calling it after a finished run starts a new one on the tables as they are then. Findings of the audit
+    stop nothing. The result of saving the risk report is the whole history.
     """
-    label = run_label(as_of, segment)
-    steps = _steps(spark, data_dir, out_dir, as_of, segment)[:stop_after]
+    label = _open_run(spark, out_dir, as_of, segment)
+    steps = _steps(spark, data_dir, out_dir, as_of, segment, label)[:stop_after]
     for step in steps:
         if not step.table.has(label):
             step.run()
@@ -54,14 +57,24 @@ def refresh(
     )
 
 
-def run_label(as_of: date, segment: Segment) -> str:
+def run_label(as_of: date, segment: Segment, run_no: int = 1) -> str:
     """The label of a run's loads, by which `StoredTable.read_labelled` finds its results later."""
     market, plan = ("all" if value is None else value for value in (segment.market_id, segment.plan_id))
-    return f"{as_of}-market-{market}-plan-{plan}"
+    return f"{as_of}-market-{market}-plan-{plan}-run-{run_no}"
+
+
+def _open_run(spark: SparkSession, out_dir: str, as_of: date, segment: Segment) -> str:
+    """The label of the run after the last one that got through its last step.
+
+    Runs are counted over all cutoffs and segments, so that expiring old loads can't bring a used label back. A stopped
+    run that a finished one has overtaken is made anew.
+    """
+    finished = StoredTable(spark, f"{out_dir}/{_LAST_REPORT}").live_loads()
+    return run_label(as_of, segment, int(finished[-1].label.rpartition("-")[2]) + 1 if finished else 1)
 
 
-def _steps(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, segment: Segment) -> list[_Step]:
-    t, history, label = load_tables(spark, data_dir), history_table(spark, out_dir), run_label(as_of, segment)
+def _steps(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, segment: Segment, label: str) -> list[_Step]:
+    t, history = load_tables(spark, data_dir), history_table(spark, out_dir)
 
     def replacing(report: str, compute: Callable[[], DataFrame]) -> _Step:
         table = StoredTable(spark, f"{out_dir}/{report}")
@@ -77,5 +90,5 @@ def _steps(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, segmen
         replacing("mrr_churn", lambda: mrr_churn(t, segment)),
         replacing("cohort_ltv", lambda: cohort_ltv(t, segment)),
         _Step("risk_report_saved", history, save_risk_report, history.read),
-        replacing("risk_summary", lambda: risk_summary(history.read_labelled(label))),
+        replacing(_LAST_REPORT, lambda: risk_summary(history.read_labelled(label))),
     ]

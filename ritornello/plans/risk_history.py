@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritornello.operators.ordering import assign_ids, next_id
+from ritornello.operators.ordering import assign_ids
 from ritornello.operators.risk import by_urgency, risk_report
 from ritornello.params import RiskLabels, RiskRules, Segment
 from ritornello.schema import RISK_HISTORY
@@ -15,7 +15,7 @@ from ritornello.sources.tables import Tables, conform
 
 def history_table(spark: SparkSession, root: str) -> StoredTable:
     """The history, which comes into being with its first run. Each run is one load."""
-    return StoredTable(spark, f"{root}/{RISK_HISTORY.name}", RISK_HISTORY.ddl)
+    return StoredTable(spark, f"{root}/{RISK_HISTORY.name}", f"{RISK_HISTORY.ddl}, run_no int")
 
 
 def run_risk_report(
@@ -43,10 +43,10 @@ def append_risk_history(
     `run_ts` is a UTC time, by default now. `label` names the load, so that a job can later tell that it was saved.
     """
     run_ts = run_ts or datetime.now(UTC)
-    numbered = assign_ids(report, "report_id", ["customer_id"], next_id(history.read(), "report_id"))
-    run = {"run_no": len(history.loads()) + 1, "run_ts": run_ts.replace(tzinfo=None).isoformat(), "as_of": as_of}
+    numbered = assign_ids(report, "report_id", ["customer_id"], history.next_id("report_id"))
+    run = {"run_ts": run_ts.replace(tzinfo=None).isoformat(), "as_of": as_of}
     stamped = numbered.withColumns({name: F.lit(value) for name, value in run.items()})
-    history.append(conform(stamped, RISK_HISTORY), label)
+    history.append(conform(stamped, RISK_HISTORY).withColumn("run_no", F.lit(len(history.loads()) + 1)), label)
     return numbered.drop("report_id")
 
 

@@ -1,5 +1,6 @@
 """Loading exported tables into the warehouse under their constraints."""
 
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,21 @@ from ritornello.sources.tables import Tables, warehouse_table
 _OUTCOMES = (LOADED, constraints.INVALID, constraints.ORPHAN, constraints.DUPLICATE)
 
 
-def load_warehouse(spark: SparkSession, exports: Tables, root: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, exports: Tables, root: str, strict: bool = False) -> DataFrame:
     """Replace the warehouse's base tables with the exported rows that keep every rule, and count each table's outcomes.
 
     Parents are loaded first and their children are checked against what was loaded, so a rejection cascades. Rejected
     rows stay in the table's quarantine. Afterwards `load_tables(spark, root)` reads the warehouse.
+
+    Exports are trusted to have their required columns filled and their primary keys unique. `strict` checks that too,
+    for sources that don't promise it.
     """
     # Opening every export first means that a missing table or column stops the load before anything is written.
     side_by_side(spark, exports.__getitem__, [spec.name for spec in BASE_TABLES])
     loaded = Tables(lambda name: warehouse_table(spark, root, SPECS[name]).read())
 
     def load(name: str) -> None:
-        warehouse_table(spark, root, SPECS[name]).stored.replace(classify(exports[name], SPECS[name], loaded))
+        warehouse_table(spark, root, SPECS[name]).replace(classify(exports[name], SPECS[name], loaded, strict))
 
     order = TopologicalSorter({spec.name: [key.parent for key in spec.foreign_keys] for spec in BASE_TABLES})
     order.prepare()
@@ -36,14 +40,22 @@ def load_warehouse(spark: SparkSession, exports: Tables, root: str) -> DataFrame
     return outcome_counts(spark, root)
 
 
-def classify(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Add each row's `outcome`: invalid, orphan, duplicate of a loaded row with a lower id, or else loaded."""
-    return (
-        constraints.accept(rows)
+def classify(rows: DataFrame, spec: TableSpec, parents: Tables, strict: bool = False) -> DataFrame:
+    """Add each row's `outcome`: invalid, orphan, duplicate of a loaded row with a lower id, or else loaded.
+
+    With `strict`, a null in a required column is invalid, and of the rows that share a primary key one is loaded.
+    """
+    nulls = [F.isnull(field.name) for field in spec.fields if strict and field.required]
+    checked = (
+        constraints.reject(constraints.accept(rows), nulls, constraints.INVALID)
         .transform(constraints.reject_invalid, spec.fields)
         .transform(constraints.reject_orphans, spec, parents, spec.primary_key)
-        .transform(constraints.reject_repeats, spec, spec.id_column, sample_from=rows)
     )
+    if strict:
+        ranked = checked.withColumn("_content", F.struct(*spec.columns))
+        by_id = replace(spec, unique_keys={"primary": spec.primary_key})
+        checked = constraints.reject_repeats(ranked, by_id, "_content", sample_from=rows).drop("_content")
+    return constraints.reject_repeats(checked, spec, spec.id_column, sample_from=rows)
 
 
 def outcome_counts(spark: SparkSession, root: str) -> DataFrame:

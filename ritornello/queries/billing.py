@@ -5,8 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ritornello.operators import billing, payments
-from ritornello.plans.billing import charges_table, close_books, run_billing, statement_table
+from ritornello.plans.billing import (
+    agreed_terms,
+    append_terms,
+    charges_table,
+    close_books,
+    run_billing,
+    statement_table,
+)
+from ritornello.plans.intake import intake_table
 from ritornello.queries.defaults import CUTOFF, output_folder
+from ritornello.schema import SUBSCRIPTIONS
 from ritornello.sources.tables import load_tables
 
 
@@ -42,6 +51,21 @@ def billing_run(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     return table.read().drop("charge_id")
 
 
+def agreement_billing(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = CUTOFF
+) -> DataFrame:
+    """Add the agreements' terms to the stored subscriptions, bill that table, and list its charges by their origin."""
+    out_dir = output_folder(spark, out_dir)
+    t, subscriptions = load_tables(spark, out_dir, data_dir), intake_table(spark, out_dir, SUBSCRIPTIONS)
+    subscriptions.start_from(t.subscriptions)
+    append_terms(t, as_of, subscriptions)
+    table = charges_table(spark, out_dir)
+    run_billing(t.replace(subscriptions=subscriptions.read()), as_of, table)
+    traced = table.read().join(agreed_terms(subscriptions), "subscription_id", "left")
+    origin = ["subscription_id", "charge_no", "agreement_id", "term_no"]
+    return traced.select(*origin, *traced.drop("charge_id", *origin).columns)
+
+
 def billing_reconciliation(spark: SparkSession, data_dir: str, *, as_of: date = CUTOFF) -> DataFrame:
     """Unpaid, unexpected and wrong amounts per subscription and closed month."""
     return billing.billing_reconciliation(load_tables(spark, data_dir), as_of)
@@ -70,3 +94,8 @@ def payment_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed charge, how long the run of failures is and when the subscription next paid."""
     return payments.failed_payment_recovery(load_tables(spark, data_dir).payments)
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful payments that repeat another of the same subscription, day and amount, for refunds."""
+    return payments.double_charges(load_tables(spark, data_dir).payments)

@@ -1,6 +1,7 @@
 """The reports on prices, charges and payments in plain SQL."""
 
 from ritornello.queries.shared_sql import CUTOFF, EARNINGS, OPEN_MONTH, SUCCEEDED, add_months, margin, royalty, total
+from ritornello.queries.terms_sql import SUBSCRIPTION_TERMS_BUILD
 
 LOCALIZED_PRICES = """
 SELECT subscription_id, customer_id, plan_id, market_id, start_date, end_date, local_price, currency
@@ -49,6 +50,25 @@ SELECT *, {royalty("gross_amount")} AS royalty, {margin("gross_amount")} AS marg
 FROM ({MONTHLY_BILLING} UNION ALL {ANNUAL_BILLING})
 """
 
+AGREEMENT_BILLING = f"""
+WITH extended AS (
+    FROM subscriptions UNION ALL BY NAME
+    SELECT *, (SELECT coalesce(max(s.subscription_id), 0) FROM subscriptions s)
+              + row_number() OVER (ORDER BY agreement_id, term_no) AS subscription_id
+    FROM ({SUBSCRIPTION_TERMS_BUILD})
+)
+SELECT subscription_id, charge_no, agreement_id, term_no, c.* EXCLUDE (subscription_id, charge_no)
+FROM (WITH subscriptions AS (FROM extended) {BILLING_RUN}) c JOIN extended USING (subscription_id)
+"""
+
+DOUBLE_CHARGES = f"""
+SELECT payment_id, min(payment_id) OVER charge AS original_payment_id, subscription_id, payment_date, currency,
+       gross_amount, count(*) OVER charge AS copies
+FROM payments WHERE {SUCCEEDED}
+WINDOW charge AS (PARTITION BY subscription_id, payment_date, currency, gross_amount)
+QUALIFY payment_id > original_payment_id
+"""
+
 BILLING_RECONCILIATION = f"""
 WITH due AS (
     SELECT subscription_id, strftime(charge_date, '%Y-%m') AS month, currency, gross_amount AS owed

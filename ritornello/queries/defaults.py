@@ -9,6 +9,9 @@ from ritornello.sources.files import new_folder
 CUTOFF = date(2026, 6, 18)
 """The standard cutoff: the day on which the business's tables were exported."""
 
+FEED_CUTOFF = date(2026, 6, 28)
+"""The day that the nightly feed has reached."""
+
 MONTH_BEFORE_CUTOFF = date(2026, 5, 18)
 QUARTER_BEFORE_CUTOFF = date(2026, 3, 18)
 

@@ -9,18 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ritornello import schema
-from ritornello.params import Segment
+from ritornello.params import RiskRules, Segment
 from ritornello.plans import activity, intake, lookups
 from ritornello.plans.refresh import refresh
+from ritornello.plans.risk_history import run_risk_report
 from ritornello.plans.warehouse import load_warehouse
-from ritornello.queries.defaults import CUTOFF, output_folder
-from ritornello.sources.store import CheckedTable
+from ritornello.queries.defaults import CUTOFF, FEED_CUTOFF, output_folder
+from ritornello.sources.store import CheckedTable, StoredTable
 from ritornello.sources.tables import Tables, load_tables
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the base tables under their constraints, quarantine the rows that break them, and count both."""
-    return load_warehouse(spark, load_tables(spark, data_dir), output_folder(spark, out_dir))
+    return load_warehouse(spark, load_tables(spark, data_dir), output_folder(spark, out_dir), strict)
 
 
 def nightly_activity_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -32,6 +35,31 @@ def nightly_activity_load(spark: SparkSession, data_dir: str, *, out_dir: str |
     return activity.appended_activity(table)
 
 
+def warehouse_daily_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    as_of: date = FEED_CUTOFF,
+    rules: RiskRules = RiskRules(),
+    segment: Segment = Segment(),
+    load: bool = True,
+) -> DataFrame:
+    """Load the warehouse, append the night's listening, and report who is at risk from the stored recent months."""
+    out_dir = output_folder(spark, out_dir)
+    if load:
+        load_warehouse(spark, load_tables(spark, data_dir), out_dir)
+        activity.load_daily_activity(load_tables(spark, out_dir, data_dir), activity.activity_table(spark, out_dir))
+    return run_risk_report(load_tables(spark, out_dir), as_of, rules, segment)
+
+
+def stored_table(spark: SparkSession, data_dir: str, *, name: str = "subscriptions") -> DataFrame:
+    """The current rows of a table that a job stored, to look at them or export them as plain files for other tools."""
+    if name in schema.SPECS:
+        return load_tables(spark, data_dir)[name]
+    return StoredTable(spark, f"{data_dir}/{name}").read()
+
+
 def customer_intake(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load sign-ups from raw messages, keeping emails unique, and tell what became of each message."""
     return _append_messages(spark, data_dir, out_dir, schema.CUSTOMERS)

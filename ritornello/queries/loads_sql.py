@@ -66,6 +66,18 @@ SELECT (SELECT coalesce(max(activity_id), 0) FROM activity)
 FROM new_staged_days
 """
 
+_LOADED = ", ".join(
+    f"{table} AS (SELECT * EXCLUDE (row_id, fault, outcome) FROM checked_{table} WHERE outcome = 'loaded')"
+    for table in _RULES
+)
+
+# Each inner query sees the tables as the step before it left them.
+WAREHOUSE_DAILY_RISK = f"""
+WITH {", ".join(map(_checked, _RULES))} FROM (
+    WITH {_LOADED}, {NEW_STAGED_DAYS}, extended AS (FROM activity UNION ALL BY NAME FROM new_staged_days) FROM (
+        WITH activity AS (FROM extended) {risk_sql.report("short_mean", "risk_score > 0", "DATE '2026-06-28'")}))
+"""
+
 _FORMS = {
     "BIGINT": r"-?\d+",
     "INTEGER": r"-?\d+",

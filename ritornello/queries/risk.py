@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ritornello.operators import risk
+from ritornello.operators import risk, risk_history
 from ritornello.params import RiskRules, Segment
 from ritornello.plans.risk_history import history_table, read_risk_history, run_risk_report
 from ritornello.queries.defaults import CUTOFF, MONTH_BEFORE_CUTOFF, output_folder
-from ritornello.sources.tables import load_tables
+from ritornello.sources.tables import Tables, load_tables
 
 EARLY_WARNING = RiskRules(low_minutes=45, activity_days=14, failed_days=60, expiry_days=30, tenure_months=3)
 """Thresholds that raise each warning sooner than the standard ones."""
@@ -102,6 +102,21 @@ def risk_history_runs(
     return read_risk_history(history).select("report_id", "run_no", "run_ts", "as_of", "customer_id", "risk_score")
 
 
+def risk_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's risk history, exported or saved there, newest first and with its runs numbered; nothing is run."""
+    return risk_history.numbered_runs(load_tables(spark, data_dir).risk_history)
+
+
+def risk_history_changes(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
+    """Who is newly at risk, has got worse or better, has recovered or has left since the saved run before the last."""
+    return risk_history.risk_history_changes(_with_history(spark, data_dir, history_dir))
+
+
+def risk_episodes(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
+    """How long each customer stayed at risk, how bad it got, and whether they were still subscribed afterwards."""
+    return risk_history.risk_episodes(_with_history(spark, data_dir, history_dir))
+
+
 def risk_summary(spark: SparkSession, data_dir: str, *, as_of: date = CUTOFF, min_score: int = 2) -> DataFrame:
     """High-risk customers per country and tier, with their listening and failed payments."""
     return risk.risk_summary(risk.risk_report(load_tables(spark, data_dir), as_of), min_score)
@@ -136,3 +151,7 @@ def risk_rule_backtest(
 ) -> DataFrame:
     """How well the risk score at a past cutoff foretold who would leave."""
     return risk.risk_rule_backtest(load_tables(spark, data_dir), as_of, rules, horizon_days)
+
+
+def _with_history(spark: SparkSession, data_dir: str, history_dir: str | None) -> Tables:
+    return load_tables(spark, data_dir).replace(risk_history=load_tables(spark, history_dir or data_dir).risk_history)

@@ -44,7 +44,7 @@ def _scores(day: str = CUTOFF, thresholds: tuple[int, ...] = (30, 7, 30, 15, 180
     LEFT JOIN ({_failures(f"{day} - {failed_days}", last)}) f USING (customer_id))"""
 
 
-def _report(mean: str, where: str) -> str:
+def report(mean: str, where: str, day: str = CUTOFF) -> str:
     return f"""
     SELECT customer_id, email, country, age, plan_name, start_date, end_date, tenure_days, {mean} AS avg_minutes,
            failures AS failed_payments, risk_score,
@@ -53,7 +53,7 @@ def _report(mean: str, where: str) -> str:
            repeat('Baja actividad. ', low_activity) || repeat('Pagos fallidos. ', failed_payment)
            || repeat('Suscripción por vencer. ', expiring) || repeat('Antiguo e inactivo. ', dormant)
            || if(risk_score = 0, 'Cliente saludable.', '') AS diagnosis
-    FROM {_scores()} LEFT JOIN markets USING (market_id) WHERE {where}"""
+    FROM {_scores(day)} LEFT JOIN markets USING (market_id) WHERE {where}"""
 
 
 RECENT_ACTIVITY = _listening(f"{CUTOFF} - 7")
@@ -66,11 +66,11 @@ SELECT customer_id, subscription_id, tenure_days, mean AS avg_minutes, days_list
 FROM {_scores()}
 """
 
-AT_RISK_CUSTOMERS = _report("mean", "risk_score > 0")
+AT_RISK_CUSTOMERS = report("mean", "risk_score > 0")
 
-RISK_REPORT_SAVED = _report("short_mean", "risk_score > 0")
+RISK_REPORT_SAVED = report("short_mean", "risk_score > 0")
 
-RISK_REPORT_MARKET = _report("short_mean", "market_id = 5")
+RISK_REPORT_MARKET = report("short_mean", "market_id = 5")
 
 RISK_REPORT_TUNED = f"""
 SELECT customer_id, tenure_days, short_mean AS avg_minutes, failures AS failed_payments, risk_score
@@ -83,6 +83,54 @@ RISK_HISTORY_SCORES = " UNION ALL ".join(
     for run_no, day in enumerate([_MONTH_BEFORE, CUTOFF, CUTOFF], 1)
 )
 
+RISK_HISTORY_READ = """
+SELECT report_id, CAST(dense_rank() OVER (ORDER BY run_ts, as_of) AS INTEGER) AS run_no, * EXCLUDE (report_id)
+FROM risk_history
+"""
+
+_COUNTED_SCORES = """
+cutoffs AS (
+    SELECT as_of, max(run_ts) AS run_ts, lag(as_of) OVER days AS previous_as_of, lead(as_of) OVER days AS next_as_of
+    FROM risk_history GROUP BY as_of WINDOW days AS (ORDER BY as_of)
+),
+counted AS (
+    FROM risk_history JOIN cutoffs USING (as_of, run_ts)
+    QUALIFY report_id = max(report_id) OVER (PARTITION BY as_of, customer_id)
+)"""
+
+RISK_HISTORY_CHANGES = f"""
+WITH {_COUNTED_SCORES}, compared AS (
+    SELECT customer_id, l.previous_as_of, l.as_of,
+           max(risk_score) FILTER (c.as_of = l.previous_as_of) AS score_before,
+           max(risk_score) FILTER (c.as_of = l.as_of) AS score_after
+    FROM counted c JOIN cutoffs l ON l.next_as_of IS NULL AND c.as_of IN (l.as_of, l.previous_as_of) GROUP BY ALL
+)
+SELECT *, CASE
+    WHEN score_before >= 1 AND score_after > score_before THEN 'worse'
+    WHEN score_after >= 1 AND score_after < score_before THEN 'better'
+    WHEN score_after >= 1 AND coalesce(score_before, 0) < 1 THEN 'new'
+    WHEN score_before >= 1 AND coalesce(score_after, 0) < 1 THEN if(EXISTS (
+        FROM subscriptions s
+        WHERE s.customer_id = c.customer_id AND status = 'active' AND coalesce(end_date >= c.as_of, true)
+    ), 'recovered', 'left') END AS change
+FROM compared c WHERE greatest(score_before, 0) <> greatest(score_after, 0)
+"""
+
+RISK_EPISODES = f"""
+WITH RECURSIVE {_COUNTED_SCORES}, at_risk AS (FROM counted WHERE risk_score >= 1), followed AS (
+    SELECT customer_id, as_of AS first_as_of, as_of, next_as_of, 1 AS cutoffs, risk_score AS peak_score
+    FROM at_risk r WHERE NOT EXISTS (FROM at_risk p WHERE p.customer_id = r.customer_id AND p.as_of = r.previous_as_of)
+    UNION ALL
+    SELECT r.customer_id, first_as_of, r.as_of, r.next_as_of, f.cutoffs + 1, greatest(peak_score, r.risk_score)
+    FROM followed f JOIN at_risk r ON r.customer_id = f.customer_id AND r.as_of = f.next_as_of
+)
+SELECT customer_id, first_as_of, as_of AS last_as_of, f.cutoffs, peak_score, CASE
+    WHEN next_as_of IS NULL THEN 'open'
+    WHEN EXISTS (FROM subscriptions s WHERE s.customer_id = f.customer_id AND {covers("s", "next_as_of")}) THEN 'stayed'
+    ELSE 'lapsed' END AS outcome
+FROM followed f QUALIFY as_of = max(as_of) OVER (PARTITION BY customer_id, first_as_of)
+"""
+
 RISK_SUMMARY = f"""
 SELECT country, risk_tier, count(*) AS customers, avg(r.avg_minutes) AS avg_minutes,
        CAST(sum(r.failed_payments) AS BIGINT) AS failed_payments

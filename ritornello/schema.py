@@ -39,6 +39,8 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     unique_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     """Further keys by name, each as the SQL expressions that are compared."""
+    dated_by: str | None = None
+    """The date column by which the warehouse arranges the table."""
 
     @property
     def columns(self) -> list[str]:
@@ -146,6 +148,7 @@ PAYMENTS = TableSpec(
         ),
     ),
     primary_key=("payment_id",),
+    dated_by="payment_date",
 )
 
 SESSIONS = TableSpec(
@@ -174,6 +177,7 @@ ACTIVITY = TableSpec(
     ),
     primary_key=("activity_id",),
     unique_keys={"customer_day": ("customer_id", "activity_date")},
+    dated_by="activity_date",
 )
 
 ACTIVITY_STAGE = TableSpec(
@@ -212,22 +216,21 @@ RISK_HISTORY = TableSpec(
     "risk_history",
     (
         Field("report_id", "bigint"),
-        Field("run_no", "int"),
         Field("run_ts", "timestamp_ntz", default=NOW),
         Field("as_of", "date"),
         Field("customer_id", "bigint", parent="customers"),
-        Field("email", "string"),
+        Field("email", "string", required=False),
         Field("country", "string", required=False),
-        Field("age", "int"),
-        Field("plan_name", "string"),
-        Field("start_date", "date"),
+        Field("age", "int", required=False),
+        Field("plan_name", "string", required=False),
+        Field("start_date", "date", required=False),
         Field("end_date", "date", required=False),
-        Field("tenure_days", "int"),
-        Field("avg_minutes", "decimal(10,2)"),
-        Field("failed_payments", "bigint"),
+        Field("tenure_days", "int", required=False),
+        Field("avg_minutes", "decimal(10,2)", required=False),
+        Field("failed_payments", "bigint", required=False),
         Field("risk_score", "int"),
-        Field("risk_tier", "string"),
-        Field("diagnosis", "string"),
+        Field("risk_tier", "string", required=False),
+        Field("diagnosis", "string", required=False),
     ),
     primary_key=("report_id",),
 )
@@ -248,5 +251,5 @@ BASE_TABLES = (
 FEEDS = (ACTIVITY_STAGE, AGREEMENTS, INTAKE_MESSAGES)
 """Raw input from which the loads extend the base tables."""
 
-SPECS = {spec.name: spec for spec in BASE_TABLES + FEEDS}
+SPECS = {spec.name: spec for spec in (*BASE_TABLES, *FEEDS, RISK_HISTORY)}
 """The input tables by name."""

@@ -19,6 +19,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or ())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)
+
+
 def stored_columns(rows: DataFrame) -> list[str] | None:
     """The column names in the footer of the first Parquet file behind the rows, or None without files.
 

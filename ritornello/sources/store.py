@@ -1,14 +1,16 @@
 """Stored tables: Parquet folders that only ever gain files.
 
-Every write is one *load* in a numbered folder of its own::
+Every write is one *load* in a numbered folder of its own, and every full load starts a new *base*::
 
-    payments/load=00000001-full/
-    payments/load=00000002-add/
-    payments/load=00000003-add-batch-17/
+    payments/_loads/base=00000001/load=00000001-full/
+    payments/_loads/base=00000001/load=00000002-add/
+    payments/_loads/base=00000003/load=00000003-full/
+    payments/_loads/base=00000003/load=00000004-add-batch-17/
 
 A load counts once Spark has put its `_SUCCESS` marker there, so a job that dies halfway leaves the table as it was. The
-table is the last full load and the additions after it. Nothing is renamed or deleted, which makes it safe to write to a
-table that the same job reads. A table has one writer at a time.
+table is the last base, and opening it lists no other. Parquet readers skip `_loads`, so a plain read of the table's
+folder fails where it would otherwise return replaced and rejected rows. Nothing is renamed or deleted, which makes it
+safe to write to a table that the same job reads. A table has one writer at a time.
 """
 
 import re
@@ -19,11 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ritornello.sources.files import escape_glob, find
+from ritornello.functions.dates import PERIOD, period_of
+from ritornello.schema import TableSpec
+from ritornello.sources.files import escape_glob, find, touch
 
 LOADED = "loaded"
 """The outcome of a row that passed every check."""
 
+UPSERTS_BEFORE_COMPACTION = 30
+
+_UPSERT = "upsert"
 _LABEL = r"[\w.-]+"
 _LOAD_FOLDER = re.compile(rf"load=(?P<number>\d+)-(?P<kind>full|add)(?:-(?P<label>{_LABEL}))?")
 
@@ -64,36 +71,57 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self.options = options or {}
+        self._root = f"{path}/_loads"
 
     def loads(self) -> list[Load]:
-        """All finished loads, oldest first."""
-        markers = find(self.spark, self.path, "load=*/_SUCCESS")
-        return [Load.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        """All finished loads, oldest first, including those that have been replaced."""
+        return [load for base in self._bases() for load in self._finished(base)]
 
     def live_loads(self) -> list[Load]:
         """The loads that make up the table now."""
-        loads = self.loads()
-        base = max((load.number for load in loads if load.full), default=0)
-        return [load for load in loads if load.number >= base]
+        return next(filter(None, map(self._finished, reversed(self._bases()))), [])
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced and abandoned loads. Housekeeping may expire them once no running job reads them."""
-        live = self.live_loads()
-        return [load.path for load in self._begun() if live and load.number < live[-1].number and load not in live]
+        live, begun = self.live_loads(), (load for base in self._bases() for load in self._begun(base))
+        return [load.path for load in begun if live and load.number < live[-1].number and load not in live]
 
     def exists(self) -> bool:
-        return bool(self.loads())
+        return bool(self.live_loads())
 
     def has(self, label: str) -> bool:
         """Whether a load with this label has finished, which tells a restarted job not to repeat it."""
         return any(load.label == label for load in self.loads())
 
-    def read(self) -> DataFrame:
-        return self._read(self.live_loads())
+    def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
+        """The table as it is now, or the rows of the given loads."""
+        return self.read_with_load(self.live_loads() if loads is None else loads).drop("load")
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows that were written under this label, even if they have been replaced since."""
-        return self._read([load for load in self.loads() if load.label == label])
+        return self.read([load for load in self.loads() if load.label == label])
+
+    def read_with_load(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of the loads with the column `load`, which sorts them from old to new."""
+        if not loads:
+            return self._empty()
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.option("basePath", self._root).parquet(*(escape_glob(load.path) for load in loads)).drop("base")
+
+    def next_id(self, column: str) -> int:
+        """The id after the highest one in the column, or 1 without any.
+
+        A load never changes, so it is scanned only the first time. Its highest id is then noted in a marker's name.
+        """
+        live, marker = self.live_loads(), f"/_highest-{column}-"
+        notes = find(self.spark, _base_of(live[0]), f"load=*{marker}*") if live else []
+        highest = dict(note.rsplit(marker, 1) for note in notes)
+        for load in live:
+            if load.path not in highest:
+                found = self.read([load]).agg(F.max(column).cast("string")).first()[0]
+                highest[load.path] = found or ""
+                touch(self.spark, load.path + marker + highest[load.path])
+        return max((int(highest[load.path]) for load in live if highest[load.path]), default=0) + 1
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, "add", label)
@@ -101,14 +129,14 @@ class StoredTable:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self._write(rows, "full", label)
 
-    def _begun(self) -> list[Load]:
-        return [Load.at(path) for path in find(self.spark, self.path, "load=*")]
+    def _bases(self) -> list[str]:
+        return find(self.spark, self._root, "base=*")
 
-    def _read(self, loads: Sequence[Load]) -> DataFrame:
-        if not loads:
-            return self._empty()
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*(escape_glob(load.path) for load in loads)).drop("load")
+    def _begun(self, base: str) -> list[Load]:
+        return [Load.at(path) for path in find(self.spark, base, "load=*")]
+
+    def _finished(self, base: str) -> list[Load]:
+        return [Load.at(marker.removesuffix("/_SUCCESS")) for marker in find(self.spark, base, "load=*/_SUCCESS")]
 
     def _empty(self) -> DataFrame:
         if self.schema is None:
@@ -119,8 +147,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"the label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        number = max((load.number for load in self._begun()), default=0) + 1
-        folder = f"{self.path}/load={number:08d}-{kind}" + (f"-{label}" if label else "")
+        live_base = [_base_of(load) for load in self.live_loads()[:1]]
+        begun = (load.number for base in {*live_base, *self._bases()[-1:]} for load in self._begun(base))
+        number = max(begun, default=0) + 1
+        base = live_base[0] if live_base and kind == "add" else f"{self._root}/base={number:08d}"
+        folder = f"{base}/load={number:08d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(folder)
 
@@ -128,22 +159,29 @@ class StoredTable:
 class CheckedTable:
     """A stored table that keeps the rows it turned away beside those it accepted, a folder per `outcome`.
 
-    Both are written by one job, so the table and its quarantine can't get out of step. Loads may store more columns
-    than the table declares, such as the message that a row came from; `extra` (DDL text) names those to read back.
+    Both are written by one job, so the table and its quarantine can't get out of step. The accepted rows of a dated
+    table have a folder per month and are sorted by day. Loads may store more columns than the table declares, such as
+    the message that a row came from; `extra` (DDL text) names those to read back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, extra: str | None = None) -> None:
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        stored_schema = ", ".join(filter(None, [schema, extra, "outcome string"]))
-        self.stored = StoredTable(spark, path, stored_schema, partition_by=["outcome"])
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, extra: str | None = None) -> None:
+        self.spec = spec
+        folders = {"outcome": "string"} | ({PERIOD: "int"} if spec.dated_by else {})
+        stored_schema = ", ".join(filter(None, [spec.ddl, extra, *map(" ".join, folders.items())]))
+        self.stored = StoredTable(spark, path, stored_schema, partition_by=list(folders))
 
     def records(self) -> DataFrame:
         """Accepted and rejected rows with their outcome and the extra columns."""
-        return self.stored.read()
+        return self._current().drop(PERIOD)
 
     def read(self) -> DataFrame:
         """The accepted rows, in the table's own columns."""
-        return self.records().where(F.col("outcome") == LOADED).select(*self.columns)
+        return self.by_period().drop(PERIOD)
+
+    def by_period(self) -> DataFrame:
+        """The same, but a dated table also has its `PERIOD`, by which `between_days` and `on_days` skip folders."""
+        accepted = self._current().where(F.col("outcome") == LOADED)
+        return accepted.select(*self.spec.columns, *self.stored.partition_by).drop("outcome")
 
     def quarantine(self) -> DataFrame:
         return self.records().where(F.col("outcome") != LOADED)
@@ -151,4 +189,38 @@ class CheckedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Create the table as an unchecked copy of these rows, unless it exists."""
         if not self.stored.exists():
-            self.stored.replace(rows.withColumn("outcome", F.lit(LOADED)))
+            self.replace(rows.withColumn("outcome", F.lit(LOADED)))
+
+    def append(self, records: DataFrame) -> None:
+        self.stored.append(self._arranged(records))
+
+    def replace(self, records: DataFrame) -> None:
+        self.stored.replace(self._arranged(records))
+
+    def upsert(self, records: DataFrame) -> None:
+        """Add records of which the accepted ones take the place of the stored rows with their id.
+
+        Only these records are written. Readers leave out the rows that they supersede, until a compaction does.
+        """
+        self.stored.append(self._arranged(records), _UPSERT)
+        if sum(load.label == _UPSERT for load in self.stored.live_loads()) >= UPSERTS_BEFORE_COMPACTION:
+            self.replace(self.records())
+
+    def _current(self) -> DataFrame:
+        live, key, is_accepted = self.stored.live_loads(), F.col(self.spec.id_column), F.col("outcome") == LOADED
+        rows = self.stored.read_with_load(live)
+        if upserts := [load for load in live if load.label == _UPSERT]:
+            changes = self.stored.read_with_load(upserts).where(is_accepted)
+            newest = changes.groupBy(key.alias("_id")).agg(F.max("load").alias("_newest"))
+            rows = rows.join(newest, [key == F.col("_id"), is_accepted, F.col("load") < F.col("_newest")], "left_anti")
+        return rows.drop("load")
+
+    def _arranged(self, records: DataFrame) -> DataFrame:
+        if self.spec.dated_by is None:
+            return records
+        placed = records.withColumn(PERIOD, F.when(F.col("outcome") == LOADED, period_of(self.spec.dated_by)))
+        return placed.sortWithinPartitions(*self.stored.partition_by, self.spec.dated_by)
+
+
+def _base_of(load: Load) -> str:
+    return load.path.rpartition("/")[0]

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ritornello.schema import NOW, SPECS, Field, TableSpec
+from ritornello.functions.dates import PERIOD
+from ritornello.schema import NOW, RISK_HISTORY, SPECS, Field, TableSpec
 from ritornello.sources.files import escape_glob, find, stored_columns
 from ritornello.sources.store import CheckedTable, StoredTable
 
@@ -30,9 +32,10 @@ class Tables:
     activity_stage: DataFrame
     agreements: DataFrame
     intake_messages: DataFrame
+    risk_history: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
-        self._open_table = open_table
+        self._open_table = cache(open_table)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -42,11 +45,16 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some swapped for other DataFrames."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        return Tables(lambda name: frames[name] if name in frames else self.by_period(name))
+
+    def by_period(self, name: str) -> DataFrame:
+        """A table with its `PERIOD`, if it is stored by month, so that `between_days` and `on_days` skip folders."""
+        return self._open_table(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+            rows = self.by_period(name)
+            self._opened[name] = rows.drop(PERIOD) if PERIOD in rows.columns else rows
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -62,11 +70,12 @@ def load_tables(spark: SparkSession, *roots: str) -> Tables:
     """
 
     def open_table(name: str) -> DataFrame:
+        spec = SPECS[name]
         for root in roots:
-            if StoredTable(spark, f"{root}/{name}").exists():
-                return warehouse_table(spark, root, SPECS[name]).read()
+            if (stored := StoredTable(spark, f"{root}/{name}", spec.ddl)).exists():
+                return stored.read() if spec is RISK_HISTORY else warehouse_table(spark, root, spec).by_period()
             with suppress(FileNotFoundError):
-                return read_export(spark, root, SPECS[name])
+                return read_export(spark, root, spec)
         raise FileNotFoundError(f"there is neither {name}.parquet nor a stored table {name} in {' or '.join(roots)}")
 
     return Tables(open_table)
@@ -74,7 +83,7 @@ def load_tables(spark: SparkSession, *roots: str) -> Tables:
 
 def warehouse_table(spark: SparkSession, root: str, spec: TableSpec, extra: str | None = None) -> CheckedTable:
     """Where the loads keep a base table under a warehouse folder."""
-    return CheckedTable(spark, f"{root}/{spec.name}", spec.ddl, extra)
+    return CheckedTable(spark, f"{root}/{spec.name}", spec, extra)
 
 
 def read_export(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:

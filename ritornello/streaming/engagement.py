@@ -5,29 +5,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ritornello.functions.dates import last_closed_day, month_label
 from ritornello.functions.numbers import or_zero
 from ritornello.operators.constraints import is_accepted
-from ritornello.operators.joins import union_all
+from ritornello.operators.joins import selective_join, union_all
 from ritornello.operators.ordering import last_per
-from ritornello.operators.retention import active_months
-from ritornello.operators.risk import (
-    apply_rules,
-    in_lookback,
-    recent_activity,
-    recent_failed_payments,
-    scored_subscribers,
-)
+from ritornello.operators.payments import has_status
+from ritornello.operators.risk import apply_rules, lookback, scored_subscribers
 from ritornello.operators.staging import check_stage, first_staged, new_days
 from ritornello.params import RiskRules
-from ritornello.schema import ACTIVITY, ACTIVITY_STAGE, PAYMENTS
+from ritornello.schema import ACTIVITY, ACTIVITY_STAGE, PAYMENTS, SUCCEEDED
 from ritornello.sources.files import materialize
-from ritornello.sources.tables import Tables, load_tables
-from ritornello.streaming.jobs import Pace, RunningTable, StreamJob, read_stream, start
+from ritornello.sources.tables import load_tables
+from ritornello.streaming.jobs import Pace, StreamJob, read_stream, start
 from ritornello.streaming.payments import recent_failures
+from ritornello.streaming.tables import CustomerTotals, RunningTable
 
 _MEASURES = ("minutes", "activity_rows", "failed_payments")
 
 
+def staged_activity_table(spark: SparkSession, out_dir: str) -> RunningTable:
+    """The table of `keep_staged_activity`."""
+    schema = "customer_id bigint, activity_date date, minutes int, songs int, staged_at timestamp_ntz"
+    return RunningTable(spark, f"{out_dir}/staged_activity", schema, merge=first_staged)
+
+
 def stage_quarantine(spark: SparkSession, out_dir: str) -> RunningTable:
     """The distinct staged rows that `keep_staged_activity` rejected, with the reason as `outcome`."""
     schema = f"{ACTIVITY_STAGE.ddl}, outcome string"
@@ -35,40 +37,65 @@ def stage_quarantine(spark: SparkSession, out_dir: str) -> RunningTable:
 
 
 def keep_staged_activity(spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = Pace()) -> StreamJob:
-    """Keep one row per staged customer-day that `activity` lacks. The earliest staged wins, whenever it arrives."""
-    t, quarantine = load_tables(spark, data_dir), stage_quarantine(spark, out_dir)
-    table = RunningTable(
-        spark,
-        f"{out_dir}/staged_activity",
-        "customer_id bigint, activity_date date, minutes int, songs int, staged_at timestamp_ntz",
-        merge=first_staged,
-    )
+    """Keep one row per staged customer-day that `activity` lacks. The earliest staged wins, whenever it arrives.
+
+    Each start checks the quarantine again, and lets in the rows whose customer has arrived since.
+    """
+    t = load_tables(spark, data_dir)
+    table, quarantine = staged_activity_table(spark, out_dir), stage_quarantine(spark, out_dir)
 
     def store(stage: DataFrame, batch_id: int) -> None:
         checked = materialize(check_stage(stage, t))
         quarantine.add(batch_id, checked.where(~is_accepted()))
-        table.add(batch_id, new_days(checked, t.activity))
+        table.add(batch_id, new_days(checked, t.by_period("activity")))
 
+    if quarantine.stored.exists():
+        retried = materialize(check_stage(quarantine.read().drop("outcome"), t))
+        if not retried.where(is_accepted()).isEmpty():
+            table.rewrite(union_all([table.stored.read(), new_days(retried, t.by_period("activity"))]))
+            quarantine.rewrite(retried.where(~is_accepted()))
     return start(read_stream(spark, data_dir, ACTIVITY_STAGE, pace), store, table, pace)
 
 
-def keep_active_months(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, pace: Pace = Pace()) -> StreamJob:
-    """Keep the closed months in which each customer paid or listened, which cohort retention is counted from."""
-    t = load_tables(spark, data_dir)
-    table = RunningTable(
+def active_months_table(spark: SparkSession, out_dir: str, as_of: date) -> CustomerTotals:
+    """The table of `keep_active_months`."""
+    return CustomerTotals(
         spark,
         f"{out_dir}/active_months/before-{as_of:%Y-%m}",
         "customer_id bigint, month string, paid boolean, listened boolean",
-        merge=lambda parts: parts.groupBy("customer_id", "month").agg(
-            F.bool_or("paid").alias("paid"), F.bool_or("listened").alias("listened")
-        ),
+        {"paid": F.bool_or, "listened": F.bool_or},
     )
-    payments = read_stream(spark, data_dir, PAYMENTS, pace).drop("method_id", "currency", "gross_amount")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, active_months(_with_batch(t, batch), as_of))
 
-    return start(union_all([payments, _listening(spark, data_dir, pace)]), store, table, pace)
+def keep_active_months(spark: SparkSession, data_dir: str, out_dir: str, as_of: date, pace: Pace = Pace()) -> StreamJob:
+    """Keep the closed months in which each customer paid or listened, which cohort retention is counted from.
+
+    A payment that comes before its subscription counts from the first start at which the subscription is there.
+    """
+    t, table = load_tables(spark, data_dir), active_months_table(spark, out_dir, as_of)
+
+    def signals(rows: DataFrame, whose: str, day: str, paid: bool) -> DataFrame:
+        closed = rows.where(F.col(day) <= last_closed_day(as_of)).select(whose, month_label(day).alias("month"))
+        return closed.withColumns({"paid": F.lit(paid), "listened": F.lit(not paid)})
+
+    payments = read_stream(spark, data_dir, PAYMENTS, pace).where(has_status(SUCCEEDED))
+    listening = read_stream(spark, data_dir, ACTIVITY, pace).where(F.col("minutes") > 0)
+    both = [
+        signals(payments, "subscription_id", "payment_date", paid=True),
+        signals(listening, "customer_id", "activity_date", paid=False),
+    ]
+    table.adopt(t.subscriptions)
+    return start(union_all(both), lambda batch, batch_id: table.credit(batch_id, batch, t.subscriptions), table, pace)
+
+
+def risk_scores_table(spark: SparkSession, out_dir: str, as_of: date, rules: RiskRules = RiskRules()) -> RunningTable:
+    """The table of `keep_risk_scores`. A customer's newest score is the one that rests on the most `events`."""
+    return RunningTable(
+        spark,
+        f"{out_dir}/risk_scores/{_lookbacks(as_of, rules)}",
+        "customer_id bigint, events bigint, avg_minutes double, failed_payments bigint, risk_score int",
+        merge=lambda versions: last_per(versions, ["customer_id"], ["events"]),
+    )
 
 
 def keep_risk_scores(
@@ -76,52 +103,36 @@ def keep_risk_scores(
 ) -> StreamJob:
     """Keep every current subscriber's risk score.
 
-    Each start scores all subscribers from the totals so far, which takes up changed subscriptions. After that a batch
-    adds to the totals and scores only the customers it mentions.
+    Each start scores all subscribers from the totals so far, which takes up new and changed subscriptions and the
+    payments that came before them. After that a batch adds to the totals and scores only the customers it mentions.
     """
-    t = load_tables(spark, data_dir)
-    lookbacks = f"{as_of}-{rules.activity_days}d-{rules.failed_days}d"
+    t, scores = load_tables(spark, data_dir), risk_scores_table(spark, out_dir, as_of, rules)
     subscribers = materialize(scored_subscribers(t, as_of).select("customer_id", "start_date", "end_date", "plan_name"))
-    totals = RunningTable(
+    totals = CustomerTotals(
         spark,
-        f"{out_dir}/risk_measures/{lookbacks}",
+        f"{out_dir}/risk_measures/{_lookbacks(as_of, rules)}",
         ", ".join(f"{name} bigint" for name in ("customer_id", *_MEASURES)),
-        merge=_add_up_measures,
-    )
-    # A customer's newest score is the one that rests on the most events.
-    scores = RunningTable(
-        spark,
-        f"{out_dir}/risk_scores/{lookbacks}",
-        "customer_id bigint, events bigint, avg_minutes double, failed_payments bigint, risk_score int",
-        merge=lambda versions: last_per(versions, ["customer_id"], ["events"]),
+        dict.fromkeys(_MEASURES, F.sum),
     )
 
-    def score(customers: DataFrame) -> DataFrame:
-        scored = apply_rules(customers.join(totals.read(), "customer_id", "left"), as_of, rules)
-        events = or_zero("activity_rows") + F.col("failed_payments")
-        return scored.select("customer_id", events.alias("events"), "avg_minutes", "failed_payments", "risk_score")
+    def score(measured: DataFrame) -> DataFrame:
+        events = (or_zero("activity_rows") + F.col("failed_payments")).alias("events")
+        scored = apply_rules(measured, as_of, rules)
+        return scored.select("customer_id", events, "avg_minutes", "failed_payments", "risk_score")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = _with_batch(t, batch)
-        measures = [recent_activity(arrived, as_of, rules), recent_failed_payments(arrived, as_of, rules)]
-        totals.add(batch_id, _add_up_measures(union_all(measures)))
-        scores.add(batch_id, score(subscribers.join(totals.added_by(batch_id), "customer_id", "left_semi")))
+        totals.credit(batch_id, batch, t.subscriptions)
+        mentioned = totals.added_by(batch_id).select("customer_id").dropna()
+        affected = selective_join(subscribers, mentioned, ["customer_id"], "left_semi", spread_by=["customer_id"])
+        scores.add(batch_id, score(affected.join(totals.read_for(mentioned), "customer_id")))
 
-    scores.stored.replace(score(subscribers))
+    totals.adopt(t.subscriptions)
+    scores.stored.replace(score(subscribers.join(totals.read(), "customer_id", "left")))
     failures = recent_failures(read_stream(spark, data_dir, PAYMENTS, pace), as_of, rules)
-    listening = _listening(spark, data_dir, pace).where(in_lookback("activity_date", as_of, rules.activity_days))
+    days = lookback(read_stream(spark, data_dir, ACTIVITY, pace), "activity_date", as_of, rules.activity_days)
+    listening = days.select("customer_id", "minutes", F.lit(1).alias("activity_rows"))
     return start(union_all([failures, listening]), store, scores, pace)
 
 
-def _listening(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return read_stream(spark, data_dir, ACTIVITY, pace).select("customer_id", "activity_date", "minutes")
-
-
-def _with_batch(t: Tables, batch: DataFrame) -> Tables:
-    """The tables with a batch of the united streams in place of all payments and all activity."""
-    payments = batch.where(F.col("payment_date").isNotNull()).drop("customer_id")
-    return t.replace(payments=payments, activity=batch.where(F.col("activity_date").isNotNull()))
-
-
-def _add_up_measures(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+def _lookbacks(as_of: date, rules: RiskRules) -> str:
+    return f"{as_of}-{rules.activity_days}d-{rules.failed_days}d"

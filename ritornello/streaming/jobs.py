@@ -1,6 +1,6 @@
-"""What all the streams share: the file source, the table that takes micro-batches, and the running job."""
+"""What all the streams share: the file source and the running job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ritornello.schema import TableSpec
 from ritornello.sources.files import escape_glob
-from ritornello.sources.store import StoredTable
 from ritornello.sources.tables import read_export
-
-LOADS_BEFORE_COMPACTION = 100
+from ritornello.streaming.tables import RunningTable
 
 
 @dataclass(frozen=True)
@@ -23,43 +21,6 @@ class Pace:
     files_per_batch: int = 2000
 
 
-class RunningTable:
-    """A stored table that gains one load per micro-batch, exactly once.
-
-    Loads may speak of the same key. `merge` combines their rows into one per key, and gives the same result in any
-    order and grouping. So a batch costs what it holds, and readers pay for merging until the next compaction. A table
-    without `merge` is a log. It is never rewritten, and its loads stay in time order for readers to skip.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        self.stored = StoredTable(spark, path, schema, partition_by)
-        self._merge = merge
-
-    def add(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store a batch's rows, one per key. Returns false, and stores nothing, if Spark is replaying the batch."""
-        if self.stored.has(_label(batch_id)):
-            return False
-        # Compacting before and not after keeps the only batch that can be replayed, the last, among the live loads.
-        if self._merge and len(self.stored.live_loads()) >= LOADS_BEFORE_COMPACTION:
-            self.stored.replace(self.read())
-        self.stored.append(rows, _label(batch_id))
-        return True
-
-    def added_by(self, batch_id: int) -> DataFrame:
-        return self.stored.read_labelled(_label(batch_id))
-
-    def read(self) -> DataFrame:
-        rows = self.stored.read()
-        return self._merge(rows) if self._merge and len(self.stored.live_loads()) > 1 else rows
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A started stream and the table that it keeps."""
@@ -68,8 +29,9 @@ class StreamJob:
     table: RunningTable
 
     def finish(self) -> DataFrame:
-        """Wait until the stream stops, and read the table."""
+        """Wait until the stream stops, leave the table with one stored row per key, and read it."""
         self.query.awaitTermination()
+        self.table.compact()
         return self.table.read()
 
 
@@ -88,7 +50,3 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.stored.path}/_progress")
     return StreamJob(writer.foreachBatch(on_batch).trigger(**trigger).start(), table)
-
-
-def _label(batch_id: int) -> str:
-    return f"batch-{batch_id}"

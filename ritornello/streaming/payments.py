@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 from ritornello.operators.billing import revenue_split
 from ritornello.operators.ordering import last_per
-from ritornello.operators.payments import add_up_failures, customer_failures, earnings, has_status
-from ritornello.operators.risk import in_lookback
+from ritornello.operators.payments import earnings, has_status
+from ritornello.operators.risk import lookback
 from ritornello.params import BillingRules, RiskRules
 from ritornello.schema import FAILED, PAYMENTS
 from ritornello.sources.tables import load_tables
-from ritornello.streaming.jobs import Pace, RunningTable, StreamJob, read_stream, start
+from ritornello.streaming.jobs import Pace, StreamJob, read_stream, start
+from ritornello.streaming.tables import CustomerTotals, RunningTable
+
+_DAY = ["payment_date", "currency"]
+
+
+def daily_revenue_table(spark: SparkSession, out_dir: str) -> RunningTable:
+    """The table of `keep_daily_revenue`. A day's newest totals are those with the most attempts."""
+    return RunningTable(
+        spark,
+        f"{out_dir}/daily_revenue",
+        "payment_date date, currency string, attempts bigint, failures bigint, "
+        "gross_revenue decimal(20,2), royalty decimal(20,2), margin decimal(20,2)",
+        merge=lambda versions: last_per(versions, _DAY, ["attempts"]),
+    )
 
 
 def keep_daily_revenue(
@@ -22,17 +36,10 @@ def keep_daily_revenue(
 
     The totals are few enough for Spark's state store, which hands on those that a batch changed.
     """
-    day = ["payment_date", "currency"]
-    table = RunningTable(
-        spark,
-        f"{out_dir}/daily_revenue",
-        "payment_date date, currency string, attempts bigint, failures bigint, "
-        "gross_revenue decimal(20,2), royalty decimal(20,2), margin decimal(20,2)",
-        merge=lambda versions: last_per(versions, day, ["attempts"]),
-    )
+    table = daily_revenue_table(spark, out_dir)
     totals = (
         revenue_split(read_stream(spark, data_dir, PAYMENTS, pace), rules)
-        .groupBy(*day)
+        .groupBy(*_DAY)
         .agg(F.count("*").alias("attempts"), F.count_if(has_status(FAILED)).alias("failures"), *earnings())
     )
 
@@ -44,25 +51,36 @@ def keep_daily_revenue(
     return start(totals, store, table, pace)
 
 
-def keep_failed_payments(
-    spark: SparkSession, data_dir: str, out_dir: str, as_of: date, rules: RiskRules = RiskRules(), pace: Pace = Pace()
-) -> StreamJob:
-    """Keep the list of customers with failed payments in the risk lookback."""
-    subscriptions = load_tables(spark, data_dir).subscriptions
-    table = RunningTable(
+def failed_payments_table(
+    spark: SparkSession, out_dir: str, as_of: date, rules: RiskRules = RiskRules()
+) -> CustomerTotals:
+    """The table of `keep_failed_payments`."""
+    return CustomerTotals(
         spark,
         f"{out_dir}/failed_payments/{as_of}-{rules.failed_days}d",
         "customer_id bigint, failed_payments bigint, first_failed date, last_failed date",
-        merge=add_up_failures,
+        {"failed_payments": F.sum, "first_failed": F.min, "last_failed": F.max},
     )
 
+
+def keep_failed_payments(
+    spark: SparkSession, data_dir: str, out_dir: str, as_of: date, rules: RiskRules = RiskRules(), pace: Pace = Pace()
+) -> StreamJob:
+    """Keep the list of customers with failed payments in the risk lookback.
+
+    A payment that comes before its subscription counts from the first start at which the subscription is there.
+    """
+    t, table = load_tables(spark, data_dir), failed_payments_table(spark, out_dir, as_of, rules)
+
     def store(failures: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, customer_failures(failures, subscriptions))
+        days = dict.fromkeys(("first_failed", "last_failed"), F.col("payment_date"))
+        table.credit(batch_id, failures.withColumns(days), t.subscriptions)
 
+    table.adopt(t.subscriptions)
     return start(recent_failures(read_stream(spark, data_dir, PAYMENTS, pace), as_of, rules), store, table, pace)
 
 
 def recent_failures(payments: DataFrame, as_of: date, rules: RiskRules) -> DataFrame:
-    """The rows and columns that `customer_failures` needs. A filter inside a micro-batch wouldn't reach the files."""
-    recent = payments.where(has_status(FAILED) & in_lookback("payment_date", as_of, rules.failed_days))
-    return recent.select("subscription_id", "payment_date", "payment_status")
+    """The failed payments in the lookback, each counting 1. A filter inside a micro-batch wouldn't reach the files."""
+    recent = lookback(payments.where(has_status(FAILED)), "payment_date", as_of, rules.failed_days)
+    return recent.select("subscription_id", "payment_date", F.lit(1).alias("failed_payments"))

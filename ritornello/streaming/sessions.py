@@ -4,31 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.functions.dates import hour_of
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import selective_join
 from ritornello.operators.sessions import running_at_start, session_limits, takes_time
 from ritornello.schema import SESSIONS
 from ritornello.sources.files import materialize
 from ritornello.sources.tables import load_tables
-from ritornello.streaming.jobs import Pace, RunningTable, StreamJob, read_stream, start
+from ritornello.streaming.jobs import Pace, StreamJob, read_stream, start
+from ritornello.streaming.tables import RunningLog, RunningTable
 
 _HOUR = ["hour_start", "device"]
 
 
+def device_usage_table(spark: SparkSession, out_dir: str) -> RunningTable:
+    """The table of `keep_device_usage`."""
+    schema = "hour_start timestamp_ntz, device string, sessions bigint, customers bigint"
+    return RunningTable(spark, f"{out_dir}/device_usage", schema, merge=_add_up_usage)
+
+
 def keep_device_usage(spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = Pace()) -> StreamJob:
     """Keep the sessions and the exact number of distinct customers per clock hour and device.
 
-    A second table remembers who has been counted in which hour, so that a batch adds only the customers who are new.
+    A log remembers who has been counted in which hour, so that a batch adds only the customers who are new.
     """
-    visits = RunningTable(
+    usage = device_usage_table(spark, out_dir)
+    visits = RunningLog(
         spark,
         f"{out_dir}/device_visits",
         "hour_start timestamp_ntz, device string, customer_id bigint, sessions bigint, is_first boolean",
-    )
-    usage = RunningTable(
-        spark,
-        f"{out_dir}/device_usage",
-        "hour_start timestamp_ntz, device string, sessions bigint, customers bigint",
-        merge=_add_up_usage,
+        time="hour_start",
     )
 
     def store(sessions: DataFrame, batch_id: int) -> None:
@@ -40,28 +43,33 @@ def keep_device_usage(spark: SparkSession, data_dir: str, out_dir: str, pace: Pa
     return start(stream.select(hour_of("started_at").alias("hour_start"), "device", "customer_id"), store, usage, pace)
 
 
+def session_limit_alerts_table(spark: SparkSession, out_dir: str) -> RunningTable:
+    """The table of `keep_session_limit_alerts`."""
+    return RunningTable(
+        spark,
+        f"{out_dir}/session_limit_alerts",
+        "session_id bigint, subscription_id bigint, started_at timestamp_ntz, running bigint, max_sessions int",
+        merge=lambda versions: versions.groupBy("session_id", "subscription_id", "started_at").agg(
+            F.max("running").alias("running"), F.max_by("max_sessions", "running").alias("max_sessions")
+        ),
+    )
+
+
 def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str, pace: Pace = Pace()) -> StreamJob:
     """Keep an alert for each session that starts while its subscription already runs as many as the plan allows.
 
     A session that arrives late can push later ones over the limit. So each batch counts again, for the subscriptions it
     mentions, over the time that its sessions span. Counts only ever rise, and an alert is never withdrawn.
     """
-    limits = session_limits(load_tables(spark, data_dir))
-    seen = RunningTable(
+    limits, alerts = session_limits(load_tables(spark, data_dir)), session_limit_alerts_table(spark, out_dir)
+    seen = RunningLog(
         spark,
         f"{out_dir}/session_times",
         "session_id bigint, subscription_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "is_active boolean",
+        time="ended_at",
         partition_by=["is_active"],
     )
-    alerts = RunningTable(
-        spark,
-        f"{out_dir}/session_limit_alerts",
-        "session_id bigint, subscription_id bigint, started_at timestamp_ntz, running bigint, max_sessions int",
-        merge=lambda versions: versions.groupBy("session_id", "subscription_id", "started_at").agg(
-            F.max("running").alias("running"), F.max_by("max_sessions", "running").alias("max_sessions")
-        ),
-    )
 
     def store(sessions: DataFrame, batch_id: int) -> None:
         seen.add(batch_id, sessions)
@@ -94,16 +102,15 @@ def _add_up_usage(parts: DataFrame) -> DataFrame:
 def _alerts_affected_by(arrived: DataFrame, sessions: DataFrame, limits: DataFrame) -> DataFrame:
     """The alerts among all sessions that start within the time which their subscription's new arrivals span."""
     spans = materialize(
-        arrived.groupBy("subscription_id")
-        .agg(
+        arrived.groupBy("subscription_id").agg(
             F.min("started_at").alias("span_start"),
             F.when(F.every(F.col("ended_at").isNotNull()), F.max("ended_at")).alias("span_end"),
         )
-        .join(limits, "subscription_id")
     )
+    spans = materialize(selective_join(limits, spans, ["subscription_id"], spread_by=["subscription_id"]))
     recent = sessions.where(_is_open_at("ended_at", spans.agg(F.min("span_start")).scalar()))
     touches_span = _is_open_at("ended_at", F.col("span_start")) & _is_open_at("span_end", F.col("started_at"))
-    nearby = lookup_join(recent, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"])
+    nearby = selective_join(recent, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"])
     # Sessions that began before the span count towards the others, but what ran beside them isn't all here.
     marked = nearby.withColumn("in_span", F.col("started_at") >= F.col("span_start")).drop("span_start", "span_end")
     recounted = running_at_start(marked, sample_from=recent)

@@ -63,7 +63,8 @@ class _Generator(Random):
             "agreements": self.rows(self.ids(60), self.agreement),
         }
         messages = [(message_id, *self.message()) for message_id in self.ids(500)]
-        return {**rows, "intake_messages": messages + self.choices(messages, k=40) + messages[:1] * 200}
+        rows["intake_messages"] = messages + self.choices(messages, k=40) + messages[:1] * 200
+        return {**rows, "risk_history": self.rows(self.ids(1200), self.saved_score)}
 
     def ids(self, count: int) -> list[int]:
         return self.sample([*range(-2, 2 * count), *range(2**40, 2**40 + count)], count)
@@ -135,6 +136,12 @@ class _Generator(Random):
         lengths = self.choices([1, 2, 12, 0, -1, None], [30, 9, 3, 1, 1, 1], k=self.choice([0, 1, 2, 3, 40]))
         return self.skewed(self.customer_ids), self.randint(1, 6), self.day(), self.choice([lengths] * 9 + [None])
 
+    def saved_score(self) -> tuple:
+        """Every cutoff was run at the same two times, one of them in the hour that New York skips."""
+        run = datetime(2026, 3, 8, self.choice([1, 2, 2]), 30), self.choice(_BOUNDARIES[-6:])
+        profile = self.choice([None, "ana@mail.example "]), *[None] * 6, self.choice(_AMOUNTS), 0
+        return *run, self.skewed(self.customer_ids), *profile, self.randint(-1, 4), None, self.choice([None, "Quiet. "])
+
     def message(self) -> tuple:
         makers = {"customers": self.customer, "subscriptions": self.term, "payments": self.payment}
         target, make = self.choice([*makers.items(), ("sessions", self.session)])

@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
     )
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
     return session
@@ -34,6 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

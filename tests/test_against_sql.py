@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ritornello.cli import COMMANDS
 from tests.comparing import assert_matches_sql, plan_of, statement_of
@@ -17,15 +18,50 @@ UNSCALABLE = {
 }
 
 
+def by_urgency(row) -> tuple:
+    return -row.risk_score, row.avg_minutes, row.customer_id
+
+
+PROMISED_ORDERS = {
+    "at_risk_customers": by_urgency,
+    "risk_report_saved": by_urgency,
+    "warehouse_daily_risk": by_urgency,
+    "device_share": lambda row: -row.sessions,
+    "geo_pricing_report": lambda row: (row.plan_id, row.market_id),
+    "risk_history_read": lambda row: -row.report_id,
+}
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
+
+
 def compare(query, spark, data_dir: str) -> None:
     result = query(spark, data_dir)
-    plan = plan_of(result)
-    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plan)] == []
+    assert_scalable(result)
     assert_matches_sql(result, statement_of(query), data_dir)
+    if order := PROMISED_ORDERS.get(query.__name__):
+        places = [order(row) for row in result.collect()]
+        assert places == sorted(places)
+
+
+@pytest.fixture(scope="module")
+def guarded_writes():
+    """Jobs and streams return what they stored, so their real work is in the plans that they write."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, large_spark, sample_dir, awkward_dir):
+def comparisons(request, spark, large_spark, sample_dir, awkward_dir, guarded_writes):
     """The selected comparisons as futures. Several run at a time, since one on small tables leaves most cores idle."""
     inputs = {"sample": (spark, sample_dir), "awkward": (large_spark, awkward_dir)}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ritornello import load_tables
+from ritornello.operators.audits import integrity_audit
 from ritornello.operators.graph import connected_components
 from ritornello.operators.joins import LANES, HotKeys, lookup_join, selective_join
-from ritornello.operators.ordering import MAX, MIN, SUM, Timelines, assign_ids, next_id
+from ritornello.operators.ordering import MAX, MIN, SUM, Timelines, assign_ids
 from ritornello.operators.sizing import catalog
+from ritornello.queries.defaults import CUTOFF
 from ritornello.sources.files import materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -55,6 +58,14 @@ def test_thousands_of_hot_keys_are_all_spread(spark, as_if_large):
     assert HotKeys.sampled_from(rows, ["key"]) is hot
 
 
+def test_the_audit_samples_each_table_once_at_most_and_no_join(spark, awkward_dir, as_if_large, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(HotKeys, "_sample", lambda rows, *_: sampled.append(rows))
+    integrity_audit(load_tables(spark, awkward_dir), CUTOFF)
+    files = [name for rows in sampled for name in rows.inputFiles()]
+    assert files and len(files) == len(set(files)) and not any("Join" in plan_of(rows) for rows in sampled)
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark, skewed, lookup):
     large = spark.range(10**9).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, ["key"], "left", spread_by=["id"]))
@@ -79,12 +90,10 @@ def test_ids_are_consecutive_in_the_given_order(skewed, as_if_large):
     numbered = assign_ids(skewed, "n", [F.desc_nulls_last("key"), "id"], start)
     in_order = sorted(rows_of(skewed), key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
     assert_same_rows(numbered.collect(), [(*row, start + position) for position, row in enumerate(in_order)])
-    assert next_id(numbered, "n") == start + ROWS
 
 
 def test_no_rows_get_no_ids(skewed):
-    nothing = assign_ids(skewed.limit(0), "n", ["id"])
-    assert nothing.isEmpty() and next_id(nothing, "n") == 1
+    assert assign_ids(skewed.limit(0), "n", ["id"]).isEmpty()
 
 
 def test_components_of_a_long_chain_a_star_and_small_rings(spark, as_if_large):

@@ -1,6 +1,7 @@
 """What the storing jobs leave behind, and that they can be run again and restarted."""
 
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from ritornello import Segment, load_tables, schema
 from ritornello.operators import constraints
 from ritornello.operators.risk import risk_report
+from ritornello.operators.staging import check_stage, new_days
 from ritornello.plans import activity, billing, intake, lookups, refresh, risk_history, warehouse
 from ritornello.queries import billing_sql, loads, loads_sql, risk, risk_sql
+from ritornello.queries.billing import agreement_billing
 from ritornello.queries.defaults import CUTOFF
+from ritornello.sources import store
 from ritornello.sources.store import StoredTable
 from ritornello.sources.tables import SchemaError, warehouse_table
 from tests.building import arrow_table, frame, tables, write_exports
@@ -51,6 +55,34 @@ def test_a_missing_column_stops_the_warehouse_load_before_it_writes(spark, awkwa
     assert not Path(out_dir).exists()
 
 
+def test_a_strict_load_turns_away_null_and_repeated_keys(spark, as_if_large):
+    plans = [(1, "Solo", 0, 1), (1, "Solo", 0, 1), (1, "Duo", 0, 2), (None, "Anon", 0, 1), (2, None, 0, 1)]
+    given = tables(spark, service_plans=plans)
+    checked = warehouse.classify(given.service_plans, schema.SERVICE_PLANS, given, strict=True)
+    outcomes = [("Duo", "loaded"), ("Solo", "duplicate"), ("Solo", "duplicate"), ("Anon", "invalid"), (None, "invalid")]
+    assert_same_rows(rows_of(checked, "plan_name", "outcome"), outcomes)
+
+
+def test_the_daily_cycle_repeats_and_its_report_skips_the_earlier_months(spark, awkward_dir, tmp_path, out_dir):
+    for _ in range(2):
+        loads.warehouse_daily_risk(spark, awkward_dir, out_dir=out_dir)
+    report = loads.warehouse_daily_risk(spark, str(tmp_path / "no exports"), out_dir=out_dir, load=False)
+    assert set(re.findall(r"PartitionFilters: [^]]*period#\d+ >= (\d+)", plan_of(report))) == {"202605", "202606"}
+    assert_matches_sql(report, loads_sql.WAREHOUSE_DAILY_RISK, awkward_dir)
+
+
+def test_a_late_row_does_not_pull_in_the_months_between(spark, t, out_dir):
+    table = activity.activity_table(spark, out_dir)
+    table.start_from(t.activity)
+    stored = t.activity.join(t.customers, "customer_id").where("activity_date < '2026-01-01'").first()
+    nights = [(stored.customer_id, day, 5, datetime(2026, 8, 2)) for day in (stored.activity_date, date(2026, 8, 1))]
+    between = list(Path(out_dir).glob("**/period=2026*/*.parquet"))
+    for file in between:
+        file.write_bytes(b"deliberately corrupted, so that reading it fails")
+    new = new_days(check_stage(frame(spark, "activity_stage", nights), t), table.by_period())
+    assert between and rows_of(new, "activity_date") == [(date(2026, 8, 1),)]
+
+
 def test_nights_loaded_one_by_one_and_again_equal_one_load(spark, t, awkward_dir, out_dir):
     table = activity.activity_table(spark, out_dir)
     table.start_from(t.activity)
@@ -117,6 +149,30 @@ def test_a_later_message_replaces_a_row_that_an_earlier_merge_inserted(spark, t,
     assert merged == [(date(2026, 6, 30), "cancelled", "updated", 1)]
 
 
+def test_a_merge_writes_only_what_changed_until_it_compacts(spark, t, out_dir, monkeypatch):
+    monkeypatch.setattr(store, "UPSERTS_BEFORE_COMPACTION", 3)
+    table = intake.intake_table(spark, out_dir, schema.SUBSCRIPTIONS)
+    table.start_from(t.subscriptions)
+    stored, rows = t.subscriptions.join(t.customers, "customer_id").first(), t.subscriptions.count()
+    # The messages are made up for the test, and the second is deliberately corrupted.
+    change = {"subscription_id": stored.subscription_id, "customer_id": stored.customer_id, "start_date": "2031-01-01"}
+    payloads, sizes = [json.dumps(change | {"plan_id": 1}), "{", json.dumps(change | {"plan_id": 2})], []
+    for message_id, payload in enumerate(payloads):
+        arrived = frame(spark, "intake_messages", [(message_id, datetime(2026, 6, 20), "subscriptions", payload)])
+        intake.merge_messages(t.replace(intake_messages=arrived), schema.SUBSCRIPTIONS, table)
+        sizes.append([table.stored.read([load]).count() for load in table.stored.live_loads()])
+        assert load_tables(spark, out_dir).subscriptions.count() == rows
+    assert sizes == [[rows, 1], [rows, 1, 1], [rows + 1]]
+    assert rows_of(table.read().where("start_date = '2031-01-01'"), "plan_id") == [(2,)]
+
+
+def test_agreements_become_terms_and_charges_only_once(spark, t, awkward_dir, out_dir):
+    agreement_billing(spark, awkward_dir, out_dir=out_dir)
+    charges = agreement_billing(spark, awkward_dir, out_dir=out_dir)
+    assert_matches_sql(charges, billing_sql.AGREEMENT_BILLING, awkward_dir)
+    assert set(rows_of(t.subscriptions)) < set(rows_of(load_tables(spark, out_dir).subscriptions))
+
+
 def test_a_load_knows_the_parents_that_an_earlier_load_added(spark, awkward, tmp_path, out_dir):
     # The messages are made up for the test.
     sign_up = {"email": "new@mail.example", "signup_date": "2026-06-20", "market_id": 4, "age": 30}
@@ -145,6 +201,11 @@ def test_billing_again_adds_only_the_charges_that_have_come_due(spark, t, awkwar
     assert counts[0] < counts[1] == counts[2] == table.read().select("charge_id").distinct().count()
     assert_matches_sql(table.read().drop("charge_id"), billing_sql.BILLING_RUN, awkward_dir)
 
+    for file in Path(out_dir).glob("charges/_loads/*/load=0000000[12]-add/*.parquet"):
+        file.write_bytes(b"deliberately corrupted, so that reading it fails")
+    billing.run_billing(t, date(2026, 7, 18), table)
+    assert table.read(table.live_loads()[-1:]).agg(F.min("charge_date")).first()[0] > CUTOFF
+
 
 def test_closing_a_month_again_replaces_only_its_rows(spark, out_dir):
     def paid(*entries: tuple[int, str, int]):
@@ -180,6 +241,13 @@ def test_a_saved_report_is_in_the_history_in_full_and_an_unsaved_one_is_not(spar
     assert_same_rows(history.read().where("run_ts <> '2026-06-19 03:00:00'").collect(), first_run)
 
 
+def test_reading_a_saved_history_leaves_it_unchanged(spark, awkward_dir, out_dir):
+    saved = risk.risk_history_runs(spark, awkward_dir, out_dir=out_dir, cutoffs=[CUTOFF, date(2026, 1, 1)])
+    files = sorted(Path(out_dir).rglob("*"))
+    assert rows_of(risk.risk_history_read(spark, out_dir), *saved.columns) == rows_of(saved)
+    assert sorted(Path(out_dir).rglob("*")) == files
+
+
 def test_a_run_without_findings_still_counts_as_a_run(spark, t, out_dir):
     history = risk_history.history_table(spark, out_dir)
     for segment in (Segment(market_id=404), Segment()):
@@ -207,7 +275,7 @@ def test_a_refresh_resumes_after_a_failure_without_repeating_steps(spark, awkwar
             loads.full_refresh(spark, awkward_dir, out_dir=out_dir)
     resumed = loads.restart_drill(spark, awkward_dir, out_dir=out_dir)
     assert_matches_sql(resumed, loads_sql.FULL_REFRESH, awkward_dir)
-    assert [len(list(table.glob("load=*"))) for table in Path(out_dir).iterdir()] == [1] * 7
+    assert [len(list(table.glob("_loads/*/load=*"))) for table in Path(out_dir).iterdir()] == [1] * 7
     summary = StoredTable(spark, f"{out_dir}/risk_summary")
     assert_matches_sql(summary.read(), risk_sql.RISK_SUMMARY, awkward_dir)
 
@@ -217,6 +285,16 @@ def test_a_refresh_resumes_after_a_failure_without_repeating_steps(spark, awkwar
     assert_same_rows(loads.full_refresh(spark, awkward_dir, out_dir=out_dir).collect()[:5], resumed.collect()[:5])
 
 
+def test_a_refresh_after_a_finished_one_sees_new_input(spark, awkward, tmp_path, out_dir):
+    counted = []
+    for part, payments in enumerate([awkward["payments"][:400], awkward["payments"][400:]]):
+        exports = write_exports(tmp_path / "in", {**({} if part else awkward), "payments": payments}, str(part))
+        loads.full_refresh(spark, exports, out_dir=out_dir)
+        audit = loads.stored_table(spark, out_dir, name="integrity_audit")
+        counted += rows_of(audit.where("check_name = 'row_count' AND table_name = 'payments'"), "found")
+    assert counted == [(400,), (900,)]
+
+
 def test_lookup_copies_hold_every_row_and_let_each_lookup_skip_data(spark, t, awkward, awkward_dir, out_dir):
     copies = lookups.LookupCopies(spark, out_dir, payment_grain="quarter", activity_grain="quarter")
     for _ in range(2):

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ritornello import load_tables, schema
+from ritornello.queries.loads import stored_table
 from ritornello.sources.files import materialize, shared_folder
 from ritornello.sources.store import StoredTable
 from ritornello.sources.tables import SchemaError, conform, warehouse_table
@@ -40,14 +42,32 @@ def test_a_table_is_its_last_full_load_and_the_additions_after_it(spark, table):
 
 def test_a_load_without_its_marker_does_not_count(spark, table):
     table.append(spark.range(2))
-    died_halfway = Path(table.path) / "load=00000002-full-retry"
-    died_halfway.mkdir()
+    died_halfway = Path(table.path) / "_loads" / "base=00000002" / "load=00000002-full-retry"
+    died_halfway.mkdir(parents=True)
     pq.write_table(pa.table({"id": [99]}), died_halfway / "part-0.parquet")
     assert ids(table) == [0, 1] and not table.has("retry")
     table.append(spark.range(2, 3), label="retry")
     assert ids(table) == [0, 1, 2]
 
 
+def test_the_next_id_scans_a_load_only_once(spark, table, monkeypatch):
+    assert table.next_id("id") == 1
+    table.append(spark.range(-9, -4))
+    table.append(spark.range(0))
+    assert table.next_id("id") == -4
+    table.append(spark.range(2**40, 2**40 + 3000))
+    assert table.next_id("id") == 2**40 + 3000 and len(ids(table)) == 3005
+    monkeypatch.delattr(StoredTable, "read")
+    assert table.next_id("id") == 2**40 + 3000
+
+
+def test_a_plain_read_of_a_stored_table_fails(spark, tmp_path):
+    warehouse_table(spark, str(tmp_path), schema.MARKETS).start_from(frame(spark, "markets", MARKETS))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{tmp_path}/markets")
+    assert sorted(rows_of(stored_table(spark, str(tmp_path), name="markets"))) == MARKETS
+
+
 def test_a_label_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.append(spark.range(1), label="x/../../load=1-add")

@@ -2,16 +2,20 @@
 
 import time
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ritornello.queries import streams, streams_sql
-from ritornello.streaming import jobs
+from ritornello.queries.defaults import CUTOFF
+from ritornello.streaming import engagement, payments, sessions, tables
 from ritornello.streaming.engagement import stage_quarantine
-from ritornello.streaming.jobs import Pace, RunningTable
+from ritornello.streaming.jobs import Pace
 from ritornello.streaming.payments import keep_daily_revenue
+from ritornello.streaming.tables import RunningLog, RunningTable
 from tests.building import write_exports
 from tests.comparing import assert_matches_sql, rows_of, statement_of
 
@@ -25,6 +29,23 @@ STREAMED_TABLES = {
     streams.stream_session_limit_alerts: ["sessions"],
 }
 
+READERS = {
+    streams.stream_activity_load: engagement.staged_activity_table,
+    streams.stream_daily_revenue: payments.daily_revenue_table,
+    streams.stream_failed_payments: partial(payments.failed_payments_table, as_of=CUTOFF),
+    streams.stream_risk_scores: partial(engagement.risk_scores_table, as_of=CUTOFF),
+    streams.stream_active_months: partial(engagement.active_months_table, as_of=CUTOFF),
+    streams.stream_device_usage: sessions.device_usage_table,
+    streams.stream_session_limit_alerts: sessions.session_limit_alerts_table,
+}
+
+LATE_PARENTS = {
+    streams.stream_activity_load: "customers",
+    streams.stream_failed_payments: "subscriptions",
+    streams.stream_risk_scores: "subscriptions",
+    streams.stream_active_months: "subscriptions",
+}
+
 
 def crash_after_storing(monkeypatch, batch_to_crash: int) -> None:
     """Make a batch fail after its first write, when Spark has not yet recorded it as done."""
@@ -57,10 +78,32 @@ def test_a_stream_survives_disorder_a_crash_and_compaction(spark, awkward, awkwa
         with pytest.raises(StreamingQueryException, match="crashed"):
             run()
     arrive("stragglers", slice(-20, None))
-    monkeypatch.setattr(jobs, "LOADS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(tables, "LOADS_BEFORE_COMPACTION", 2)
     run()
     assert_matches_sql(run(), statement_of(query), awkward_dir)
 
+    table = READERS[query](spark, str(tmp_path / "out"))
+    assert len(table.stored.live_loads()) == 1
+    assert_matches_sql(table.read().drop("events"), statement_of(query), awkward_dir)
+
+
+@pytest.mark.parametrize("query", LATE_PARENTS, ids=lambda query: query.__name__)
+def test_rows_that_come_before_their_parent_count_once_it_is_there(spark, awkward, awkward_dir, tmp_path, query):
+    parent = LATE_PARENTS[query]
+    data_dir = write_exports(tmp_path / "in", {**awkward, parent: awkward[parent][1::2]})
+    query(spark, data_dir, out_dir=str(tmp_path / "out"))
+    write_exports(tmp_path / "in", {parent: awkward[parent][::2]}, part="late")
+    assert_matches_sql(query(spark, data_dir, out_dir=str(tmp_path / "out")), statement_of(query), awkward_dir)
+
+
+def test_a_log_of_many_batches_is_read_from_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_BEFORE_COMPACTION", 3)
+    log = RunningLog(spark, str(tmp_path), "id bigint", time="id")
+    for batch_id in range(14):
+        assert [log.add(batch_id, spark.range(batch_id, batch_id + 1)) for _ in range(2)] == [True, False]
+        assert len({Path(name).parent for name in log.read().inputFiles()}) <= 6
+    assert sorted(rows_of(log.read())) == [(n,) for n in range(14)] and rows_of(log.added_by(13)) == [(13,)]
+
 
 def test_rejected_staged_rows_are_quarantined_with_their_reason(spark, awkward_dir, tmp_path):
     streams.stream_activity_load(spark, awkward_dir, out_dir=str(tmp_path))
@@ -94,12 +137,12 @@ def test_a_late_session_raises_alerts_for_those_that_started_during_it(spark, tm
 
 
 def test_a_stream_with_an_interval_keeps_taking_up_new_files(spark, awkward, awkward_dir, tmp_path):
-    payments = awkward["payments"]
-    data_dir = write_exports(tmp_path / "in", {"payments": payments[:100]})
+    rows = awkward["payments"]
+    data_dir = write_exports(tmp_path / "in", {"payments": rows[:100]})
     job = keep_daily_revenue(spark, data_dir, str(tmp_path / "out"), pace=Pace(interval="200 milliseconds"))
     try:
         job.query.processAllAvailable()
-        write_exports(tmp_path / "in", {"payments": payments[100:]}, part="later")
+        write_exports(tmp_path / "in", {"payments": rows[100:]}, part="later")
         deadline = time.monotonic() + 60
         while len(job.table.stored.loads()) < 2 and time.monotonic() < deadline:
             job.query.processAllAvailable()
