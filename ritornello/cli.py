@@ -4,8 +4,9 @@ import argparse
 import dataclasses
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,18 +15,24 @@ from ritornello.session import build_session
 
 Query = Callable[..., DataFrame]
 
-COMMANDS: dict[str, Query] = {
-    name: function
-    for module in (loads, audits, terms, billing, cohorts, churn, risk, usage, models, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def commands_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+COMMANDS = commands_in(loads, audits, terms, billing, cohorts, churn, risk, usage, models, streams)
+
+
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = COMMANDS) -> None:
     """Run one command. Wrong options and missing input end it with a one-line message."""
-    options = build_parser().parse_args(argv)
-    query = COMMANDS[options.command]
+    options = build_parser(queries).parse_args(argv)
+    query = queries[options.command]
     try:
         keywords = keywords_for(query, options)
         result = query(build_session(options.master), options.data_dir, **keywords)
@@ -37,11 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ritornello", description="Subscription analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, query in COMMANDS.items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+    for name, query in queries.items():
+        command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print (default: 40)")

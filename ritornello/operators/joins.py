@@ -31,7 +31,7 @@ _HOT_KEYS_PER_PARTITION, _HOT_KEYS_AT_LEAST = 16, 100_000
 
 # A Bloom filter is a broadcast table of 64-bit words, in which each key sets four bits of one word. With six keys to a
 # word it lets 2% of other keys through. Beyond 30 to each word of the largest filter, it would let most through.
-_BLOOM_BITS, _BLOOM_KEYS_PER_WORD, _BLOOM_KEYS_PER_FULL_WORD, _MOST_BLOOM_WORDS = 4, 6, 30, 1 << 23
+_BLOOM_BITS, _BLOOM_KEYS_PER_WORD, _BLOOM_KEYS_PER_FULL_WORD, _MOST_BLOOM_WORDS = 4, 6, 30, 1 << 22
 
 _SAMPLED: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys | None"]] = WeakKeyDictionary()
 
