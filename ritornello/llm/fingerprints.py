@@ -9,6 +9,7 @@ A paragraph is a line that isn't empty. Order doesn't matter, and a repeated par
 """
 
 import base64
+import re
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -77,12 +78,12 @@ def compare_fingerprints(old: Column | str, new: Column | str, cells: int = DEFA
     """
     width = _width(cells)
     shape = (_WAYS * width, len(_FIELDS))
-    blank = np.zeros(shape, "<u8").tobytes()
+    blank = base64.b64encode(np.zeros(shape, "<u8").tobytes()).decode()
 
     def peel_fingerprints(*columns: pa.Array) -> pa.Array:
-        decoded = [base64.b64decode(value) for column in columns for value in column.to_pylist()]
-        fits = np.array([len(table) == len(blank) for table in decoded], bool)
-        joined = b"".join(table if is_whole else blank for table, is_whole in zip(decoded, fits))
+        given = [value for column in columns for value in column.to_pylist()]
+        fits = np.array([bool(re.fullmatch(f"[A-Za-z0-9+/]{{{len(blank)}}}", value)) for value in given], bool)
+        joined = base64.b64decode("".join(value if is_whole else blank for value, is_whole in zip(given, fits)))
         before, after = np.frombuffer(joined, "<u8").reshape(2, len(columns[0]), *shape)
         digests, is_stuck = _peel(before - after)
         paragraphs = before[:, :width, _COUNT].sum(axis=1).view(np.int64)

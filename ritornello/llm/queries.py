@@ -4,38 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.llm import embedding_dedup, jaccard, language_model, licenses, mixing, packing, quality, sharding
+from ritornello.llm.folders import QUALITY_FOLDS, is_held_out, quality_classifier, read_documents, read_table
 from ritornello.llm.tokens import count_tokens
-from ritornello.operators.sizing import over_all_cores
-from ritornello.sources.files import escape_glob, materialize
+from ritornello.sources.files import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 """The standard mix: the sources, in order of their names, have these weights over and over."""
 
-_QUALITY_FOLDS, _LANGUAGE_MODEL_FOLDS = 3, 5
+_LANGUAGE_MODEL_FOLDS = 5
 _RECORD_OVERHEAD_BYTES = 16
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return over_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
-
-
-def is_held_out(folds: int) -> Column:
-    """Whether a document is in the one fold of so many that a model doesn't learn from. One without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
-
-
-def quality_classifier(spark: SparkSession, data_dir: str) -> quality.QualityClassifier:
-    """A classifier for the `quality` of the table `labels`, with a third of the documents' labels held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out(_QUALITY_FOLDS))
-    return quality.train_quality_classifier(
-        read_documents(spark, data_dir), labels.select("doc_id", F.col("quality").alias("label"))
-    )
-
-
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that are longer than a model's limit."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer)
@@ -54,7 +33,7 @@ def source_mix(spark: SparkSession, data_dir: str, *, rules: mixing.MixRules = m
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels were held out of training."""
     score = quality_classifier(spark, data_dir).score("text").alias("score")
-    scored = read_documents(spark, data_dir).select("doc_id", is_held_out(_QUALITY_FOLDS).alias("held_out"), score)
+    scored = read_documents(spark, data_dir).select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPTED_FROM).cast("int"))
 
 

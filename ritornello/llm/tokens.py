@@ -44,10 +44,11 @@ def token_count(text: Column | str, tokenizer_path: str | None = None) -> Column
     """The number of tokens in the whole text. None is added, and a special token's string in the text counts as one.
 
     The path names a `tokenizers` JSON file on the submitting machine, by default `DEFAULT_TOKENIZER` in the folder
-    `$TOKENIZER_DIR`. A tokenizer other than plain byte-level BPE is refused.
+    `$TOKENIZER_DIR`. A tokenizer other than plain byte-level BPE is refused. Bytes that are not valid UTF-8 count
+    as replacement characters.
     """
     counter = _prepared(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return text_function(counter.count_tokens, "bigint")(text)
+    return text_function(counter.count_tokens, "bigint")(F.make_valid_utf8(text))
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[bytes]:

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from ritornello.llm import queries, queries_sql
+from ritornello.llm import folders, queries, queries_sql
 from ritornello.llm.cover_tree import CoverTree, close_pairs
 from ritornello.llm.embedding_dedup import CosineRules, _upper_levels, embedding_classes
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -74,7 +74,7 @@ def test_an_empty_table_has_no_components(spark):
 
 
 def test_the_sample_with_added_copies_equals_its_sql(spark, sample_dir, tmp_path):
-    sample = queries.read_table(spark, sample_dir, "embeddings")
+    sample = folders.read_table(spark, sample_dir, "embeddings")
     shifted = "transform(embedding, x -> float(x + vec_id % 5 / 100)) AS embedding"
     sample.union(sample.selectExpr("-1 - vec_id", shifted, "label")).write.parquet(str(tmp_path / "embeddings.parquet"))
     found = queries.near_duplicate_embeddings(spark, str(tmp_path))

@@ -64,8 +64,8 @@ def test_stored_fingerprints_give_the_same_answer_or_none(compared):
 
 
 def test_a_missing_or_foreign_fingerprint_compares_as_null(spark):
-    comparisons = [compare_fingerprints(fingerprint("old"), other) for other in ("new", fingerprint("old", 48))]
-    assert tuple(table(spark, [("a", None)], VERSIONS).select(*comparisons).first()) == (None, None)
+    comparisons = [compare_fingerprints(fingerprint("old"), other) for other in ("old", "new", fingerprint("old", 48))]
+    assert tuple(table(spark, [("é", None)], VERSIONS).select(*comparisons).first()) == (None, None, None)
 
 
 def test_an_empty_table_has_no_comparisons(spark):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ritornello.llm import queries
+from ritornello.llm import folders, queries
 from ritornello.llm.language_model import MaxEntSettings, _Tokens, score_documents, train_language_model
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, words_of
@@ -84,7 +84,7 @@ def test_a_model_of_no_documents_knows_no_word(spark):
 
 
 def test_held_out_documents_of_the_sample_are_likelier_than_by_counts_alone(spark, sample_dir):
-    rows = rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text")
+    rows = rows_of(folders.read_documents(spark, sample_dir), "doc_id", "text")
     training = [(n, text) for n, text in rows if zlib.crc32(str(n).encode()) % 5 != 1]
     scored = queries.language_model_scores(spark, sample_dir).collect()
     assert_same_rows([(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scored], by_counts(training, rows))

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from ritornello.llm import queries
+from ritornello.llm import folders, queries
 from ritornello.llm.license_notices import PHRASES, TEMPLATES
 from ritornello.llm.licenses import scan_licenses
 from tests.comparing import assert_same_rows, rows_of
@@ -60,7 +60,7 @@ def test_a_template_without_words_is_refused(spark):
 
 
 def test_the_sample_is_labelled_only_where_it_speaks_of_licences(spark, sample_dir):
-    texts = dict(rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text"))
+    texts = dict(rows_of(folders.read_documents(spark, sample_dir), "doc_id", "text"))
     findings = queries.license_findings(spark, sample_dir).collect()
     assert len(findings) == len(texts)
     for row in findings:

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from ritornello.llm.queries import read_documents
+from ritornello.llm.folders import read_documents
 from ritornello.sources.files import materialize
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns

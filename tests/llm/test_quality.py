@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ritornello.llm import queries
+from ritornello.llm import folders, queries
 from ritornello.llm.network import best_temperature, fit_network
 from ritornello.llm.quality import QualitySettings, keep_good_documents, train_quality_classifier
 from ritornello.llm.word_vectors import learn_word_vectors
@@ -24,9 +24,9 @@ def made_up_document(doc_id: int) -> tuple:
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
-    labels = dict(rows_of(queries.read_table(spark, sample_dir, "labels"), "doc_id", "quality"))
+    labels = dict(rows_of(folders.read_table(spark, sample_dir, "labels"), "doc_id", "quality"))
     scores = queries.quality_scores(spark, sample_dir).collect()
-    assert len(scores) == queries.read_documents(spark, sample_dir).count()
+    assert len(scores) == folders.read_documents(spark, sample_dir).count()
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ritornello.llm import queries
+from ritornello.llm import folders, queries
 from ritornello.llm.tokens import DEFAULT_TOKENIZER, count_tokens, token_count, whole_tokens
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
@@ -48,10 +48,16 @@ def test_a_tokenizer_that_splits_differently_is_refused():
         token_count("text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def test_invalid_bytes_count_as_replacement_characters(spark, library):
+    # The text is deliberately corrupted.
+    counts = count_tokens(spark.sql("SELECT CAST(X'61FF20C3' AS STRING) AS text"))
+    assert rows_of(counts, "n_bytes", "n_tokens") == [(4, len(library.encode("a\ufffd \ufffd")))]
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(table(spark, [])).collect() == []
 
 
 def test_the_sample_is_counted_and_held_against_the_limit(spark, sample_dir, library):
-    expected = counted_by(library, rows_of(queries.read_documents(spark, sample_dir), "doc_id", "text"))
+    expected = counted_by(library, rows_of(folders.read_documents(spark, sample_dir), "doc_id", "text"))
     assert_same_rows(queries.token_counts(spark, sample_dir).collect(), [(*row, row[2] > 512) for row in expected])
