@@ -6,11 +6,12 @@ return rows in the columns that they were given, and an empty table gives an emp
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ritornello.llm.folders import quality_classifier, read_documents
 from ritornello.llm.jaccard import drop_near_duplicates
 from ritornello.llm.mixing import mix_sources, repeating_weights
 from ritornello.llm.packing import pack
 from ritornello.llm.quality import keep_good_documents
-from ritornello.llm.queries import SOURCE_WEIGHTS, quality_classifier, read_documents
+from ritornello.llm.queries import SOURCE_WEIGHTS
 from ritornello.llm.tokens import count_tokens
 from ritornello.sources.files import materialize
 
