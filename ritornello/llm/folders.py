@@ -9,12 +9,20 @@ from ritornello.sources.files import escape_glob
 
 QUALITY_FOLDS = 3
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`. Unless the session says otherwise, its Arrow batches are limited to a size fit for texts.
+
+    Spark's standard batch of ten thousand rows would be held several times over, in the executor and in its worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return over_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 

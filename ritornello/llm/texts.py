@@ -41,6 +41,8 @@ def chunks(*columns: pa.Array) -> Iterator[list[pa.Array]]:
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES)) + 1
     for start, stop in pairwise([0, *cuts, len(sizes)]):
         yield [column[start:stop] for column in columns]
+    # Arrow would keep what it has freed for itself, while NumPy and the worker's next task allocate beside it.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
