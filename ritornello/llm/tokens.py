@@ -10,14 +10,14 @@ import os
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ritornello.llm.texts import bytes_of, sums, text_function
 
@@ -63,7 +63,7 @@ def whole_tokens(tokenizer: Tokenizer) -> list[bytes]:
 class _Counter:
     """What a task needs to count, and what it has learnt so far about characters and pre-tokens."""
 
-    tokenizer: Tokenizer
+    model_settings: Mapping
     whole: pa.Array
     special_pattern: str
     merged: dict[bytes, int] = field(default_factory=dict)
@@ -87,8 +87,13 @@ class _Counter:
         counts[to_merge] = np.array(lengths, np.int64)[rest.indices.to_numpy()]
         return sums(counts, np.searchsorted(cuts, bounds))
 
+    @cached_property
+    def _model(self) -> models.BPE:
+        """The library's own cache outlives its model, and so would grow with every task that a worker runs."""
+        return models.BPE(**self.model_settings, cache_capacity=0)
+
     def _merge(self, pre_token: bytes) -> int:
-        count = len(self.tokenizer.model.tokenize(pre_token.decode("latin-1").translate(_SPELLING)))
+        count = len(self._model.tokenize(pre_token.decode("latin-1").translate(_SPELLING)))
         if len(pre_token) <= _REMEMBERED_BYTES and len(self.merged) < _REMEMBERED_PRE_TOKENS:
             self.merged[pre_token] = count
         return count
@@ -151,7 +156,9 @@ def _prepared(path: str) -> _Counter:
         raise ValueError(f"{path} is not a byte-level BPE tokenizer with the standard split and no normalizer")
     specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
     pattern = "|".join(map(re.escape, specials))
-    return _Counter(tokenizer, pa.array(whole_tokens(tokenizer), pa.large_binary()), pattern)
+    model = {name: value for name, value in settings["model"].items() if name != "type" and value is not None}
+    model["merges"] = [*map(tuple, model["merges"])]
+    return _Counter(model, pa.array(whole_tokens(tokenizer), pa.large_binary()), pattern)
 
 
 def _is_plain_byte_level(settings: Mapping) -> bool:
