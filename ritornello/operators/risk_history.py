@@ -72,7 +72,7 @@ def risk_episodes(t: Tables) -> DataFrame:
             F.get(calendar, F.max("cutoff_no")).alias("next_as_of"),
         )
     )
-    covered = spells(t.subscriptions, effective_end(max(days, default=date.min)))
+    covered = spells(t.subscriptions, effective_end(max(days, default=date.max)))
     covered = covered.select(F.col("customer_id").alias("subscriber"), "spell_start", "spell_end")
     covers_next = F.col("next_as_of").between(F.col("spell_start"), F.col("spell_end"))
     outcome = F.when(F.isnull("next_as_of"), "open").when(F.isnull("subscriber"), "lapsed").otherwise("stayed")

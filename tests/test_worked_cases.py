@@ -155,3 +155,9 @@ def test_changes_and_episodes_follow_the_last_run_of_each_cutoff(spark, tmp_path
         (4, day(6, 8), 1, 1, "stayed"),
         (5, day(6, 8), 1, 2, "lapsed"),
     ]
+
+
+def test_an_empty_history_has_no_runs_changes_or_episodes(spark, tmp_path):
+    exports = write_exports(tmp_path, {"risk_history": [], "subscriptions": [term(1, 1, day(1))]})
+    for query in (risk.risk_history_read, risk.risk_history_changes, risk.risk_episodes):
+        assert query(spark, exports).isEmpty()
