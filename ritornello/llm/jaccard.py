@@ -74,10 +74,10 @@ def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules())
     """
     is_lowest = F.col("id") == F.col("class_id")
     affected = _classes(docs, rules).where(~is_lowest | (F.col("rows") > 1))
-    verdicts = materialize(affected.select("id", F.when(is_lowest, F.col("digest")).alias("kept_digest")))
+    decisions = materialize(affected.select("id", F.when(is_lowest, F.col("digest")).alias("kept_digest")))
     packed = docs.select(_id(), "text", F.struct("*").alias("document"))
-    untouched = selective_join(packed, verdicts, ["id"], "left_anti", spread_by=["text"])
-    repeated = verdicts.where(F.col("kept_digest").isNotNull())
+    untouched = selective_join(packed, decisions, ["id"], "left_anti", spread_by=["text"])
+    repeated = decisions.where(F.col("kept_digest").isNotNull())
     if repeated.isEmpty():
         return untouched.select("document.*")
     copies = selective_join(packed, repeated, ["id"], where=_digest() == F.col("kept_digest"), spread_by=["text"])
