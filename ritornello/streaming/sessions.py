@@ -59,7 +59,8 @@ def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str,
     """Keep an alert for each session that starts while its subscription already runs as many as the plan allows.
 
     A session that arrives late can push later ones over the limit. So each batch counts again, for the subscriptions it
-    mentions, over the time that its sessions span. Counts only ever rise, and an alert is never withdrawn.
+    mentions, over the time that its sessions span. Counts only ever rise, and an alert is never withdrawn. Sessions
+    that come before their subscription are counted from the first start at which the subscription is there.
     """
     limits, alerts = session_limits(load_tables(spark, data_dir)), session_limit_alerts_table(spark, out_dir)
     seen = RunningLog(
@@ -70,10 +71,28 @@ def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str,
         time="ended_at",
         partition_by=["is_active"],
     )
+    waiting = RunningTable(
+        spark,
+        f"{out_dir}/session_spans_without_limit",
+        "subscription_id bigint, span_start timestamp_ntz, span_end timestamp_ntz",
+        merge=_widest_spans,
+    )
+
+    def with_limits(spans: DataFrame) -> DataFrame:
+        return materialize(selective_join(limits, spans, ["subscription_id"], spread_by=["subscription_id"]))
 
     def store(sessions: DataFrame, batch_id: int) -> None:
         seen.add(batch_id, sessions)
-        alerts.add(batch_id, _alerts_affected_by(seen.added_by(batch_id), seen.read(), limits))
+        arrived = seen.added_by(batch_id).withColumnsRenamed({"started_at": "span_start", "ended_at": "span_end"})
+        spans = materialize(_widest_spans(arrived))
+        known = with_limits(spans)
+        waiting.add(batch_id, spans.join(known, "subscription_id", "left_anti"))
+        alerts.add(batch_id, _alerts_within(known, seen.read()))
+
+    # Counting a span again changes no alert, so a crash between the two rewrites does no harm.
+    if waiting.stored.exists() and not (adopted := with_limits(waiting.read())).isEmpty():
+        alerts.rewrite(alerts.stored.read().unionByName(_alerts_within(adopted, seen.read())))
+        waiting.rewrite(waiting.stored.read().join(adopted, "subscription_id", "left_anti"))
 
     stream = read_stream(spark, data_dir, SESSIONS, pace).where(takes_time())
     # With the sessions that never ended in files of their own, a batch skips all other old files by their last end.
@@ -99,15 +118,16 @@ def _add_up_usage(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_HOUR).agg(F.sum("sessions").alias("sessions"), F.sum("customers").alias("customers"))
 
 
-def _alerts_affected_by(arrived: DataFrame, sessions: DataFrame, limits: DataFrame) -> DataFrame:
-    """The alerts among all sessions that start within the time which their subscription's new arrivals span."""
-    spans = materialize(
-        arrived.groupBy("subscription_id").agg(
-            F.min("started_at").alias("span_start"),
-            F.when(F.every(F.col("ended_at").isNotNull()), F.max("ended_at")).alias("span_end"),
-        )
+def _widest_spans(spans: DataFrame) -> DataFrame:
+    """For each subscription, the one span that covers all of its spans. A null end is open."""
+    return spans.groupBy("subscription_id").agg(
+        F.min("span_start").alias("span_start"),
+        F.when(F.every(F.col("span_end").isNotNull()), F.max("span_end")).alias("span_end"),
     )
-    spans = materialize(selective_join(limits, spans, ["subscription_id"], spread_by=["subscription_id"]))
+
+
+def _alerts_within(spans: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The alerts among the sessions that start within their subscription's stored span, which has `max_sessions`."""
     recent = sessions.where(_is_open_at("ended_at", spans.agg(F.min("span_start")).scalar()))
     touches_span = _is_open_at("ended_at", F.col("span_start")) & _is_open_at("span_end", F.col("started_at"))
     nearby = selective_join(recent, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"])

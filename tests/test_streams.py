@@ -44,6 +44,7 @@ LATE_PARENTS = {
     streams.stream_failed_payments: "subscriptions",
     streams.stream_risk_scores: "subscriptions",
     streams.stream_active_months: "subscriptions",
+    streams.stream_session_limit_alerts: "subscriptions",
 }
 
 
