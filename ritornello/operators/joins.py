@@ -149,9 +149,25 @@ def selective_join(
 
     Where the lookup is too large to broadcast, a Bloom filter of its keys keeps most other rows out of the shuffle.
     """
-    if fits_broadcast(lookup) or (keys := lookup.count()) > _MOST_BLOOM_WORDS * _BLOOM_KEYS_PER_FULL_WORD:
+    if fits_broadcast(lookup) or (sifted := _sift(rows, lookup, on)) is None:
         return lookup_join(rows, lookup, on, how, spread_by=spread_by, where=where)
+    likely, others = sifted
+    joined = lookup_join(likely, lookup, on, how, spread_by=spread_by, where=where, sample_from=rows)
+    return joined if how in ("inner", "left_semi") else union_all([joined, others])
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key a stored lookup has, and as few others as can be managed without shuffling the rows."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup.select(*on)), list(on), "left_semi")
+    sifted = _sift(rows, lookup, on)
+    return rows if sifted is None else sifted[0]
+
 
+def _sift(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """The rows that pass a Bloom filter of the lookup's keys and those that don't, or None if the keys are too many."""
+    if (keys := lookup.count()) > _MOST_BLOOM_WORDS * _BLOOM_KEYS_PER_FULL_WORD:
+        return None
     key_hash, key_types = F.xxhash64(*on), dict(rows.dtypes)
     word = F.shiftrightunsigned(key_hash, 6 * _BLOOM_BITS) % min(keys // _BLOOM_KEYS_PER_WORD + 1, _MOST_BLOOM_WORDS)
     places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(_BLOOM_BITS))
@@ -163,5 +179,4 @@ def selective_join(
     )
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     likely, others = (rows.join(F.broadcast(words), may_match, side) for side in ("left_semi", "left_anti"))
-    joined = lookup_join(likely, lookup, on, how, spread_by=spread_by, where=where, sample_from=rows)
-    return joined if how in ("inner", "left_semi") else union_all([joined, others])
+    return likely, others

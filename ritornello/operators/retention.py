@@ -12,7 +12,7 @@ from ritornello.functions.dates import last_closed_day, month_diff, month_label,
 from ritornello.functions.numbers import percent_text
 from ritornello.operators.joins import lookup_join, union_all
 from ritornello.operators.payments import has_status, owners
-from ritornello.operators.segments import by_every_segment, filter_segment, segment_labels
+from ritornello.operators.segments import by_every_segment, filter_segment, narrow_to_segment, segment_labels
 from ritornello.operators.terms import first_subscription
 from ritornello.params import Segment
 from ritornello.schema import SUCCEEDED
@@ -57,7 +57,7 @@ def active_months(t: Tables, as_of: date) -> DataFrame:
 
 def active_month_sets(t: Tables, as_of: date) -> DataFrame:
     """One row per customer with the set of their active `months`, which the calendar bounds."""
-    return activity_signals(t, as_of).groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    return _month_sets(activity_signals(t, as_of))
 
 
 def cohort_activity(t: Tables, as_of: date, segment: Segment = Segment()) -> DataFrame:
@@ -121,7 +121,12 @@ def retention_by_segment(t: Tables, as_of: date, horizon: int = 6) -> DataFrame:
 
 def _members_with_months(t: Tables, as_of: date, segment: Segment) -> DataFrame:
     """Cohort members with their active `months`; null if they were never active."""
-    return cohort_members(t, as_of, segment).join(active_month_sets(t, as_of), "customer_id", "left")
+    months = _month_sets(narrow_to_segment(activity_signals(t, as_of), t, segment))
+    return cohort_members(t, as_of, segment).join(months, "customer_id", "left")
+
+
+def _month_sets(signals: DataFrame) -> DataFrame:
+    return signals.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
 
 
 def _retained(horizon: int) -> list[Column]:

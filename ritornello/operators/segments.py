@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ritornello.operators.joins import lookup_join
+from ritornello.operators.joins import likely_matches, lookup_join
 from ritornello.params import Segment
 from ritornello.sources.tables import Tables
 
@@ -30,6 +30,15 @@ def filter_segment(rows: DataFrame, customers: DataFrame, segment: Segment, prof
     return on_plan(rows, segment).join(members, "customer_id")
 
 
+def narrow_to_segment(rows: DataFrame, t: Tables, segment: Segment) -> DataFrame:
+    """Leave out, without a shuffle, most rows of customers who can't be in the segment. An exact filter must follow."""
+    if segment.market_id is not None:
+        rows = likely_matches(rows, in_market(t.customers, segment), ["customer_id"])
+    if segment.plan_id is not None:
+        rows = likely_matches(rows, on_plan(t.subscriptions, segment), ["customer_id"])
+    return rows
+
+
 def segment_subscriptions(t: Tables, segment: Segment = Segment()) -> DataFrame:
     """The subscriptions of known customers in the segment, with the customer's `market_id`."""
     members = in_market(t.customers, segment).select("customer_id", "market_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ritornello import load_tables
 from ritornello.operators.audits import integrity_audit
 from ritornello.operators.graph import connected_components
-from ritornello.operators.joins import LANES, HotKeys, lookup_join, selective_join
+from ritornello.operators.joins import LANES, HotKeys, likely_matches, lookup_join, selective_join
 from ritornello.operators.ordering import MAX, MIN, SUM, Timelines, assign_ids
 from ritornello.operators.sizing import catalog
 from ritornello.queries.defaults import CUTOFF
@@ -113,3 +113,11 @@ def test_components_of_a_long_chain_a_star_and_small_rings(spark, as_if_large):
 
 def test_a_graph_without_edges_has_no_components(spark):
     assert connected_components(spark.createDataFrame([(1, 1)], "a bigint, b bigint")).isEmpty()
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_likely_matches_keep_every_match_once_and_few_other_rows(request, session):
+    spark = request.getfixturevalue(session)
+    lookup = materialize(spark.range(0, ROWS, 10).union(spark.range(0, ROWS, 20)))
+    kept = [n for (n,) in likely_matches(spark.range(ROWS), lookup, ["id"]).collect()]
+    assert sorted(n for n in kept if n % 10 == 0) == list(range(0, ROWS, 10)) and len(kept) < 0.15 * ROWS
