@@ -7,6 +7,8 @@ false, and the bands are chosen so that a pair at the threshold is a candidate w
 No bucket is capped and no pair is ever a row. A bucket is named by its lowest member, its *leader*, and the buckets of
 one leader are verified together, so a text travels once per leader and not once per band or partner. A pair is checked
 only under the leader of the first band that it shares.
+
+The texts of a leader that has many are a *crowd*. Those that `cores` proves to be linked are not compared again.
 """
 
 from collections.abc import Iterator
@@ -17,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ritornello.llm.cores import core_links, with_cores
 from ritornello.llm.links import TILE_LINKS, tile_links, with_classes
-from ritornello.llm.texts import GOLDEN, Spans, bounds_of, chunks, expand, lists, mix, text_function
+from ritornello.llm.texts import GOLDEN, bounds_of, chunks, expand, lists, mix, ngrams, text_function
 from ritornello.operators.joins import lookup_join, selective_join
 from ritornello.operators.ordering import first_per
 from ritornello.sources.files import materialize
@@ -26,6 +29,9 @@ from ritornello.sources.files import materialize
 # A block holds about this many bytes of text, and about 512 texts however short they are.
 BLOCK_BYTES, _BLOCK_TEXTS = 2 << 20, 512
 
+# With fewer texts, verifying all their pairs costs less than looking for a core. The result is the same.
+_CROWD_TEXTS = 64
+
 _GRAMS_PER_BATCH = 1 << 15
 _MATRIX_COLUMNS = 4096
 
@@ -62,7 +68,7 @@ def jaccard_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> Da
     Equal texts are linked, and so are all texts without words. Rows without an id take no part. Rows that repeat an id
     are one document, which has the one of their texts that is lowest by digest.
     """
-    return _classes(docs, rules).select(
+    return _classes(docs, rules, count_links=True).select(
         F.col("id").alias("doc_id"), "class_id", "n_links", (F.col("id") == F.col("class_id")).alias("kept")
     )
 
@@ -70,10 +76,11 @@ def jaccard_classes(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> Da
 def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
     """One row, with all its columns, of the lowest document of each class of `jaccard_classes`.
 
-    Rows without an id are in no class, so they all stay.
+    Rows without an id are in no class, so they all stay. No links are counted, so this is the cheaper of the two where
+    one text has very many near copies.
     """
     is_lowest = F.col("id") == F.col("class_id")
-    affected = _classes(docs, rules).where(~is_lowest | (F.col("rows") > 1))
+    affected = _classes(docs, rules, count_links=False).where(~is_lowest | (F.col("rows") > 1))
     decisions = materialize(affected.select("id", F.when(is_lowest, F.col("digest")).alias("kept_digest")))
     packed = docs.select(_id(), "text", F.struct("*").alias("document"))
     untouched = selective_join(packed, decisions, ["id"], "left_anti", spread_by=["text"])
@@ -93,7 +100,7 @@ def _digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def _classes(docs: DataFrame, rules: JaccardRules) -> DataFrame:
+def _classes(docs: DataFrame, rules: JaccardRules, *, count_links: bool) -> DataFrame:
     texts = docs.select(_id(), "text").where(F.col("id").isNotNull())
     signed = texts.select("id", F.struct(_digest().alias("digest"), _bands(rules).alias("bands")).alias("signature"))
     documents = materialize(
@@ -106,25 +113,15 @@ def _classes(docs: DataFrame, rules: JaccardRules) -> DataFrame:
             F.min("id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")
         )
     )
-    tiles = _tiles(materialize(_candidates(nodes, texts)))
+    candidates = materialize(_candidates(nodes, texts))
+    candidates = with_cores(candidates, rules.words, rules.threshold, all_linked=count_links)
 
     def verify_tile(key: tuple, tile: pa.Table) -> pa.Table:
         return _verify(tile.sort_by("block"), *(part.as_py() for part in key), rules)
 
-    return with_classes(documents, nodes, tiles.groupBy("leader", "low", "high").applyInArrow(verify_tile, TILE_LINKS))
-
-
-def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' n-grams end to end, repeats included, and how many each text has."""
-    words = Spans.of(texts, fold_case=True)
-    lacking = np.maximum(n - words.counts, 0)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], lacking), 0)
-    runs = np.ones(max(len(padded) - n + 1, 0), np.uint64)
-    for offset in range(n):
-        runs = runs * GOLDEN + padded[offset : offset + len(runs)]
-    counts = words.counts + lacking - n + 1
-    owners = np.repeat(np.arange(len(texts)), counts)
-    return mix(runs[np.arange(len(owners)) + owners * (n - 1)]), counts
+    verified = _tiles(candidates).groupBy("leader", "low", "high").applyInArrow(verify_tile, TILE_LINKS)
+    classes = with_classes(documents, nodes, verified.unionByName(core_links(candidates)))
+    return classes if count_links else classes.drop("n_links")
 
 
 def _bands(rules: JaccardRules) -> Column:
@@ -132,7 +129,7 @@ def _bands(rules: JaccardRules) -> Column:
     multipliers = mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
 
     def band_hashes(texts: pa.Array) -> pa.Array:
-        grams, counts = _ngrams(texts, rules.words)
+        grams, counts = ngrams(texts, rules.words)
         grams, bounds = grams.astype(np.uint32) | 1, bounds_of(counts)
         minima = np.full((bands * rows, len(texts)), 2**32 - 1, np.uint32)
         for start in range(0, len(grams), _GRAMS_PER_BATCH):
@@ -150,7 +147,7 @@ def _bands(rules: JaccardRules) -> Column:
 
 
 def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their `text`, `copies`, and the `bands` and `leaders` of those buckets."""
+    """The nodes that share a bucket, with their `text`, `copies`, `crowd`, and those buckets' `bands` and `leaders`."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
@@ -159,27 +156,69 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list(F.struct("band", "leader")).alias("buckets"))
         .join(nodes.select("node", "copies"), "node")
-        .withColumnRenamed("node", "id")
+        .select("node", "copies", "buckets.band", "buckets.leader")
+        .toDF("id", "copies", "bands", "leaders")
     )
-    fetched = selective_join(texts, members, ["id"], spread_by=["text"])
-    return first_per(fetched.withColumn("digest", _digest()), ["id"], ["digest"]).select(
-        "id", "text", "copies", F.col("buckets.band").alias("bands"), F.col("buckets.leader").alias("leaders")
+    fetched = selective_join(texts, _with_crowds(members), ["id"], spread_by=["text"])
+    return first_per(fetched.withColumn("digest", _digest()), ["id"], ["digest"]).drop("digest")
+
+
+def _per_leader(members: DataFrame) -> DataFrame:
+    return members.withColumn("leader", F.explode(F.array_distinct("leaders")))
+
+
+def _with_crowds(members: DataFrame) -> DataFrame:
+    """Add `crowd`, which is null if all of a node's leaders have few texts.
+
+    Near copies have several large leaders, and not all have the largest. So each node votes for its largest leader, and
+    joins the crowd that got the most votes among that leader's texts.
+    """
+    led = _per_leader(members).select("id", "leader")
+    crowded = materialize(led.groupBy("leader").count().where(F.col("count") >= _CROWD_TEXTS))
+    if crowded.isEmpty():
+        return members.withColumn("crowd", F.lit(None).cast("bigint"))
+    voters = materialize(
+        lookup_join(led, crowded, ["leader"], spread_by=["id"])
+        .groupBy("id")
+        .agg(F.max_by("leader", F.struct("count", "leader")).alias("vote"), F.collect_list("leader").alias("leaders"))
     )
+    votes = _per_leader(voters).groupBy("leader", "vote").count()
+    winners = votes.groupBy("leader").agg(F.max_by("vote", F.struct("count", "vote"))).toDF("vote", "crowd")
+    crowds = lookup_join(voters, winners, ["vote"], spread_by=["id"]).select("id", "crowd")
+    return materialize(members.join(crowds, "id", "left"))
 
 
 def _tiles(candidates: DataFrame) -> DataFrame:
-    """Each candidate once for every tile (`leader`, `low`, `high`) that it is in. Most leaders have a single tile."""
-    grouped = candidates.withColumn("leader", F.explode(F.array_distinct("leaders")))
+    """Each candidate once for every tile (`leader`, `low`, `high`) that it is in. Most leaders have a single tile.
+
+    If a leader's largest core fills a block or is all that it has, that core gets blocks of its own. They come after
+    the *loose* blocks of the other texts, and meet only those.
+    """
+    grouped = _per_leader(candidates)
     share = F.least(F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS)), F.lit(1))
-    sizes = grouped.groupBy("leader").agg(F.ceil(F.sum(share)).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
+    core_share, total = F.when(F.col("core").isNotNull(), F.col("share")), F.sum("share")
+    set_apart = F.when(F.max(core_share) >= F.least(total, F.lit(1)), F.max(core_share)).otherwise(0)
+    layouts = materialize(
+        grouped.groupBy("leader", "core")
+        .agg(F.sum(share).alias("share"))
+        .groupBy("leader")
+        .agg(
+            F.when(set_apart > 0, F.max_by("core", core_share)).alias("largest_core"),
+            F.ceil(set_apart).alias("core_blocks"),
+            F.ceil(total - set_apart).alias("loose_blocks"),
+        )
+        .where((F.col("core_blocks") > 0) | (F.col("loose_blocks") > 1))
+    )
+    loose, draw = F.coalesce("loose_blocks", F.lit(1)), F.xxhash64("id")
+    in_core = F.col("core") == F.col("largest_core")
+    partners = F.when(in_core, loose).otherwise(loose + F.zeroifnull("core_blocks"))
     return (
-        lookup_join(grouped, large, ["leader"], "left", spread_by=["id"])
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup_join(grouped, layouts, ["leader"], "left", spread_by=["id"])
+        .where(loose > 0)
+        .withColumn("block", F.when(in_core, loose + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("largest_core", "core_blocks", "loose_blocks", "other")
     )
 
 
@@ -197,6 +236,8 @@ def _verify(tile: pa.Table, leader: int, low: int, high: int, rules: JaccardRule
         meet = band[rows, None] == band[columns]
         to_check |= meet & ~met & (band[columns] == leader)
         met |= meet
+    in_core, cores = tile["core"].is_valid().to_numpy(), tile["core"].fill_null(0).to_numpy()
+    to_check &= ~(in_core[rows, None] & in_core[columns] & (cores[rows, None] == cores[columns]))
     if low == high:
         to_check = np.triu(to_check, 1)
 
@@ -209,7 +250,7 @@ def _verify(tile: pa.Table, leader: int, low: int, high: int, rules: JaccardRule
 
 def _shared_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """Each text's number of distinct n-grams, and 0/1 matrices of texts by the n-grams that several of them have."""
-    grams, counts = map(np.concatenate, zip(*(_ngrams(chunk, n) for (chunk,) in chunks(texts))))
+    grams, counts = map(np.concatenate, zip(*(ngrams(chunk, n) for (chunk,) in chunks(texts))))
     numbers = pa.array(grams).dictionary_encode().indices.to_numpy().astype(np.int64)
     entries = np.sort(numbers * len(texts) + expand(counts)[0])
     numbers, owners = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))

@@ -98,6 +98,19 @@ class Spans:
         return hashes
 
 
+def ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' n-grams end to end, repeats included, and how many each text has."""
+    words = Spans.of(texts, fold_case=True)
+    lacking = np.maximum(n - words.counts, 0)
+    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], lacking), 0)
+    runs = np.ones(max(len(padded) - n + 1, 0), np.uint64)
+    for offset in range(n):
+        runs = runs * GOLDEN + padded[offset : offset + len(runs)]
+    counts = words.counts + lacking - n + 1
+    owners = np.repeat(np.arange(len(texts)), counts)
+    return mix(runs[np.arange(len(owners)) + owners * (n - 1)]), counts
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     values = (values ^ (values >> 30)) * _FIRST_MIX

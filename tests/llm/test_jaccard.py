@@ -38,6 +38,40 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, as_if_large, mo
     assert_same_rows(jaccard_classes(with_clashing_columns(table(spark, rows))).collect(), by_all_pairs(rows))
 
 
+def test_dropping_keeps_the_lowest_of_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 30_000)
+    rows = corpus_of_copies()
+    lowest = [(n,) for n, _, _, is_kept in by_all_pairs(rows) if is_kept]
+    assert_same_rows(rows_of(drop_near_duplicates(table(spark, rows)), "doc_id"), lowest)
+
+
+def crowd_of(copies: int, edits: int) -> list[tuple]:
+    """A text of 120 words and its near copies, each with so many words of its own."""
+    random = Random(edits)
+    original = prose(random, 120)
+    places = [(), *(random.sample(range(120), edits) for _ in range(copies))]
+    texts = ([f"x{n}" if at in edited else word for at, word in enumerate(original)] for n, edited in enumerate(places))
+    return [(-n, " ".join(words)) for n, words in enumerate(texts)]
+
+
+@pytest.fixture
+def no_tiles(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(jaccard, "_verify", refuse)
+
+
+def test_a_tight_crowd_gets_its_link_counts_without_comparing_pairs(spark, no_tiles):
+    rows = crowd_of(400, edits=1)
+    rows += [(1000 - n, text) for n, text in rows[:7]]
+    assert_same_rows(jaccard_classes(table(spark, rows)).collect(), by_all_pairs(rows))
+
+
+def test_a_loose_crowd_is_dropped_without_comparing_pairs(spark, no_tiles):
+    assert rows_of(drop_near_duplicates(table(spark, crowd_of(3000, edits=2))), "doc_id") == [(-3000,)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = (" ".join(prose(Random(seed), 100)) for seed in range(2))
     rows = [(5, text, "a"), (3, text + " more", "c"), (3, text + " more", "b"), (9, other, None), (8, None), (10, "")]
