@@ -7,6 +7,7 @@ whole number of times, and a seeded selection of them once more.
 The plan is a table with a row per source, so there may be any number of sources. Applying it is a lookup by source.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,12 +60,13 @@ def plan_mix(measured: DataFrame, weights: DataFrame, rules: MixRules = MixRules
     A document is taken `whole_epochs` times, and once more if its draw is at most `last_draw`. That cut is where the
     running size comes nearest to the target, so a source misses its target by half a document at most.
 
-    Null is a source like any other. A source without words or without a positive weight gets nothing, and the weights
-    of a source that is listed twice add up. If the caps can't hold the budget, every source stops at its cap. Rows that
-    repeat an id all count, and are taken or left together; a row without an id is drawn by its text.
+    Null is a source like any other. A source without words or without a positive, finite weight gets nothing, and the
+    weights of a source that is listed twice add up. If the caps can't hold the budget, every source stops at its cap.
+    Rows that repeat an id all count, and are taken or left together; a row without an id is drawn by its text.
     """
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
-    positive = weights.where(F.col("weight") > 0).groupBy(F.col("source").alias("weighted"))
+    is_usable = (F.col("weight") > 0) & (F.col("weight") < math.inf)
+    positive = weights.where(is_usable).groupBy(F.col("source").alias("weighted"))
     sources = materialize(
         sizes.join(positive.agg(F.sum("weight").alias("weight")), F.equal_null("source", "weighted"), "left")
         .select("source", "source_size", F.zeroifnull("weight").cast("double").alias("weight"))

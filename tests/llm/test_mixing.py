@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
@@ -57,6 +58,13 @@ def test_clamping_one_source_can_overfill_the_next(spark):
     assert targets(MixRules(budget=9, max_epochs=2)) == {"a": 20, "b": 40, "c": 200, "unlisted": 0}
 
 
+def test_a_weight_that_is_no_positive_number_takes_nothing_from_the_others(spark):
+    weights = {"usable": 1.0, "nan": math.nan, "infinite": math.inf, "negative": -1.0, "null": None}
+    docs = table(spark, [(n, "w " * (60 if name == "usable" else 10), name) for n, name in enumerate(weights)])
+    plan = plan_mix(measure(docs), table(spark, weights.items(), WEIGHTS))
+    assert dict(rows_of(plan, "source", "target")) == dict.fromkeys(weights, 0) | {"usable": 100}
+
+
 def test_mixed_documents_keep_their_columns_and_depend_on_the_seed_alone(spark):
     rows = [(n, f"text {n}", "ab"[n % 2]) for n in range(100)] + [(None, "no id", None)] * 2 + [(0, "text 0", "a")]
     docs = with_clashing_columns(table(spark, rows))
