@@ -8,36 +8,34 @@ against it on its full n-gram set: it lacks m of the template's n-grams and has
 The bound holds for any set T. The sample only decides how much work is saved, as texts outside a core are verified.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritornello.llm.texts import bounds_of, chunks, ngrams, text_function
+from ritornello.llm.texts import ngram_sets, text_function
 from ritornello.operators.joins import lookup_join, union_all
 from ritornello.sources.files import materialize
 
 _SAMPLED_TEXTS = 24
 
-# Keeps rounding from proving a pair that is just below the threshold.
-_MARGIN = 1 - 1e-9
+# Keeps rounding from deciding a pair that is just at the threshold.
+ROUNDING_MARGIN = 1 - 1e-9
 
 
 def with_cores(texts: DataFrame, words: int, threshold: float, *, all_linked: bool) -> DataFrame:
-    """In stored rows with a unique `id` and a `text`, replace `crowd` by `core`, which is null outside the core.
+    """To stored rows with a unique `id`, a `text` and a `crowd`, add `core`: the crowd, or null outside its core.
 
     With `all_linked`, every two texts of a core are linked. Otherwise each is linked to the text that is nearest to the
     template, which puts them in one class all the same and takes in texts up to twice as far away.
     """
     crowded = texts.where(F.col("crowd").isNotNull())
     if crowded.isEmpty():
-        return texts.withColumnRenamed("crowd", "core")
+        return texts.withColumn("core", F.col("crowd"))
 
     def template_distances(members: pa.Array, templates: pa.Array) -> pa.Array:
         sets = (np.frombuffer(template or b"", "<u8") for template in templates.to_pylist())
-        return pa.array([_distance(*pair, threshold) for pair in zip(_ngram_sets(members, words), sets)], pa.float64())
+        return pa.array([_distance(*pair, threshold) for pair in zip(ngram_sets(members, words), sets)], pa.float64())
 
     distance = text_function(template_distances, "double")("text", "template")
     measured = lookup_join(crowded, materialize(_templates(crowded, words)), ["crowd"], "left", spread_by=["id"])
@@ -47,9 +45,9 @@ def with_cores(texts: DataFrame, words: int, threshold: float, *, all_linked: bo
     else:
         nearest = materialize(measured.groupBy("crowd").agg(F.min("distance").alias("partner_distance")))
         measured = lookup_join(measured, nearest, ["crowd"], spread_by=["id"])
-    is_proven = F.col("distance") + F.col("partner_distance") <= _MARGIN * (1 - threshold)
+    is_proven = F.col("distance") + F.col("partner_distance") <= ROUNDING_MARGIN * (1 - threshold)
     placed = measured.withColumn("core", F.when(is_proven, F.col("crowd"))).drop("distance", "partner_distance")
-    return union_all([placed, texts.where(F.col("crowd").isNull())]).drop("crowd")
+    return union_all([placed, texts.where(F.col("crowd").isNull())])
 
 
 def core_links(texts: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def _templates(crowded: DataFrame, words: int) -> DataFrame:
     """Each crowd's `template` as packed, sorted hashes."""
 
     def majority(sample: pa.Table) -> pa.Table:
-        sets = _ngram_sets(sample["text"].combine_chunks(), words)
+        sets = ngram_sets(sample["text"].combine_chunks(), words)
         grams, holders = np.unique(np.concatenate(sets), return_counts=True)
         template = grams[2 * holders > len(sample)].astype("<u8")
         return pa.table({"crowd": sample["crowd"][:1], "template": [template.tobytes()]})
@@ -76,16 +74,6 @@ def _templates(crowded: DataFrame, words: int) -> DataFrame:
     return samples.groupBy("crowd").applyInArrow(majority, "crowd bigint, template binary")
 
 
-def _ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    hashed = (ngrams(chunk, words) for (chunk,) in chunks(texts))
-    return [_distinct(grams[start:end]) for grams, counts in hashed for start, end in pairwise(bounds_of(counts))]
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
-
-
 def _distance(grams: np.ndarray, template: np.ndarray, threshold: float) -> float | None:
     shared = len(np.intersect1d(grams, template, assume_unique=True))
     lacking, others = len(template) - shared, len(grams) - shared

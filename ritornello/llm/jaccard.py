@@ -8,7 +8,8 @@ No bucket is capped and no pair is ever a row. A bucket is named by its lowest m
 one leader are verified together, so a text travels once per leader and not once per band or partner. A pair is checked
 only under the leader of the first band that it shares.
 
-The texts of a leader that has many are a *crowd*. Those that `cores` proves to be linked are not compared again.
+The texts of a leader that has many are a *crowd*. Its pairs are not compared where `cores` proves them to be linked, or
+`strangers` proves that they are not.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ritornello.llm.cores import core_links, with_cores
 from ritornello.llm.links import TILE_LINKS, tile_links, with_classes
+from ritornello.llm.strangers import with_strangers
 from ritornello.llm.texts import GOLDEN, bounds_of, chunks, expand, lists, mix, ngrams, text_function
 from ritornello.operators.joins import lookup_join, selective_join
 from ritornello.operators.ordering import first_per
@@ -119,7 +121,8 @@ def _classes(docs: DataFrame, rules: JaccardRules, *, count_links: bool) -> Data
     def verify_tile(key: tuple, tile: pa.Table) -> pa.Table:
         return _verify(tile.sort_by("block"), *(part.as_py() for part in key), rules)
 
-    verified = _tiles(candidates).groupBy("leader", "low", "high").applyInArrow(verify_tile, TILE_LINKS)
+    tiles = _tiles(with_strangers(candidates, rules.words, rules.threshold))
+    verified = tiles.groupBy("leader", "low", "high").applyInArrow(verify_tile, TILE_LINKS)
     classes = with_classes(documents, nodes, verified.unionByName(core_links(candidates)))
     return classes if count_links else classes.drop("n_links")
 
@@ -191,34 +194,36 @@ def _with_crowds(members: DataFrame) -> DataFrame:
 def _tiles(candidates: DataFrame) -> DataFrame:
     """Each candidate once for every tile (`leader`, `low`, `high`) that it is in. Most leaders have a single tile.
 
-    If a leader's largest core fills a block or is all that it has, that core gets blocks of its own. They come after
-    the *loose* blocks of the other texts, and meet only those.
+    A *clan* is a core or the strangers: texts whose pairs are decided already. If a leader's largest clan fills a block
+    or is all that it has, it gets blocks of its own. They come after the *loose* blocks of the other texts, and meet
+    only those.
     """
-    grouped = _per_leader(candidates)
+    clan = F.when(F.col("is_stranger"), "strangers").otherwise(F.col("core").cast("string"))
+    grouped = _per_leader(candidates.select("id", "text", "copies", "bands", "leaders", clan.alias("clan")))
     share = F.least(F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS)), F.lit(1))
-    core_share, total = F.when(F.col("core").isNotNull(), F.col("share")), F.sum("share")
-    set_apart = F.when(F.max(core_share) >= F.least(total, F.lit(1)), F.max(core_share)).otherwise(0)
+    clan_share, total = F.when(F.col("clan").isNotNull(), F.col("share")), F.sum("share")
+    set_apart = F.when(F.max(clan_share) >= F.least(total, F.lit(1)), F.max(clan_share)).otherwise(0)
     layouts = materialize(
-        grouped.groupBy("leader", "core")
+        grouped.groupBy("leader", "clan")
         .agg(F.sum(share).alias("share"))
         .groupBy("leader")
         .agg(
-            F.when(set_apart > 0, F.max_by("core", core_share)).alias("largest_core"),
-            F.ceil(set_apart).alias("core_blocks"),
+            F.when(set_apart > 0, F.max_by("clan", clan_share)).alias("largest_clan"),
+            F.ceil(set_apart).alias("clan_blocks"),
             F.ceil(total - set_apart).alias("loose_blocks"),
         )
-        .where((F.col("core_blocks") > 0) | (F.col("loose_blocks") > 1))
+        .where((F.col("clan_blocks") > 0) | (F.col("loose_blocks") > 1))
     )
     loose, draw = F.coalesce("loose_blocks", F.lit(1)), F.xxhash64("id")
-    in_core = F.col("core") == F.col("largest_core")
-    partners = F.when(in_core, loose).otherwise(loose + F.zeroifnull("core_blocks"))
+    in_clan = F.col("clan") == F.col("largest_clan")
+    partners = F.when(in_clan, loose).otherwise(loose + F.zeroifnull("clan_blocks"))
     return (
         lookup_join(grouped, layouts, ["leader"], "left", spread_by=["id"])
         .where(loose > 0)
-        .withColumn("block", F.when(in_core, loose + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, loose)))
+        .withColumn("block", F.when(in_clan, loose + F.pmod(draw, "clan_blocks")).otherwise(F.pmod(draw, loose)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("largest_core", "core_blocks", "loose_blocks", "other")
+        .drop("largest_clan", "clan_blocks", "loose_blocks", "other")
     )
 
 
@@ -236,8 +241,8 @@ def _verify(tile: pa.Table, leader: int, low: int, high: int, rules: JaccardRule
         meet = band[rows, None] == band[columns]
         to_check |= meet & ~met & (band[columns] == leader)
         met |= meet
-    in_core, cores = tile["core"].is_valid().to_numpy(), tile["core"].fill_null(0).to_numpy()
-    to_check &= ~(in_core[rows, None] & in_core[columns] & (cores[rows, None] == cores[columns]))
+    clans = tile["clan"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    to_check &= (clans[rows, None] != clans[columns]) | (clans[columns] < 0)
     if low == high:
         to_check = np.triu(to_check, 1)
 

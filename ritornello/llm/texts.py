@@ -111,6 +111,12 @@ def ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(runs[np.arange(len(owners)) + owners * (n - 1)]), counts
 
 
+def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """Each text's distinct n-grams as sorted hashes. Every text has at least one."""
+    hashed = (ngrams(chunk, n) for (chunk,) in chunks(texts))
+    return [_distinct(grams[start:end]) for grams, counts in hashed for start, end in pairwise(bounds_of(counts))]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     values = (values ^ (values >> 30)) * _FIRST_MIX
@@ -142,5 +148,10 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def _is_text(column: pa.Array) -> bool:
     return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)

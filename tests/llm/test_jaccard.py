@@ -72,6 +72,25 @@ def test_a_loose_crowd_is_dropped_without_comparing_pairs(spark, no_tiles):
     assert rows_of(drop_near_duplicates(table(spark, crowd_of(3000, edits=2))), "doc_id") == [(-3000,)]
 
 
+def pages_with(own_words: list[int]) -> list[str]:
+    """Texts that start with the same 80 n-grams and go on with so many words of their own."""
+    boilerplate = [f"b{at}" for at in range(84)]
+    return [" ".join(boilerplate + [f"p{n}w{at}" for at in range(count)]) for n, count in enumerate(own_words)]
+
+
+def test_pages_that_only_share_boilerplate_are_kept_without_comparing_pairs(spark, no_tiles):
+    rows = list(enumerate(pages_with([11, 20, 40] * 700)))
+    assert_same_rows(jaccard_classes(table(spark, rows)).collect(), [(n, n, 0, True) for n, _ in rows])
+
+
+def test_pages_that_share_boilerplate_lose_no_link(spark, as_if_large, monkeypatch):
+    """Two pages are just at the threshold if they have 20 words of their own together. Some pages have a near copy."""
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 30_000)
+    pages = pages_with([*range(10), *[10, 11, 12, 20, 21, 40] * 50])
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[::13])]))
+    assert_same_rows(jaccard_classes(table(spark, rows)).collect(), by_all_pairs(rows))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = (" ".join(prose(Random(seed), 100)) for seed in range(2))
     rows = [(5, text, "a"), (3, text + " more", "c"), (3, text + " more", "b"), (9, other, None), (8, None), (10, "")]
