@@ -7,13 +7,15 @@ Jaccard similarity stays below the threshold t if p / s exceeds (1 - t) / 2t in
 The bound says nothing about a stranger and any other text, so those pairs are verified.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornello.llm.cores import ROUNDING_MARGIN
-from ritornello.llm.texts import lists, ngram_sets, text_function
+from ritornello.llm.texts import chunks_of, expand, ngram_sets
 from ritornello.operators.joins import selective_join
 from ritornello.sources.files import materialize
 
@@ -32,16 +34,22 @@ def with_strangers(texts: DataFrame, words: int, threshold: float) -> DataFrame:
 def _private_ngrams(texts: DataFrame, words: int) -> DataFrame:
     """The `id` of each text that has n-grams of its own, their number as `private`, and the `size` of its whole set."""
 
-    def distinct_ngrams(chunk: pa.Array) -> pa.Array:
-        sets = ngram_sets(chunk, words)
-        return lists(np.concatenate(sets).view(np.int64), np.array([*map(len, sets)]))
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per chunk and n-gram, with one text that holds it, so boilerplate leaves a chunk only once."""
+        for ids, chunk in chunks_of(batches):
+            sets = ngram_sets(chunk, words)
+            sizes = np.array([*map(len, sets)])
+            grams, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            owners = expand(sizes)[0][first]
+            yield pa.record_batch(
+                {"gram": grams.view(np.int64), "holders": holders, "id": ids.take(owners), "size": sizes[owners]}
+            )
 
-    sets = texts.select("id", text_function(distinct_ngrams, "array<bigint>")("text").alias("grams"))
     return (
-        sets.select("id", F.size("grams").alias("size"), "grams")
-        .select("id", "size", F.explode_outer("grams").alias("gram"))
+        texts.select("id", "text")
+        .mapInArrow(count_holders, "gram bigint, holders bigint, id bigint, size bigint")
         .groupBy("gram")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .agg(F.sum("holders").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
         .where(F.col("holders") == 1)
         .groupBy("id", "size")
         .agg(F.count("*").alias("private"))
