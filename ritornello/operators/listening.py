@@ -10,7 +10,7 @@ from ritornello.functions.numbers import or_zero
 from ritornello.functions.sketches import distinct_sketch, merged_count, quantiles
 from ritornello.operators.joins import HotKeys, lookup_join, union_all
 from ritornello.operators.retention import active_month_sets
-from ritornello.operators.sizing import catalog
+from ritornello.operators.sizing import catalog, in_bounded_tasks
 from ritornello.operators.terms import coverage_spells, date_spine
 from ritornello.params import RiskRules
 from ritornello.sources.tables import Tables
@@ -43,7 +43,7 @@ def daily_listening(activity: DataFrame) -> DataFrame:
     if hot := HotKeys.sampled_from(activity, ["customer_id"]):
         crowded, ordinary = hot.split(rows)
         rows = union_all([ordinary, add_up(crowded)])
-    return add_up(rows.repartition("customer_id"))
+    return add_up(in_bounded_tasks(rows, "customer_id", activity.count()))
 
 
 def listening_trend(activity: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:

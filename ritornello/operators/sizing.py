@@ -1,6 +1,7 @@
 """Decisions that depend on how large an input is: whether to broadcast it, and over how many tasks to spread it."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 _CATALOG_BYTES = 1 << 20
 _SMALLEST_TASK_BYTES = 32 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_ROWS_HELD_PER_TASK = 500_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,6 +41,18 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Partition by a key for steps that hold all of a task's rows in memory, so that more rows make more tasks.
+
+    Adaptive execution only merges the session's partitions, and does so by their compressed size, which for narrow rows
+    is a small part of what they take in a hash table or a sort.
+    """
+    tasks = math.ceil(most_rows / _ROWS_HELD_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), key)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A short list as a table that is part of the plan. Unlike `createDataFrame`, it needs no Python on executors."""
     names = StructType.fromDDL(schema).fieldNames()
