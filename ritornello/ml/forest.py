@@ -1,16 +1,19 @@
 """Training and applying the random forest."""
 
+import json
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.ml.features import FEATURES
+from ritornello.operators.sizing import literal_rows
 from ritornello.params import ForestSettings
+from ritornello.sources.files import new_folder
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -18,6 +21,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Their number and their size therefore both grow with the square root of the rows.
 _FEWEST_PARTITIONS, _ROWS_PER_SQUARED_PARTITION = 8, 400
 
+_NO_CHILD = -1
+
 
 def train_churn_model(
     examples: DataFrame, label: str, key: str, settings: ForestSettings = ForestSettings()
@@ -52,6 +57,26 @@ def train_churn_model(
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="_features"), forest]).fit(arranged)
 
 
+def cut_to_depth(spark: SparkSession, model: PipelineModel, depth: int) -> PipelineModel:
+    """The model that the same rows and seed give with a smaller `max_depth`, without going over the rows again.
+
+    A forest grows level by level, so a shallow one is the top of a deep one. Its nodes are read from the saved model.
+    """
+    *preparation, forest = model.stages
+    if not 0 <= depth <= forest.getMaxDepth():
+        raise ValueError(f"the depth lies between 0 and the forest's own, {forest.getMaxDepth()}")
+    if depth == forest.getMaxDepth():
+        return model
+    whole, cut = new_folder(spark, "forest"), new_folder(spark, "forest")
+    forest.save(whole)
+    _cut_trees(spark.read.parquet(f"{whole}/data"), depth).write.parquet(f"{cut}/data")
+    spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
+    metadata = json.loads(spark.read.text(f"{whole}/metadata").first()[0])
+    metadata["paramMap"]["maxDepth"] = depth
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.text(f"{cut}/metadata")
+    return PipelineModel([*preparation, RandomForestClassificationModel.load(cut)])
+
+
 def predict_churn(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the `probability` of churn and the `prediction`, which is 1 above one half."""
     scored = model.transform(examples).select(*examples.columns, vector_to_array("_chances")[1].alias("probability"))
@@ -63,3 +88,34 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     shares = model.stages[-1].featureImportances.toArray().tolist()
     features = F.arrays_zip(F.lit(list(FEATURES)), F.lit(shares))
     return spark.range(0, 1, 1, 1).select(F.inline(features).alias("feature", "importance"))
+
+
+def _cut_trees(saved: DataFrame, depth: int) -> DataFrame:
+    """A saved forest's nodes down to a depth. Only the trees' shapes are collected, which the model holds anyway."""
+    nodes, shape = saved.toDF("tree", "node"), ("leftChild", "rightChild", "prediction")
+    by_id = F.sort_array(F.collect_list(F.struct("node.id", *(f"node.{name}" for name in shape))))
+    trees = nodes.groupBy("tree").agg(by_id.alias("nodes")).select("tree", *(f"nodes.{name}" for name in shape))
+    kept = literal_rows(
+        saved.sparkSession,
+        ((tree.tree, *node) for tree in trees.collect() for node in _top_nodes(tree, 0, depth, 0)),
+        "tree int, was int, id int, leftChild int, rightChild int",
+    )
+    renumbered = F.col("node")
+    for name in ("id", "leftChild", "rightChild"):
+        renumbered = renumbered.withField(name, F.col(name))
+    matched = nodes.withColumn("was", F.col("node.id")).join(F.broadcast(kept), ["tree", "was"])
+    return matched.select("tree", renumbered).toDF(*saved.columns)
+
+
+def _top_nodes(tree: Row, node: int, levels: int, new_id: int) -> list[tuple[int, int, int, int]]:
+    """A node and those up to `levels` below it, parents first: each one's id, its new id and its children's new ids."""
+    leaf = [(node, new_id, _NO_CHILD, _NO_CHILD)]
+    left_child, right_child = tree.leftChild[node], tree.rightChild[node]
+    if levels == 0 or left_child == _NO_CHILD:
+        return leaf
+    left = _top_nodes(tree, left_child, levels - 1, new_id + 1)
+    right = _top_nodes(tree, right_child, levels - 1, new_id + 1 + len(left))
+    # Training, too, merges two leaves that predict the same class, and that changes their probabilities.
+    if len(left) == len(right) == 1 and tree.prediction[left_child] == tree.prediction[right_child]:
+        return leaf
+    return [(node, new_id, new_id + 1, new_id + 1 + len(left)), *left, *right]

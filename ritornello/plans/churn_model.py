@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
-from itertools import product
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from ritornello.functions.metrics import accuracy
 from ritornello.functions.numbers import whole_quotient
 from ritornello.ml.evaluation import area_under_roc, classification_metrics, confusion_matrix
 from ritornello.ml.features import churn_features, forecast_examples
-from ritornello.ml.forest import feature_importances, predict_churn, train_churn_model
+from ritornello.ml.forest import cut_to_depth, feature_importances, predict_churn, train_churn_model
 from ritornello.ml.splitting import TEST, TRAIN, fold_of, stratified_split
 from ritornello.operators.ordering import assign_ids
 from ritornello.operators.terms import is_current
@@ -76,18 +76,27 @@ def compare_depths(
 
     Folds are made of whole customers. A customer's subscriptions share most features, so having them on both sides
     would reward a forest for recognizing the customer.
+
+    A fold's forests share their upper levels, so these are grown once. The folds are trained in turn, because training
+    keeps its rows in the executors' memory with a draw for every tree.
     """
     examples = materialize(churn_features(t, as_of).withColumn("fold", fold_of("customer_id", folds, settings.seed)))
-    spark = examples.sparkSession
+    spark, deepest = examples.sparkSession, replace(settings, max_depth=max(depths, default=0))
+    training = Lock()
 
-    def trial(choice: tuple[int, int]) -> tuple:
-        depth, fold = choice
+    def validate(fold: int) -> list[tuple]:
         held_out = F.col("fold") == fold
-        model = train_churn_model(examples.where(~held_out), _LABEL, _KEY, replace(settings, max_depth=depth))
-        predictions = predict_churn(model, examples.where(held_out))
-        return depth, area_under_roc(predictions, _LABEL), *confusion_matrix(predictions, _LABEL).first()
+        with training:
+            grown = train_churn_model(examples.where(~held_out), _LABEL, _KEY, deepest)
+
+        def trial(depth: int) -> tuple:
+            scored = predict_churn(cut_to_depth(spark, grown, depth), examples.where(held_out))
+            predictions = materialize(scored.select(_LABEL, "probability", "prediction"))
+            return depth, area_under_roc(predictions, _LABEL), *confusion_matrix(predictions, _LABEL).first()
+
+        return side_by_side(spark, trial, depths)
 
-    trials = side_by_side(spark, trial, product(depths, range(folds)))
+    trials = [trial for of_fold in side_by_side(spark, validate, range(folds)) for trial in of_fold]
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
     results = (
         spark.createDataFrame(trials, "max_depth int, auc double, tp bigint, fp bigint, fn bigint, tn bigint")

@@ -175,6 +175,31 @@ def test_cross_validation_predicts_every_example_once(spark, sample_dir):
     assert [row for row in rows if row.best] == [max(rows, key=lambda row: row.mean_auc)]
 
 
+def test_a_cut_forest_equals_one_trained_to_that_depth(spark):
+    noise = spark.range(2000).withColumns({name: F.pmod(F.hash("id", F.lit(name)), F.lit(100)) for name in FEATURES})
+    examples = noise.withColumn("churn", F.expr("CAST(avg_minutes + age < pmod(hash(id), 200) AS int)"))
+    deep = forest.train_churn_model(examples, "churn", "id", ForestSettings(trees=10, max_depth=8))
+    for depth in (4, 6):
+        cut = forest.cut_to_depth(spark, deep, depth)
+        trained = forest.train_churn_model(examples, "churn", "id", ForestSettings(trees=10, max_depth=depth))
+        assert cut.stages[-1].toDebugString.splitlines()[1:] == trained.stages[-1].toDebugString.splitlines()[1:]
+        assert rows_of(forest.predict_churn(cut, examples)) == rows_of(forest.predict_churn(trained, examples))
+        with pytest.raises(ValueError, match="depth"):
+            forest.cut_to_depth(spark, cut, depth + 1)
+
+
+def test_cross_validation_grows_each_folds_trees_once(spark, awkward_dir, monkeypatch):
+    grown = []
+
+    def train(examples, label, key, settings):
+        grown.append(settings.max_depth)
+        return forest.train_churn_model(examples, label, key, settings)
+
+    monkeypatch.setattr(churn_model, "train_churn_model", train)
+    compared = churn_model.compare_depths(load_tables(spark, awkward_dir), CUTOFF, (3, 2), 2, SMALL_FOREST)
+    assert rows_of(compared, "max_depth") == [(2,), (3,)] and grown == [3, 3]
+
+
 def test_the_forecast_holds_at_a_later_cutoff(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     forecast = models.churn_forecast(spark, data_dir)
