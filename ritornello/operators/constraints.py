@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import or_zero
-from ritornello.operators.joins import lookup_join, union_all
+from ritornello.operators.joins import lookup_join, mark_unmatched, union_all
 from ritornello.operators.ordering import MAX, Timelines
 from ritornello.schema import BASE_TABLES, Field, TableSpec
 from ritornello.sources.store import LOADED
@@ -101,9 +101,8 @@ def reject_orphans(rows: DataFrame, spec: TableSpec, parents: Tables, row_key: S
     """Reject rows that name a parent which `parents` lacks. `row_key` tells the rows apart."""
     checked = rows
     for key in spec.foreign_keys:
-        known = parents[key.parent].select(key.name, F.lit(True).alias("_known"))
-        checked = lookup_join(checked, known, [key.name], "left", spread_by=row_key, sample_from=rows)
-        checked = reject(checked, [F.col(key.name).isNotNull() & F.col("_known").isNull()], ORPHAN).drop("_known")
+        checked = mark_unmatched(checked, parents[key.parent], key.name, "_unknown", spread_by=row_key, keys_from=rows)
+        checked = reject(checked, [F.col("_unknown")], ORPHAN).drop("_unknown")
     return checked
 
 
