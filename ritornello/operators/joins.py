stream_session_limit_alerts: read and join a batch's sessions fewer times

Symptom: Every batch read its sessions five times, and one busy subscription made the join of all sessions run three times.
Evidence: 3.8 million sessions cost 23.5 million rows read. One scan only looked for hot subscriptions, and these were split off after the join, so each pass over them repeated it.
Fix: Take the hot subscriptions from the counts per batch and set their sessions apart before the join. The log is sorted by subscription so that this read skips the other pages. The rest is joined and counted behind one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 546 s, shuffle 3.40 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.36 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2482 -> 1605 s, shuffle 20.74 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 19.52 -> 13.89 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 804 -> 518 s, shuffle 3.60 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.71 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -96,6 +96,14 @@ class HotKeys:
         return F.xxhash64(*self.keys) == F.col("_hot_hash")
 
 
+def lanes_from_counts(counts: DataFrame, key: str, size: str) -> dict:
+    """The hottest values of a key and their lanes, as in `HotKeys`, where column `size` has counted each one's rows."""
+    spark = counts.sparkSession
+    hot_rows, partitions = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), shuffle_partitions(spark)
+    hottest = counts.where(F.col(size) >= hot_rows).orderBy(F.desc(size)).take(_HOT_KEYS_PER_PARTITION * partitions)
+    return {row[key]: row[size] * _LANES_PER_PARTITION // hot_rows for row in hottest}
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

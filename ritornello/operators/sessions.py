@@ -54,20 +54,25 @@ def takes_time() -> Column:
     return (F.col("ended_at") > F.col("started_at")) | (F.col("ended_at").isNull() & F.col("is_active"))
 
 
-def running_at_start(sessions: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def running_at_start(sessions: DataFrame, sample_from: DataFrame | None = None, slices: int = 0) -> DataFrame:
     """The sessions that take time, without their end, and how many of the subscription's are `running` as each starts.
 
     A running sum over starts and ends. At one instant, ends come first, and starts follow in the order of their ids.
+    Where all the subscriptions are known to be hot, `slices` says how many to cut them into, and none is sampled.
     """
     steps = F.array(
         F.struct(F.col("started_at").alias("moment"), F.lit(1).alias("step")),
         F.struct(F.col("ended_at").alias("moment"), F.lit(-1).alias("step")),
     )
     events = sessions.where(takes_time()).select("*", F.inline(steps)).where(F.col("moment").isNotNull())
+    events, keys = events.drop("started_at", "ended_at", "is_active"), ["subscription_id"]
     order = ["moment", "step", "session_id"]
+    if slices:
+        timelines = Timelines.in_slices(events, keys, order, slices)
+    else:
+        timelines = Timelines.of(events, keys, order, sample_from)
     return (
-        Timelines.of(events.drop("started_at", "ended_at", "is_active"), ["subscription_id"], order, sample_from)
-        .with_earlier("others", SUM, F.col("step"))
+        timelines.with_earlier("others", SUM, F.col("step"))
         .rows()
         .where(F.col("step") == 1)
         .withColumns({"started_at": F.col("moment"), "running": or_zero("others") + 1})

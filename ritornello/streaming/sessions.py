@@ -1,11 +1,14 @@
 """Streams over sessions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornello.functions.dates import hour_of
-from ritornello.operators.joins import selective_join
+from ritornello.operators.joins import lanes_from_counts, selective_join
 from ritornello.operators.sessions import running_at_start, session_limits, takes_time
+from ritornello.operators.sizing import shuffle_partitions
 from ritornello.schema import SESSIONS
 from ritornello.sources.files import materialize
 from ritornello.sources.tables import load_tables
@@ -82,16 +85,19 @@ def keep_session_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str,
         return materialize(selective_join(limits, spans, ["subscription_id"], spread_by=["subscription_id"]))
 
     def store(sessions: DataFrame, batch_id: int) -> None:
-        seen.add(batch_id, sessions)
+        # With each subscription's sessions side by side, a scan for a few subscriptions skips the others' pages.
+        seen.add(batch_id, sessions.sortWithinPartitions("is_active", "subscription_id"))
         arrived = seen.added_by(batch_id).withColumnsRenamed({"started_at": "span_start", "ended_at": "span_end"})
-        spans = materialize(_widest_spans(arrived))
+        spans = materialize(_widest_spans(arrived, F.count("*").alias("arrivals")))
         known = with_limits(spans)
-        waiting.add(batch_id, spans.join(known, "subscription_id", "left_anti"))
-        alerts.add(batch_id, _alerts_within(known, seen.read()))
+        waiting.add(batch_id, spans.drop("arrivals").join(known, "subscription_id", "left_anti"))
+        crowded = lanes_from_counts(known, "subscription_id", "arrivals")
+        alerts.add(batch_id, _alerts_within(known, seen.read(), seen.added_before(batch_id), crowded))
 
     # Counting a span again changes no alert, so a crash between the two rewrites does no harm.
     if waiting.stored.exists() and not (adopted := with_limits(waiting.read())).isEmpty():
-        alerts.rewrite(alerts.stored.read().unionByName(_alerts_within(adopted, seen.read())))
+        recounted = _alerts_within(adopted, seen.read(), sample_from=seen.read(), crowded={})
+        alerts.rewrite(alerts.stored.read().unionByName(recounted))
         waiting.rewrite(waiting.stored.read().join(adopted, "subscription_id", "left_anti"))
 
     stream = read_stream(spark, data_dir, SESSIONS, pace).where(takes_time())
@@ -118,23 +124,50 @@ def _add_up_usage(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_HOUR).agg(F.sum("sessions").alias("sessions"), F.sum("customers").alias("customers"))
 
 
-def _widest_spans(spans: DataFrame) -> DataFrame:
+def _widest_spans(spans: DataFrame, *totals: Column) -> DataFrame:
     """For each subscription, the one span that covers all of its spans. A null end is open."""
     return spans.groupBy("subscription_id").agg(
         F.min("span_start").alias("span_start"),
         F.when(F.every(F.col("span_end").isNotNull()), F.max("span_end")).alias("span_end"),
+        *totals,
     )
 
 
-def _alerts_within(spans: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The alerts among the sessions that start within their subscription's stored span, which has `max_sessions`."""
-    recent = sessions.where(_is_open_at("ended_at", spans.agg(F.min("span_start")).scalar()))
+def _alerts_within(
+    spans: DataFrame, sessions: DataFrame, sample_from: DataFrame, crowded: Mapping[int, int]
+) -> DataFrame:
+    """The alerts among the sessions that start within their subscription's stored span, which has `max_sessions`.
+
+    `crowded` has the lanes of the subscriptions known to be hot. Slicing takes several passes, so their sessions are
+    stored apart first, and all others are read and joined once. Only `sample_from` is searched for further hot ones.
+    """
+    is_crowded = F.col("subscription_id").isin(*crowded)
+    is_ordinary = _ends_after_first(spans) & ~is_crowded
+    sample_from = sample_from.where(is_ordinary)
+    # The count sorts the joined sessions in the same task. A hash of its spans, one per subscription, saves two sorts.
+    ordinary = _touching(spans.hint("shuffle_hash"), sessions.where(is_ordinary), sample_from)
+    recounted = running_at_start(ordinary, sample_from)
+    if crowded:
+        crowded_spans = materialize(spans.where(is_crowded))
+        crowd = materialize(_touching(crowded_spans, sessions.where(_ends_after_first(crowded_spans) & is_crowded)))
+        slices = min(sum(crowded.values()), shuffle_partitions(spans.sparkSession))
+        recounted = recounted.unionByName(running_at_start(crowd, slices=slices))
+    return recounted.where(F.col("running") > F.col("max_sessions"))
+
+
+def _touching(spans: DataFrame, sessions: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """The sessions that run within their subscription's span, with `max_sessions` if they also start within it."""
     touches_span = _is_open_at("ended_at", F.col("span_start")) & _is_open_at("span_end", F.col("started_at"))
-    nearby = selective_join(recent, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"])
+    nearby = selective_join(
+        sessions, spans, ["subscription_id"], where=touches_span, spread_by=["session_id"], sample_from=sample_from
+    )
     # Sessions that began before the span count towards the others, but what ran beside them isn't all here.
-    marked = nearby.withColumn("in_span", F.col("started_at") >= F.col("span_start")).drop("span_start", "span_end")
-    recounted = running_at_start(marked, sample_from=recent)
-    return recounted.where(F.col("in_span") & (F.col("running") > F.col("max_sessions"))).drop("in_span")
+    limit = F.when(F.col("started_at") >= F.col("span_start"), F.col("max_sessions"))
+    return nearby.select(*sessions.columns, limit.alias("max_sessions"))
+
+
+def _ends_after_first(spans: DataFrame) -> Column:
+    return _is_open_at("ended_at", spans.agg(F.min("span_start")).scalar())
 
 
 def _is_open_at(end: str, moment: Column) -> Column:

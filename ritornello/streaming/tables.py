@@ -81,6 +81,11 @@ class RunningLog(RunningTable):
     def read(self) -> DataFrame:
         return self.settled.read().unionByName(self.stored.read(self._unsettled()))
 
+    def added_before(self, batch_id: int) -> DataFrame:
+        """All rows but those of the latest batch."""
+        earlier = [load for load in self._unsettled() if load.label != _label(batch_id)]
+        return self.settled.read().unionByName(self.stored.read(earlier))
+
     def compact(self) -> None:
         if recent := self._unsettled():
             if len(self.settled.live_loads()) < LOADS_BEFORE_COMPACTION:
