duplicate_keys: keep a task's memory flat as the tables grow

Symptom: Tasks held more keys the larger their split or partition was, until they spilled.
Evidence: Keys are nearly all different, so the hash tables merged next to nothing: 12.6 million rows went into the shuffle, and one task peaked at 151 MB on 0.12 GB of input.
Fix: Shuffle the bare keys of a large table into tasks of about 500,000 rows at most, and find the repeats there with one sort. Hot keys and small tables are still counted before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 339 -> 390 s, shuffle 0.78 -> 0.73 GB, spill 0.62 -> 0.00 GB, read 0.30 -> 0.61 GB, longest task 13 -> 1 s, peak JVM execution memory of a task 738 -> 105 MB; at 6 GB of input CPU 1373 -> 1062 s, shuffle 4.66 -> 4.38 GB, spill 6.03 -> 0.00 GB, read 1.82 -> 3.65 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 358 -> 421 s, shuffle 0.74 -> 0.69 GB, spill 0.85 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 772 -> 42 MB.

@@ -8,12 +8,13 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornello.functions.numbers import or_zero
-from ritornello.operators.joins import lookup_join, mark_unmatched, union_all
+from ritornello.operators.joins import HotKeys, lookup_join, mark_unmatched, union_all
 from ritornello.operators.ordering import MAX, Timelines
+from ritornello.operators.sizing import fits_one_task, in_bounded_tasks
 from ritornello.schema import BASE_TABLES, Field, TableSpec
 from ritornello.sources.store import LOADED
 from ritornello.sources.tables import Tables
@@ -38,10 +39,12 @@ def check_violations(t: Tables, specs: Sequence[TableSpec] = BASE_TABLES) -> Dat
 
 def duplicate_keys(t: Tables, specs: Sequence[TableSpec] = BASE_TABLES) -> DataFrame:
     """Every value of a primary or unique key that more than one row holds; the parts of a key are joined by `|`."""
+    counts = (t[spec.name].agg(F.lit(spec.name).alias("table_name"), F.count("*").alias("rows")) for spec in specs)
+    sizes = dict(union_all(counts).collect())
 
     def repeats(spec: TableSpec, key_name: str, expressions: Sequence[str]) -> DataFrame:
         parts = _key_parts(expressions)
-        repeated = t[spec.name].withColumns(parts).groupBy(*parts).count().where(F.col("count") > 1)
+        repeated = _repeated(t[spec.name].withColumns(parts).select(*parts), sizes[spec.name])
         return repeated.select(
             F.lit(spec.name).alias("table_name"),
             F.lit(key_name).alias("key_name"),
@@ -137,5 +140,28 @@ def _rules(fields: Sequence[Field]) -> Iterator[tuple[str, str, Column]]:
             yield field.name, _CHECK, ~F.expr(field.check)
 
 
+def _repeated(keys: DataFrame, size: int) -> DataFrame:
+    """The keys that occur more than once among `size` rows, with their `count`.
+
+    Keys are nearly all different, so counting ahead of the shuffle holds a whole input split in memory and merges next
+    to nothing. In a large table only hot keys are counted that way. The others are sorted in tasks of bounded size.
+    """
+    names, is_repeated = keys.columns, F.col("count") > 1
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*names).count().where(is_repeated)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        copies = F.count("*").over(Window.partitionBy(*names))
+        return in_bounded_tasks(rows, names, size).withColumn("count", copies).where(is_repeated).distinct()
+
+    if fits_one_task(size):
+        return grouped(keys)
+    if hot := HotKeys.sampled_from(keys, names):
+        crowded, ordinary = hot.split(keys)
+        return union_all([grouped(crowded), in_order(ordinary)])
+    return in_order(keys)
+
+
 def _key_parts(expressions: Sequence[str]) -> dict[str, Column]:
     return {f"_key_{position}": F.expr(expression) for position, expression in enumerate(expressions)}

@@ -43,7 +43,7 @@ def daily_listening(activity: DataFrame) -> DataFrame:
     if hot := HotKeys.sampled_from(activity, ["customer_id"]):
         crowded, ordinary = hot.split(rows)
         rows = union_all([ordinary, add_up(crowded)])
-    return add_up(in_bounded_tasks(rows, "customer_id", activity.count()))
+    return add_up(in_bounded_tasks(rows, ["customer_id"], activity.count()))
 
 
 def listening_trend(activity: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:

@@ -41,16 +41,21 @@ def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def in_bounded_tasks(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
-    """Partition by a key for steps that hold all of a task's rows in memory, so that more rows make more tasks.
+def fits_one_task(most_rows: int) -> bool:
+    """Whether a task may hold so many rows in a hash table or a sort."""
+    return most_rows <= _ROWS_HELD_PER_TASK
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """Partition by keys for steps that hold all of a task's rows in memory, so that more rows make more tasks.
 
     Adaptive execution only merges the session's partitions, and does so by their compressed size, which for narrow rows
     is a small part of what they take in a hash table or a sort.
     """
     tasks = math.ceil(most_rows / _ROWS_HELD_PER_TASK)
     if tasks <= 1:
-        return rows.repartition(key)
-    return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), key)
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *keys)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
