billing_reconciliation: shuffle terms instead of their monthly charges

Symptom: The report shuffled several times the size of the tables it reads.
Evidence: One exchange wrote 47 of the 58 MB. It carried 2.7 million wide partial sums, one for nearly every charge and payment, because a subscription's month seldom has two of either.
Fix: Partition the terms and the bare payments alike by subscription, then make the charges and compare them in place. The number of tasks follows the payments, and a hot subscription's payments are added up first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 220 -> 232 s, shuffle 0.54 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 348 -> 113 MB; at 6 GB of input CPU 721 -> 550 s, shuffle 3.23 -> 1.61 GB, spill 1.66 -> 0.00 GB, read 0.68 -> 1.36 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 231 -> 236 s, shuffle 0.50 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.22 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 348 -> 113 MB.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ritornello.functions.dates import ascending, last_closed_day, month_diff, month_label, month_of
 from ritornello.functions.numbers import TOTAL, money_total, or_zero, share_of
-from ritornello.operators.joins import lookup_join, union_all
+from ritornello.operators.joins import HotKeys, lookup_join, union_all
 from ritornello.operators.segments import segment_subscriptions
-from ritornello.operators.sizing import catalog, over_all_cores
+from ritornello.operators.sizing import bounded_tasks, catalog, over_all_cores
 from ritornello.operators.terms import effective_end
 from ritornello.params import BillingRules
 from ritornello.schema import SUCCEEDED
@@ -34,19 +34,28 @@ def localized_prices(t: Tables) -> DataFrame:
 
 
 def charges(
-    priced: DataFrame, last_day: Column, rules: BillingRules = BillingRules(), first_charge: Column | int = 0
+    priced: DataFrame,
+    last_day: Column,
+    rules: BillingRules = BillingRules(),
+    first_charge: Column | int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The charges of priced subscriptions, which are numbered from 0, from the number `first_charge` on.
 
     A monthly plan is charged on its start and on the same day of each later month, clamped to the month's end, through
     `last_day`. An annual plan is charged once, on its start. Other plans are never charged.
+
+    With `tasks`, the charges come in that many partitions by subscription, for which only the terms are shuffled.
     """
     months = month_diff("start_date", last_day)
     last_monthly = F.when(F.add_months("start_date", months) <= last_day, months).otherwise(months - 1)
     plan = F.col("plan_id")
     last_charge = F.when(plan.isin(*rules.monthly_plans), last_monthly).when(plan.isin(*rules.annual_plans), 0)
     charge_no = F.explode(ascending(F.lit(first_charge), last_charge))
-    numbered = over_all_cores(priced, "subscription_id").withColumn("charge_no", charge_no)
+    spread = over_all_cores(priced, "subscription_id")
+    if tasks:
+        spread = spread.repartition(tasks, "subscription_id")
+    numbered = spread.withColumn("charge_no", charge_no)
     return numbered.select(
         "subscription_id",
         "charge_no",
@@ -68,9 +77,15 @@ def annual_billing(priced: DataFrame, rules: BillingRules = BillingRules()) -> D
 
 
 def billing_reconciliation(t: Tables, as_of: date, rules: BillingRules = BillingRules()) -> DataFrame:
-    """The subscriptions and closed months in which the money collected differs from what was due, and in what way."""
+    """The subscriptions and closed months in which the money collected differs from what was due, and in what way.
+
+    Terms and payments are partitioned alike by subscription, so that charges are made and compared without a shuffle.
+    """
     closed = last_closed_day(as_of)
-    due = charges(localized_prices(t), F.least("end_date", F.lit(closed)), rules).where(F.col("charge_date") <= closed)
+    # A task holds its payments and about a charge for each, in its partial sums and again in the final ones.
+    tasks = bounded_tasks(t.payments.sparkSession, 4 * t.payments.count())
+    owed = charges(localized_prices(t), F.least("end_date", F.lit(closed)), rules, tasks=tasks)
+    due = owed.where(F.col("charge_date") <= closed)
     paid = t.payments.where((F.col("payment_status") == SUCCEEDED) & (F.col("payment_date") <= closed))
 
     def entries(rows: DataFrame, day: str, amount: str) -> DataFrame:
@@ -78,20 +93,22 @@ def billing_reconciliation(t: Tables, as_of: date, rules: BillingRules = Billing
         month, currency = month_of(day).alias("month"), F.xxhash64("currency").alias("currency")
         return rows.select("subscription_id", month, currency, F.col("gross_amount").alias(amount))
 
+    hot = HotKeys.sampled_from(t.payments, ["subscription_id"])
+    receipts = _by_subscription(entries(paid, "payment_date", "paid"), tasks, hot)
     months = (
-        union_all([entries(due, "charge_date", "due"), entries(paid, "payment_date", "paid")])
+        union_all([entries(due, "charge_date", "due"), receipts])
         .groupBy("subscription_id", "month")
         .agg(
-            F.count("due").alias("due_count"),
+            F.sum("due").isNull().alias("nothing_due"),
             money_total("due").alias("due_amount"),
-            F.count("paid").alias("paid_count"),
+            or_zero(F.sum("paid_count")).alias("paid_count"),
             money_total("paid").alias("paid_amount"),
             (F.min("currency") != F.max("currency")).alias("mixed_currencies"),
         )
     )
     finding = (
         F.when(F.col("paid_count") == 0, "unpaid")
-        .when(F.col("due_count") == 0, "unexpected")
+        .when(F.col("nothing_due"), "unexpected")
         .when(F.col("mixed_currencies"), "currency")
         .when(F.col("paid_amount") > F.col("due_amount"), "overpaid")
         .when(F.col("paid_amount") < F.col("due_amount"), "underpaid")
@@ -150,3 +167,21 @@ def price_coverage(t: Tables) -> DataFrame:
             or_zero("count").alias("subscriptions"),
         )
     )
+
+
+def _by_subscription(receipts: DataFrame, tasks: int, hot: HotKeys | None) -> DataFrame:
+    """The amounts `paid` with their `paid_count`, in `tasks` partitions by subscription.
+
+    A month seldom has two payments, so only those of hot subscriptions are worth adding up before they are shuffled.
+    """
+
+    def singly(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "subscription_id").withColumn("paid_count", F.isnotnull("paid").cast("bigint"))
+
+    if hot is None:
+        return singly(receipts)
+    crowded, ordinary = hot.split(receipts)
+    totals = crowded.groupBy("subscription_id", "month", "currency").agg(
+        F.sum("paid").alias("paid"), F.count("paid").alias("paid_count")
+    )
+    return union_all([singly(ordinary), totals.repartition(tasks, "subscription_id")])

@@ -46,16 +46,20 @@ def fits_one_task(most_rows: int) -> bool:
     return most_rows <= _ROWS_HELD_PER_TASK
 
 
+def bounded_tasks(spark: SparkSession, most_rows: int) -> int:
+    """The session's number of partitions, or more where a task's share of so many rows would be too large to hold."""
+    return max(math.ceil(most_rows / _ROWS_HELD_PER_TASK), shuffle_partitions(spark))
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
     """Partition by keys for steps that hold all of a task's rows in memory, so that more rows make more tasks.
 
     Adaptive execution only merges the session's partitions, and does so by their compressed size, which for narrow rows
     is a small part of what they take in a hash table or a sort.
     """
-    tasks = math.ceil(most_rows / _ROWS_HELD_PER_TASK)
-    if tasks <= 1:
+    if fits_one_task(most_rows):
         return rows.repartition(*keys)
-    return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *keys)
+    return rows.repartition(bounded_tasks(rows.sparkSession, most_rows), *keys)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
